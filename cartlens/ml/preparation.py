@@ -113,13 +113,15 @@ class _ColumnEstimator(Estimator):
         self.columns = list(columns)
 
 
-class MedianImputer(_ColumnEstimator):
-    """Learns the exact median of each numeric column. One without values gets ``default``, if that is given."""
-
+class _NumericEstimator(_ColumnEstimator):
     def __init__(self, columns: Sequence[str], default: float | None = None) -> None:
         super().__init__(columns)
         self.default = default
 
+
+class MedianImputer(_NumericEstimator):
+    """Learns the exact median of each numeric column. One without values gets ``default``, if that is given."""
+
     def _fit(self, dataset: DataFrame) -> Filling:
         defaults = {} if self.default is None else dict.fromkeys(self.columns, self.default)
         return Filling(fills=defaults | column_medians(dataset, self.columns))
@@ -132,16 +134,16 @@ class ModeImputer(_ColumnEstimator):
         return Filling(fills=column_modes(dataset, self.columns))
 
 
-class PopulationScaler(_ColumnEstimator):
+class PopulationScaler(_NumericEstimator):
     """Learns each column's mean and population deviation.
 
-    A constant column is divided by 1, and one without values becomes all null.
+    A constant column is divided by 1. One without values is centred on ``default``, or else becomes all null.
     """
 
     def _fit(self, dataset: DataFrame) -> Scaling:
         statistics = (F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
         found = stack_columns(dataset, self.columns, "double").groupBy("series").agg(*statistics)
-        scales = {name: [None, 1.0] for name in self.columns}
+        scales = {name: [self.default, 1.0] for name in self.columns}
         for series, mean, deviation, low, high in found.collect():
             scales[self.columns[series]] = [low, 1.0] if low == high else [mean, deviation]
         return Scaling(scales=scales)
@@ -175,7 +177,7 @@ class FeaturePreparation(_ColumnEstimator):
         inputs = list(numeric)
         if numeric:
             medians = MedianImputer(numeric, default=0.0).fit(dataset)
-            stages += [medians, PopulationScaler(numeric).fit(medians.transform(dataset))]
+            stages += [medians, PopulationScaler(numeric, default=0.0).fit(medians.transform(dataset))]
         if text:
             modes = ModeImputer(text).fit(dataset)
             encoding = CategoryEncoder(text).fit(dataset)

@@ -10,8 +10,9 @@ from cartlens.operators.order_statistics import column_medians
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """The rows that have neither null nor NaN in any of the columns (by default all)."""
-    return df.na.drop(subset=[quoted(name) for name in (df.columns if subset is None else subset)])
+    """The rows without a null in any of the columns (by default all). Unlike ``dropna``, this reaches the scan."""
+    names = df.columns if subset is None else subset
+    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)) if names else df
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.operators.cleaning import drop_missing
 from cartlens.operators.columns import project
 from cartlens.operators.distributions import Distribution
 from cartlens.operators.joins import balanced_join
@@ -62,7 +63,7 @@ def price_by_category(items: DataFrame, products: DataFrame, translations: DataF
     """Count, mean, exact median and range of the prices in the ``k`` English categories that sold the most items."""
     value, weight = F.col("value"), F.col("weight")
     catalogue = translate_categories(products.select("product_id", CATEGORY), translations)
-    matches = catalogue.na.drop().groupBy("product_id", ENGLISH_CATEGORY).agg(F.count("*").alias("matches"))
+    matches = drop_missing(catalogue).groupBy("product_id", ENGLISH_CATEGORY).agg(F.count("*").alias("matches"))
     prices = materialize(
         balanced_join(items.select("product_id", "price"), matches, "product_id", unique="right")
         .groupBy(F.col(ENGLISH_CATEGORY).alias("series"), F.col("price").alias("value"))
@@ -103,7 +104,7 @@ def customers_and_sellers_by_state(customers: DataFrame, sellers: DataFrame) ->
     accounts = customers.select(F.lit("customer").alias("party"), F.col("customer_state").alias("state")).union(
         sellers.select(F.lit("seller"), "seller_state")
     )
-    counts = accounts.na.drop().groupBy("party", "state").agg(F.count("*").alias("row_count"))
+    counts = drop_missing(accounts).groupBy("party", "state").agg(F.count("*").alias("row_count"))
     largest_first = Window.partitionBy("party").orderBy(F.desc("row_count"), "state")
     return counts.withColumn("rank", F.row_number().over(largest_first))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import elapsed_days, elapsed_seconds
+from cartlens.operators.cleaning import drop_missing
 from cartlens.operators.correlation import correlation_matrix
 from cartlens.operators.distributions import box_stats
 from cartlens.operators.joins import balanced_join
@@ -29,7 +30,7 @@ def days_to_review() -> Column:
 
 def review_score_counts(reviews: DataFrame) -> DataFrame:
     """The number of review rows with each score."""
-    scores = reviews.select("review_score").na.drop()
+    scores = drop_missing(reviews.select("review_score"))
     return scores.groupBy("review_score").agg(F.count("*").alias("review_count"))
 
 
@@ -48,8 +49,9 @@ def order_satisfaction(orders: DataFrame, reviews: DataFrame, items: DataFrame)
     """Each review's score beside its order's delivery days and totals, where all of these are known."""
     days = orders.select("order_id", delivery_time(), delivery_delay())
     served = balanced_join(days, order_item_totals(items), "order_id", unique="right")
-    reviewed = balanced_join(served, reviews.select("order_id", "review_score"), "order_id", left_keys=orders)
-    return reviewed.select("order_id", *_SERVICE_MEASURES).na.drop()
+    scores = drop_missing(reviews.select("order_id", "review_score"))
+    # ``dropna`` stays above the joins; a filter pushed below them would parse the times a second time.
+    return balanced_join(served, scores, "order_id", left_keys=orders).select("order_id", *_SERVICE_MEASURES).dropna()
 
 
 def satisfaction_correlations(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
@@ -77,11 +79,10 @@ def punctuality_cases(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 def _weighted_satisfaction(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of :func:`order_satisfaction`, with the copies of an order as a weight instead of as further rows."""
     served = per_order(orders, delivery_time(), delivery_delay()).join(order_item_totals(items), "order_id")
-    complete = served.na.drop(subset=["delivery_time", "delivery_delay", "freight_value"])
-    return _scored_reviews(reviews, complete)
+    return _scored_reviews(reviews, drop_missing(served))
 
 
 def _scored_reviews(reviews: DataFrame, order_facts: DataFrame, *review_columns: str) -> DataFrame:
     """The reviews that have a score, joined to a table with one row per order."""
-    scored = reviews.where(F.col("review_score").isNotNull()).select("order_id", "review_score", *review_columns)
+    scored = drop_missing(reviews, ["review_score"]).select("order_id", "review_score", *review_columns)
     return balanced_join(scored, order_facts, "order_id", unique="right")

@@ -81,7 +81,8 @@ def density(values: str) -> str:
 
 def _typed_table(table: str) -> str:
     def typed(name: str, data_type: str) -> str:
-        conversions = {"timestamp_ntz": time_of(name), "double": f"if(isnan({name}), NULL, {name})"}
+        # DuckDB would fold isnan() to false from Parquet statistics, which leave NaN out.
+        conversions = {"timestamp_ntz": time_of(name), "double": f"if(isfinite({name}), {name}, NULL)"}
         return f"{conversions.get(data_type, name)} AS {name}"
 
     columns = ", ".join(typed(field.name, field.dataType.simpleString()) for field in SHOP_SCHEMAS[table])

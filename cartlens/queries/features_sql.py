@@ -85,7 +85,8 @@ ONE_HOT_POSITIONS = WITH_FEATURES + union_all(
 )
 
 _NUMERIC_ENTRIES = union_all(
-    f"SELECT order_id, {position} AS position, '{name}' AS feature, {_standardized(name)} AS value FROM filled"
+    f"""SELECT order_id, {position} AS position, '{name}' AS feature, coalesce({_standardized(name)}, {name}) AS value
+    FROM filled"""
     for position, name in enumerate(PURCHASE_FEATURES)
 )
 _LOCATED_TRAINING = "located WHERE delivery_time IS NOT NULL"

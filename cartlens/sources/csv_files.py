@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType, TimestampNTZType
 
@@ -53,8 +53,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV export: one file, or a folder of files with the same header.
 
-    Short records are padded with nulls and unreadable values become null. A missing path or header is an error at
-    once; a record with too many fields, or cut short by an unclosed quote, is one when the rows are read.
+    Short records are padded with nulls and unreadable values become null. A missing path, a missing header or an
+    unclosed quote is an error at once; a record with too many fields is one when the rows are read.
 
     Args:
         schema: types by column name. Columns that the file lacks are ignored and those it adds stay text.
@@ -66,6 +66,8 @@ def read_csv(
             for very large files that have none.
     """
     text = _read_as_text(spark, path, multi_line)
+    if multi_line and _has_unclosed_quote(spark, path):
+        raise ValueError(f"{path} ends inside quotes")
     names = [name for name in text.columns if name != _IRREGULAR_RECORD]
     fields = {name: csv_text.null_if_missing(named(name), null_tokens) for name in names}
     types = _infer_types(text, fields) if schema is None else {field.name: field.dataType for field in schema}
@@ -88,17 +90,25 @@ def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame
     return reader.csv(path, schema)
 
 
+def _has_unclosed_quote(spark: SparkSession, path: str) -> bool:
+    """Whether a file ends inside quotes, in which case Spark would silently take the rest of it for one value.
+
+    Each line is judged as if it began outside and as if it began inside quotes. If both agree, the lines before it do
+    not matter; every later line either keeps or flips the state.
+    """
+    line, place = F.col("value"), F.col("place")
+    opens, stays_open = csv_text.ends_inside_quotes(line), csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))
+    lines = spark.read.text(path).where(line.contains('"'))
+    judged = lines.select("_metadata.file_path", _place_in_file().alias("place"), opens.alias("opens"), line)
+    last_certain = F.max(F.when(F.col("opens") == stays_open, place).otherwise(0)).over(Window.partitionBy("file_path"))
+    flips = judged.withColumn("counts", place >= last_certain).where("counts AND opens").groupBy("file_path").count()
+    return not flips.where(F.col("count") % 2 == 1).isEmpty()
+
+
 def _is_readable(irregular_record: Column, width: int, path: str) -> Column:
-    """True for a regular or merely short record; any other record fails the read."""
-    return (
-        F.when(irregular_record.isNull(), True)
-        .when(csv_text.ends_inside_quotes(irregular_record), F.raise_error(f"{path} ends inside quotes"))
-        .when(
-            F.size(csv_text.split_fields(irregular_record)) > width,
-            F.raise_error(f"{path} has a record with more fields than its header"),
-        )
-        .otherwise(True)
-    )
+    """True for a regular or merely short record; one that is too long fails the read."""
+    too_long = F.array_size(csv_text.split_fields(irregular_record)) > width
+    return F.when(too_long, F.raise_error(f"{path} has a record with more fields than its header")).otherwise(True)
 
 
 def _infer_types(text: DataFrame, fields: dict[str, Column]) -> dict[str, DataType]:
@@ -114,15 +124,17 @@ def _typed(field: Column, data_type: DataType) -> Column:
 
 
 def _with_file_order(text: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan by file name and place in the file, with gaps and without a shuffle.
-
-    A split has fewer rows than bytes, so counting on from its byte offset never reaches the next split's numbers.
-    """
+    """Number the rows of a file scan by file name and place in the file, with gaps and without a shuffle."""
     file_names = sorted({path.rpartition("/")[2] for path in text.inputFiles()})
     offsets = [(file_name, rank << _PLACE_BITS) for rank, file_name in enumerate(file_names)]
-    row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
-    placed = text.withColumns(
-        {"_file_name": F.col("_metadata.file_name"), "_place": F.col("_metadata.file_block_start") + row_in_partition}
-    )
     files = local_table(text.sparkSession, offsets, "_file_name string, _file_offset bigint")
+    placed = text.withColumns({"_file_name": F.col("_metadata.file_name"), "_place": _place_in_file()})
     return placed.join(files, "_file_name").withColumn(name, F.col("_file_offset") + F.col("_place"))
+
+
+def _place_in_file() -> Column:
+    """A number that increases along a scanned file.
+
+    A split has fewer rows than bytes, so counting on from its byte offset never reaches the next split's numbers.
+    """
+    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
