@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from cartlens.concurrency import map_concurrently
 from cartlens.jobs.features import read_feature_inputs
+from cartlens.ml.boosting import BoostedRegressor
 from cartlens.ml.metrics import regression_metrics
 from cartlens.ml.splits import SEED, TEST_SHARE, holdout_split
 from cartlens.ml.training import Learner, train_model
-from cartlens.ml.trees import BoostedRegressor
 from cartlens.plans.cleaning import clean_tables
 from cartlens.plans.features import FEATURE_INPUTS, cleaned_order_features
 from cartlens.plans.models import DELIVERY_FORECAST, delivered_orders

@@ -1 +1,8 @@
-"""Splits, feature preparation, learners, metrics and model selection on top of ``pyspark.ml``."""
+"""Splits, feature preparation, learners, metrics and model selection. Fitted models are Spark ML pipelines."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive the learners' arithmetic with their closure, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

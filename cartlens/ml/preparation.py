@@ -4,15 +4,17 @@ MLlib's own stages give other numbers: its ``Imputer`` takes an approximate medi
 and its ``StandardScaler`` divides by the sample deviation.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReader, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.concurrency import map_concurrently
 from cartlens.functions.names import named, quoted
 from cartlens.functions.numbers import double_literal
 from cartlens.ml.stages import LearnedStage
@@ -20,7 +22,7 @@ from cartlens.operators.cleaning import fill_values
 from cartlens.operators.columns import columns_of
 from cartlens.operators.frequencies import column_modes
 from cartlens.operators.joins import balanced_join
-from cartlens.operators.order_statistics import column_medians
+from cartlens.operators.order_statistics import Moments, OrderStatistics, column_medians
 from cartlens.operators.ranking import number_rows
 from cartlens.operators.stacking import stack_columns
 from cartlens.sources.storage import materialize
@@ -68,25 +70,11 @@ class Encoding(LearnedStage):
         added = [f"{name}_position" for name in self.learned["widths"]]
         return encoded.select(*map(quoted, [*dataset.columns, *added]))
 
-    def write(self) -> MLWriter:
-        return _EncodingWriter(self)
+    def save_tables(self, spark: SparkSession, folder: str) -> None:
+        self.categories.write.parquet(f"{folder}/categories")
 
-    @classmethod
-    def read(cls) -> MLReader:
-        return _EncodingReader(cls)
-
-
-class _EncodingWriter(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.categories.write.parquet(f"{path}/categories")
-
-
-class _EncodingReader(DefaultParamsReader):
-    def load(self, path: str) -> Encoding:
-        encoding = super().load(path)
-        encoding.categories = self.sparkSession.read.parquet(f"{path}/categories")
-        return encoding
+    def load_tables(self, spark: SparkSession, folder: str) -> None:
+        self.categories = spark.read.parquet(f"{folder}/categories")
 
 
 class Indicators(LearnedStage):
@@ -107,24 +95,29 @@ class Indicators(LearnedStage):
         return dataset
 
 
+class Assembly(LearnedStage):
+    """Adds ``features``, an array of the ``numeric`` columns and then the indicators of the columns in ``widths``.
+
+    Unlike MLlib's vectors, plain arrays stay inside generated code and pass to Arrow as they are.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        numbers = F.array(*map(quoted, self.learned["numeric"])).cast("array<double>")
+        indicators = (vector_to_array(named(f"{name}_indicators")) for name in self.learned["widths"])
+        return dataset.withColumn("features", F.concat(numbers, *indicators))
+
+
 class _ColumnEstimator(Estimator):
     def __init__(self, columns: Sequence[str]) -> None:
         super().__init__()
         self.columns = list(columns)
 
 
-class _NumericEstimator(_ColumnEstimator):
-    def __init__(self, columns: Sequence[str], default: float | None = None) -> None:
-        super().__init__(columns)
-        self.default = default
-
-
-class MedianImputer(_NumericEstimator):
-    """Learns the exact median of each numeric column. One without values gets ``default``, if that is given."""
+class MedianImputer(_ColumnEstimator):
+    """Learns the exact median of each numeric column. One without values keeps its nulls."""
 
     def _fit(self, dataset: DataFrame) -> Filling:
-        defaults = {} if self.default is None else dict.fromkeys(self.columns, self.default)
-        return Filling(fills=defaults | column_medians(dataset, self.columns))
+        return Filling(fills=column_medians(dataset, self.columns))
 
 
 class ModeImputer(_ColumnEstimator):
@@ -134,16 +127,16 @@ class ModeImputer(_ColumnEstimator):
         return Filling(fills=column_modes(dataset, self.columns))
 
 
-class PopulationScaler(_NumericEstimator):
+class PopulationScaler(_ColumnEstimator):
     """Learns each column's mean and population deviation.
 
-    A constant column is divided by 1. One without values is centred on ``default``, or else becomes all null.
+    A constant column is divided by 1. One without values becomes all null.
     """
 
     def _fit(self, dataset: DataFrame) -> Scaling:
         statistics = (F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
         found = stack_columns(dataset, self.columns, "double").groupBy("series").agg(*statistics)
-        scales = {name: [self.default, 1.0] for name in self.columns}
+        scales = {name: [None, 1.0] for name in self.columns}
         for series, mean, deviation, low, high in found.collect():
             scales[self.columns[series]] = [low, 1.0] if low == high else [mean, deviation]
         return Scaling(scales=scales)
@@ -164,27 +157,30 @@ class CategoryEncoder(_ColumnEstimator):
 
 
 class FeaturePreparation(_ColumnEstimator):
-    """Learns the whole way from columns to a ``features`` vector.
+    """Learns the whole way from columns to a ``features`` array.
 
-    The vector holds the numeric columns, filled with medians and standardised, and then the indicators of the text
+    The array holds the numeric columns, filled with medians and standardised, and then the indicators of the text
     columns, filled with modes. Columns of other types are left out. The columns themselves are changed as well.
     """
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         numeric = [name for name in self.columns if name in columns_of(dataset, "numeric")]
         text = [name for name in self.columns if name in columns_of(dataset, "text")]
-        stages: list[Transformer] = []
-        inputs = list(numeric)
-        if numeric:
-            medians = MedianImputer(numeric, default=0.0).fit(dataset)
-            stages += [medians, PopulationScaler(numeric, default=0.0).fit(medians.transform(dataset))]
+        stages, widths = _fill_and_scale(dataset, numeric) if numeric else [], {}
         if text:
-            modes = ModeImputer(text).fit(dataset)
-            encoding = CategoryEncoder(text).fit(dataset)
+            modes, encoding = map_concurrently(
+                dataset.sparkSession, lambda estimator: estimator(text).fit(dataset), [ModeImputer, CategoryEncoder]
+            )
             widths = {name: width for name, width in encoding.learned["widths"].items() if width > 0}
             stages += [modes, encoding, Indicators(widths=widths)]
-            inputs += [f"{name}_indicators" for name in widths]
-        return PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol="features")])
+        return PipelineModel([*stages, Assembly(numeric=numeric, widths=widths)])
+
+
+def feature_names(model: PipelineModel) -> list[str]:
+    """What each entry of a model's ``features`` is. An indicator is named by its column and its category's position."""
+    (layout,) = (stage.learned for stage in model.stages if isinstance(stage, Assembly))
+    indicators = [f"{name}[{position}]" for name, width in layout["widths"].items() for position in range(width)]
+    return [*layout["numeric"], *indicators]
 
 
 def feature_entries(preparation: PipelineModel, df: DataFrame, key: str) -> DataFrame:
@@ -205,3 +201,23 @@ def feature_entries(preparation: PipelineModel, df: DataFrame, key: str) -> Data
     cells = F.stack(F.lit(len(entries)), *(column for entry in entries for column in entry))
     long_form = preparation.transform(df).select(quoted(key), cells.alias("position", "feature", "value"))
     return long_form.where(F.col("position").isNotNull())
+
+
+def _fill_and_scale(dataset: DataFrame, columns: Sequence[str]) -> list[Transformer]:
+    """What :class:`MedianImputer` and then :class:`PopulationScaler` would learn, with 0 for a column without values.
+
+    The scales take no pass of their own: filling only adds copies of the median to the moments of the other values.
+    """
+    row_series = len(columns)
+    values = stack_columns(dataset.withColumn("_row", F.lit(0)), [*columns, "_row"], "double")
+    ranks = OrderStatistics(values, with_moments=True)
+    medians, rows = ranks.quantiles([0.5]), ranks.counts.get(row_series, 0)
+    fills, scales = {}, {}
+    for series, name in enumerate(columns):
+        (fill,) = medians.get(series, [0.0])
+        fills[name], scales[name] = fill, [fill, 1.0]
+        if (present := ranks.moments.get(series)) and present.low < present.high:
+            gaps = rows - present.count
+            filled = Moments.pooled([present, Moments(gaps, gaps * fill, 0.0, fill, fill)])
+            scales[name] = [filled.mean, math.sqrt(filled.squares / rows)]
+    return [Filling(fills=fills), Scaling(scales=scales)]

@@ -1,20 +1,29 @@
-"""Pipeline stages that apply a few learned numbers. They are saved and loaded with the ``PipelineModel`` they are in."""
+"""Pipeline stages that apply learned values. They are saved and loaded with the ``PipelineModel`` they are in."""
 
 from typing import Any
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReader,
+    MLWriter,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import sigmoid
 
 
 class LearnedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A stage whose whole state is the plain, JSON-compatible values that it was created with."""
+    """A stage whose state is the plain, JSON-compatible values that it was created with.
+
+    A subclass with more to keep, such as a table of categories, overrides the two table hooks.
+    """
 
     state = Param(Params._dummy(), "state", "the stage's values by name")
 
@@ -27,13 +36,38 @@ class LearnedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
         """The stage's values by name."""
         return self.getOrDefault(self.state)
 
+    def save_tables(self, spark: SparkSession, folder: str) -> None:
+        """Write the state that is too large for JSON into the stage's folder."""
+
+    def load_tables(self, spark: SparkSession, folder: str) -> None:
+        """Take back what :meth:`save_tables` wrote."""
+
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader(cls)
+
+
+class _StageWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.save_tables(self.sparkSession, path)
+
+
+class _StageReader(DefaultParamsReader):
+    def load(self, path: str) -> LearnedStage:
+        stage = super().load(path)
+        stage.load_tables(self.sparkSession, path)
+        return stage
+
 
 class LinearScore(LearnedStage):
-    """Adds ``output``: the ``intercept`` plus the dot product of the ``weights`` with the vector in ``input``."""
+    """Adds ``output``: the ``intercept`` plus the dot product of the ``weights`` with the ``features``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        entries, weights = vector_to_array(F.col(self.learned["input"])), F.lit(np.array(self.learned["weights"]))
-        terms = F.zip_with(entries, weights, lambda entry, weight: entry * weight)
+        terms = F.zip_with("features", F.lit(np.array(self.learned["weights"])), lambda entry, weight: entry * weight)
         score = F.aggregate(terms, F.lit(self.learned["intercept"]), lambda total, term: total + term)
         return dataset.withColumn(self.learned["output"], score)
 
@@ -45,14 +79,6 @@ class ConstantScore(LearnedStage):
         return dataset.withColumn(self.learned["output"], F.lit(self.learned["value"]))
 
 
-class PositiveClassEntry(LearnedStage):
-    """Replaces the two-class vector in ``column``, as MLlib's classifiers write it, with its entry for class 1."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        column = self.learned["column"]
-        return dataset.withColumn(column, vector_to_array(F.col(column))[1])
-
-
 class Decision(LearnedStage):
     """Adds ``prediction``: 1 where ``column`` exceeds the ``threshold``, else 0."""
 

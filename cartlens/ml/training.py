@@ -1,26 +1,22 @@
 """What is to be learned, from which rows, and the interface of the things that learn it."""
 
 import logging
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Any, Self
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.concurrency import run_concurrently
 from cartlens.functions.names import named
-from cartlens.ml.preparation import FeaturePreparation
+from cartlens.ml.blocks import Blocks
+from cartlens.ml.preparation import FeaturePreparation, feature_names
 
 log = logging.getLogger(__name__)
 
-# Iterative learners pay for every task in every iteration, so the number of partitions grows with the square root
-# of the rows, in this unit, until partitions reach their greatest size.
-_ROWS_PER_PARTITION_UNIT = 2_500
-_MAX_ROWS_PER_PARTITION = 500_000
-
 
 @dataclass(frozen=True)
 class Problem:
@@ -40,15 +36,18 @@ class Problem:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared rows of ``key``, ``features`` and ``label``, cached until the ``with`` block around them ends.
+    """Prepared training data, cached until the ``with`` block around it ends.
 
-    The rows are partitioned and sorted by hashes of the key. Learners that sample therefore see the same sequence
-    whatever the storage order was, and again after an executor is lost.
+    Attributes:
+        rows: ``key``, the ``features`` array and ``label``.
+        blocks: the same rows as NumPy arrays.
+        width: the number of entries in ``features``.
     """
 
     preparation: PipelineModel
     rows: DataFrame
-    partitions: int
+    blocks: Blocks
+    width: int
     row_count: int
     mean_label: float
     has_one_label: bool
@@ -56,28 +55,21 @@ class TrainingSet:
     @classmethod
     def prepare(cls, df: DataFrame, problem: Problem) -> Self:
         """Learn the feature preparation from ``df``, which is read several times, and apply it."""
-        preparation = FeaturePreparation(problem.features).fit(df)
         label = named(problem.label).cast("double")
-        summary = _summarize_labels(df, label)
+        preparation, (row_count, mean, low, high) = run_concurrently(
+            df.sparkSession,
+            lambda: FeaturePreparation(problem.features).fit(df),
+            df.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).first,
+        )
         rows = preparation.transform(df).select(named(problem.key).alias("key"), "features", label.alias("label"))
-        partitions = _partition_count(summary["row_count"])
-        shuffled = rows.repartition(partitions, "key").sortWithinPartitions(F.xxhash64("key"))
-        return cls(preparation, shuffled.persist(), partitions, **summary)
+        width = len(feature_names(preparation))
+        return cls(preparation, rows, Blocks.of(rows, row_count, width), width, row_count, mean or 0.0, low == high)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.rows.unpersist()
-
-    @property
-    def width(self) -> int:
-        """The length of the feature vectors."""
-        return self.rows.schema["features"].metadata["ml_attr"]["num_attrs"]
-
-    def with_rows(self, rows: DataFrame) -> Self:
-        """A training set of rows that were derived from these."""
-        return replace(self, rows=rows, **_summarize_labels(rows, F.col("label")))
+        self.blocks.release()
 
 
 class Learner(ABC):
@@ -87,18 +79,22 @@ class Learner(ABC):
     the decision value ``margin``, or both.
     """
 
+    @classmethod
     @abstractmethod
+    def fit_together(cls, learners: Sequence[Self], train: TrainingSet) -> list[list[Transformer]]:
+        """For each of several learners of one group, the stages that turn ``features`` into predictions."""
+
     def fit(self, train: TrainingSet) -> list[Transformer]:
-        """The stages that turn ``features`` into predictions."""
+        """The stages of this learner alone."""
+        return self.fit_together([self], train)[0]
 
     def fit_group(self) -> Hashable:
         """Learners with equal groups can share their passes over the data in :meth:`fit_together`."""
         return self
 
-    @classmethod
-    def fit_together(cls, learners: Sequence[Self], train: TrainingSet) -> list[list[Transformer]]:
-        """Fit learners of one group to the same rows."""
-        return [learner.fit(train) for learner in learners]
+    def with_params(self, params: Mapping[str, Any]) -> Self:
+        """The same learner with other values for some hyperparameters."""
+        return replace(self, **params)
 
     def for_comparison(self) -> Self:
         """A learner with the same ``prediction`` that may skip work which only the final model needs."""
@@ -116,12 +112,3 @@ def fit_model(learner: Learner, train: TrainingSet) -> PipelineModel:
     if train.row_count == 0:
         log.warning("there are no rows to learn from; %s will predict 0", learner)
     return PipelineModel([*train.preparation.stages, *learner.fit(train)])
-
-
-def _summarize_labels(df: DataFrame, label: Column) -> dict:
-    row_count, mean, low, high = df.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).first()
-    return {"row_count": row_count, "mean_label": mean or 0.0, "has_one_label": low == high}
-
-
-def _partition_count(rows: int) -> int:
-    return math.ceil(max(math.sqrt(rows / _ROWS_PER_PARTITION_UNIT), rows / _MAX_ROWS_PER_PARTITION, 1))

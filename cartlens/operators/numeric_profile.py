@@ -37,24 +37,26 @@ class NumericProfile:
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
         self._tables = tables
         self._stack = ColumnStack.of(tables, "numeric")
-        ranks = OrderStatistics(self._stack.values)
+        ranks = OrderStatistics(self._stack.values, with_moments=True)
+        self._moments = ranks.moments
         summaries = ranks.quantiles([0, *QUARTILES, 1])
         self._spreads = {series: _Spread(ranks.counts[series], *summary) for series, summary in summaries.items()}
 
     def describe(self) -> DataFrame:
         """Count, mean, sample deviation, range, quartiles and coefficient of variation of every column."""
-        spreads = self._stack.legend(
-            {series: self._spreads.get(series, _Spread()) for series in range(len(self._stack.labels))},
-            "value_count bigint, min_value double, q1 double, median double, q3 double, max_value double",
-        )
-        moments = self._stack.values.groupBy("series").agg(
-            F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
-        )
-        return spreads.join(F.broadcast(moments), "series", "left").select(
-            *("table_name", "column_name", "value_count", "mean", "std"),
-            *("min_value", "q1", "median", "q3", "max_value"),
-            percent(F.col("std"), F.col("mean")).alias("cv_percent"),
+
+        def statistics(series: int) -> tuple:
+            count, *five_numbers = self._spreads.get(series, _Spread())
+            mean = self._moments[series].mean if count > 0 else None
+            std = math.sqrt(self._moments[series].squares / (count - 1)) if count > 1 else None
+            return count, mean, std, *five_numbers
+
+        described = self._stack.legend(
+            {series: statistics(series) for series in range(len(self._stack.labels))},
+            "value_count bigint, mean double, std double, "
+            "min_value double, q1 double, median double, q3 double, max_value double",
         )
+        return described.drop("series").withColumn("cv_percent", percent(F.col("std"), F.col("mean")))
 
     def outliers(self, reach: float = WHISKER_REACH) -> DataFrame:
         """The columns with values over ``reach`` interquartile ranges beyond the quartiles, and how many there are."""

@@ -10,7 +10,7 @@ import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,29 @@ _CELLS_PER_PASS = 1 << 17
 _MIN_PARTS = 16
 
 
+class Moments(NamedTuple):
+    """The number of some values, their sum, the sum of their squared deviations from their mean, and their range."""
+
+    count: int
+    total: float
+    squares: float
+    low: float
+    high: float
+
+    @classmethod
+    def pooled(cls, parts: Iterable[Self]) -> Self:
+        """The moments of the values of all parts together (Chan, Golub and LeVeque, 1979)."""
+        parts = [part for part in parts if part.count]
+        count, total = sum(part.count for part in parts), math.fsum(part.total for part in parts)
+        low, high = min(part.low for part in parts), max(part.high for part in parts)
+        squares = math.fsum(part.squares + part.count * (part.mean - total / count) ** 2 for part in parts)
+        return cls(count, total, squares if low < high else 0.0, low, high)
+
+    @property
+    def mean(self) -> float:
+        return float(self.low) if self.low == self.high else self.total / self.count
+
+
 class _Cell(NamedTuple):
     """A run of consecutive values in one sorted series."""
 
@@ -55,12 +78,14 @@ class OrderStatistics:
     Args:
         values: has the columns ``series`` and ``value`` and may have ``weight``, the positive number of times
             that the row counts. Null and NaN values are skipped. Whole numbers keep all their 64 bits.
+        with_moments: whether the first pass also finds ``moments``. This is for values without weights.
 
     Attributes:
         counts: the number of values in each series that has any.
+        moments: the moments of each such series, if they were asked for.
     """
 
-    def __init__(self, values: DataFrame) -> None:
+    def __init__(self, values: DataFrame, *, with_moments: bool = False) -> None:
         value = F.col("value")
         self._value_type = "bigint" if isinstance(values.schema["value"].dataType, IntegralType) else "double"
         self._series_type = values.schema["series"].dataType.simpleString()
@@ -72,10 +97,15 @@ class OrderStatistics:
         )
         self._cells: dict[Hashable, list[_Cell]] = defaultdict(list)
         self.counts: dict[Hashable, int] = {}
-        for series, magnitude, rows, low, high in _count_cells(self._values, "series", "magnitude"):
+        sums = [F.sum(value.cast("double")), F.var_pop(value) * F.count("*")] if with_moments else []
+        cell_moments = defaultdict(list)
+        for series, magnitude, rows, low, high, *summed in _count_cells(self._values, "series", "magnitude", *sums):
             first_rank = self.counts.get(series, 0)
             self._cells[series].append(_Cell(series, magnitude, first_rank, rows, low, high))
             self.counts[series] = first_rank + rows
+            if with_moments:
+                cell_moments[series].append(Moments(rows, *summed, low, high))
+        self.moments = {series: Moments.pooled(parts) for series, parts in cell_moments.items()}
 
     def at_ranks(self, ranks: Mapping[Hashable, Sequence[int]]) -> dict[Hashable, list[float]]:
         """For each series, the values at the given zero-based ranks."""
@@ -148,10 +178,10 @@ def _magnitude(value: Column) -> Column:
     return F.coalesce(F.floor(scaled), F.lit(0))
 
 
-def _count_cells(values: DataFrame, owner: str, cell: str) -> Iterable[tuple]:
-    """``(owner, cell, rows, low, high)`` of every cell that holds a value, in ascending order of value."""
+def _count_cells(values: DataFrame, owner: str, cell: str, *further: Column) -> Iterable[tuple]:
+    """``(owner, cell, rows, low, high, *further)`` of every cell that holds a value, in ascending order of value."""
     cells = values.groupBy(owner, cell).agg(
-        F.sum("weight").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.sum("weight").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"), *further
     )
     return zip(*cells.toArrow().sort_by("low").to_pydict().values())
 

@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.ml.boosting import BoostedClassifier, BoostedRegressor
 from cartlens.ml.leaderboard import Family
 from cartlens.ml.linear import LinearRegressor, LogisticClassifier
 from cartlens.ml.neural import NeuralClassifier
 from cartlens.ml.splits import SEED
 from cartlens.ml.svm import SupportVectorClassifier
 from cartlens.ml.training import Problem
-from cartlens.ml.trees import (
-    BoostedClassifier,
-    BoostedRegressor,
-    ForestClassifier,
-    ForestRegressor,
-    TreeClassifier,
-    TreeRegressor,
-)
+from cartlens.ml.trees import ForestClassifier, ForestRegressor, TreeClassifier, TreeRegressor
 from cartlens.plans.features import PURCHASE_FEATURES
 
 DELIVERY_FORECAST = Problem("order_id", "delivery_time", PURCHASE_FEATURES, is_classification=False)
@@ -61,7 +55,7 @@ def regressor_families(seed: int = SEED) -> list[Family]:
         Family("LinearRegression", LinearRegressor()),
         Family("DecisionTree", TreeRegressor(seed=seed)),
         Family("RandomForest", ForestRegressor(seed=seed)),
-        Family("GradientBoosting", BoostedRegressor(seed=seed)),
+        Family("GradientBoosting", BoostedRegressor()),
     ]
 
 
@@ -71,7 +65,7 @@ def baseline_families(seed: int = SEED) -> list[Family]:
         Family("LogisticRegression", LogisticClassifier()),
         Family("DecisionTree", TreeClassifier(seed=seed)),
         Family("RandomForest", ForestClassifier(seed=seed)),
-        Family("GradientBoosting", BoostedClassifier(seed=seed)),
+        Family("GradientBoosting", BoostedClassifier()),
     ]
 
 

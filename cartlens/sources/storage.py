@@ -83,10 +83,12 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib's iterative learners cut their lineage in the shared folder, which they skip if none is known."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder and cut their lineage, keeping their partitions and order."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(df.sparkSession))
+    return df.checkpoint()
 
 
 def output_folder(spark: SparkSession, requested: str | None, purpose: str, apart_from: str) -> str:

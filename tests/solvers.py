@@ -41,3 +41,29 @@ def hinge_minimiser(features, labels, c):
         weighted = signed * (c / (2 * gaps))[:, None]
         coefficients = np.linalg.solve(penalty + weighted.T @ signed, weighted.T @ (1 + gaps))
     return coefficients
+
+
+def exact_leaves(features, targets, depth, min_rows=2, rows=None):
+    """The row numbers in each leaf of the squared-error tree that tries every threshold of every feature."""
+    rows = np.arange(len(targets)) if rows is None else rows
+    sides = [
+        (rows[values <= threshold], rows[values > threshold])
+        for values in features[rows].T
+        for threshold in np.unique(values)[:-1]
+    ]
+    if depth == 0 or len(rows) < min_rows or not sides or np.ptp(targets[rows]) == 0:
+        return [rows]
+    best = min(sides, key=lambda pair: sum(len(side) * np.var(targets[side]) for side in pair))
+    return [leaf for side in best for leaf in exact_leaves(features, targets, depth - 1, min_rows, side)]
+
+
+def exact_boosting(features, labels, trees, rate, depth, log_loss):
+    """The training scores of gradient boosting, with one Newton step per leaf."""
+    mean = labels.mean()
+    scores = np.full(len(labels), np.log(mean / (1 - mean)) if log_loss else mean)
+    for _ in range(trees):
+        expected = 1 / (1 + np.exp(-scores)) if log_loss else scores.copy()
+        curvature = expected * (1 - expected) if log_loss else np.ones(len(labels))
+        for leaf in exact_leaves(features, labels - expected, depth):
+            scores[leaf] += rate * (labels - expected)[leaf].sum() / curvature[leaf].sum()
+    return scores

@@ -3,21 +3,17 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 
-from cartlens.ml import neural, perceptron, training
+from cartlens.ml import blocks, neural, perceptron, training
+from cartlens.ml.boosting import BoostedClassifier, BoostedRegressor
+from cartlens.ml.ensemble import feature_importances
 from cartlens.ml.linear import LinearRegressor, LogisticClassifier
+from cartlens.ml.mllib import MllibLearner
 from cartlens.ml.neural import NeuralClassifier
-from cartlens.ml.svm import FourierFeatures, SupportVectorClassifier, calibrate_scores
+from cartlens.ml.svm import SupportVectorClassifier, calibrate_scores, fourier_lift
 from cartlens.ml.training import Problem, TrainingSet, train_model
-from cartlens.ml.trees import (
-    BoostedClassifier,
-    BoostedRegressor,
-    ForestClassifier,
-    ForestRegressor,
-    TreeClassifier,
-    TreeRegressor,
-    feature_importances,
-)
+from cartlens.ml.trees import ForestClassifier, ForestRegressor, TreeClassifier, TreeRegressor
 from cartlens.sources.local import local_table
 from tests.checks import r_squared
 from tests.solvers import logistic_minimiser
@@ -64,7 +60,7 @@ def test_regressors_find_a_valley_and_survive_saving(spark, tmp_path, learner):
     model, unseen = train_model(learner, planted(spark, valley), REGRESSION), planted(spark, valley, seed=1)
     scored = outputs(model, unseen)
     assert r_squared(scored.y, scored.prediction) > 0.7
-    importances = feature_importances(model, unseen).toPandas()
+    importances = feature_importances(spark, model).toPandas()
     assert importances.feature.tolist() == ["a", "b", "noise"] and importances.importance.sum() == pytest.approx(1)
     model.save(str(tmp_path / "model"))
     assert outputs(PipelineModel.load(str(tmp_path / "model")), unseen).equals(scored)
@@ -106,19 +102,18 @@ def test_a_forest_does_not_depend_on_the_order_of_its_rows(spark):
 
 @pytest.mark.parametrize("boosting", [BoostedRegressor, BoostedClassifier])
 def test_a_shared_boosting_fit_gives_the_same_models(spark, boosting):
-    short, long = boosting(n_estimators=3), boosting(n_estimators=6)
-    assert short.fit_group() == long.fit_group() != boosting(learning_rate=0.5).fit_group()
+    short, long, bold = boosting(n_estimators=3), boosting(n_estimators=6), boosting(n_estimators=2, learning_rate=0.5)
+    assert short.fit_group() == long.fit_group() == bold.fit_group() != boosting(max_bins=16).fit_group()
     with TrainingSet.prepare(planted(spark, ring), CLASSIFICATION) as train:
         rows = train.rows.withColumnRenamed("label", "y")
-        fits = [*boosting.fit_together([short, long], train), short.fit(train)]
-        shared_short, shared_long, alone = (outputs(PipelineModel(stages), rows) for stages in fits)
-    assert shared_short.equals(alone) and not shared_long.equals(alone)
+        fits = [*boosting.fit_together([short, long, bold], train), short.fit(train), bold.fit(train)]
+        shared_short, shared_long, shared_bold, *alone = (outputs(PipelineModel(stages), rows) for stages in fits)
+    assert shared_short.equals(alone[0]) and shared_bold.equals(alone[1]) and not shared_long.equals(alone[0])
 
 
-def test_fourier_features_approximate_the_gaussian_kernel(spark):
-    with TrainingSet.prepare(planted(spark, ring, count=30), CLASSIFICATION) as train:
-        rows = FourierFeatures(width=3, frequencies=4000, gamma=0.4, seed=1).transform(train.rows).collect()
-    points, lifted = (np.array([row[name].toArray() for row in rows]) for name in ("features", "kernel_features"))
+def test_fourier_features_approximate_the_gaussian_kernel():
+    points = np.random.default_rng(0).normal(size=(30, 3))
+    lifted = fourier_lift(width=3, frequencies=4000, gamma=0.4, seed=1)(points)
     kernel = np.exp(-0.4 * ((points[:, None] - points[None]) ** 2).sum(axis=2))
     assert lifted @ lifted.T == pytest.approx(kernel, abs=0.05)
 
@@ -127,11 +122,33 @@ def test_calibration_minimises_the_log_loss(spark):
     rng = np.random.default_rng(0)
     margins = rng.normal(size=1000)
     labels = (rng.random(1000) < 1 / (1 + np.exp(0.5 - 2 * margins))).astype(int)
-    curve = calibrate_scores(local_table(spark, zip(margins, labels), "m double, y int"), "m", "y").learned
+    cases = local_table(spark, zip(range(1000), margins, labels), "key int, m double, y int")
+    curve = calibrate_scores(cases, "key", "m", "y").learned
     expected = logistic_minimiser(margins[:, None], labels, c=np.inf)
     assert [curve["slope"], curve["intercept"]] == pytest.approx(expected, rel=1e-3)
 
 
+def test_logistic_regression_agrees_with_the_mllib_estimator_of_the_same_objective(spark, tmp_path):
+    table = planted(spark, lambda a, b: a + np.sin(9 * b) > 0)
+    estimator = MllibLearner(LogisticRegression(standardization=False)).with_params({"regParam": 1 / (0.1 * 800)})
+    train_model(estimator, table, CLASSIFICATION).save(str(tmp_path / "model"))
+    expected = outputs(PipelineModel.load(str(tmp_path / "model")), table).probability
+    found = outputs(train_model(LogisticClassifier(C=0.1), table, CLASSIFICATION), table).probability
+    assert found.tolist() == pytest.approx(expected.tolist(), abs=1e-4)
+
+
+def test_summaries_of_many_blocks_are_merged_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_MAX_CELLS_PER_BLOCK", 80 * 4)
+    monkeypatch.setattr(blocks, "_FAN_IN", 3)
+
+    def merge(parts):
+        return sum(rows for rows, _ in parts), max(len(parts), *(widest for _, widest in parts))
+
+    with TrainingSet.prepare(planted(spark, ring), CLASSIFICATION) as train:
+        assert train.blocks.count == 10
+        assert train.blocks.reduce(lambda block: (len(block.labels), 1), merge) == (800, 3)
+
+
 def test_the_network_gradient_matches_finite_differences():
     rng, sizes, penalty = np.random.default_rng(0), [3, 4, 2, 1], 0.3
     features, labels = rng.normal(size=(9, 3)), rng.integers(0, 2, 9)
@@ -155,7 +172,7 @@ def test_training_stops_early_and_keeps_the_best_weights():
 
 
 def test_a_network_learns_from_averaged_partitions(spark, monkeypatch):
-    monkeypatch.setattr(training, "_MAX_ROWS_PER_PARTITION", 500)
+    monkeypatch.setattr(blocks, "_MAX_CELLS_PER_BLOCK", 500 * 4)
     model = train_model(NeuralClassifier(learning_rate_init=0.01), planted(spark, ring, count=3000), CLASSIFICATION)
     scored = outputs(model, planted(spark, ring, seed=1))
     assert np.mean(scored.y == scored.prediction) > 0.95

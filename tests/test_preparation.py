@@ -23,7 +23,7 @@ def later(spark):
 
 
 def vectors(prepared):
-    return np.array([row.features.toArray() for row in prepared.orderBy("key").collect()])
+    return np.array([row.features for row in prepared.orderBy("key").collect()])
 
 
 def test_what_each_step_learns(training):
