@@ -24,6 +24,8 @@ from cartlens.streaming.review_lag import stream_review_lag
 from cartlens.streaming.scoring import stream_delivery_scoring
 
 _ROWS_SHOWN = 30
+# Lets Spark remove the checkpoints of model training once they are no longer in use.
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 _OPTIONS = {
     "--strip": {"nargs": "+", "metavar": "TEXT", "help": "further parts of CSV file names that are not table names"},
@@ -75,7 +77,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartlens").setLevel(logging.INFO)
-    result = job(SparkSession.builder.appName("cartlens").getOrCreate(), source, destination, **options)
+    spark = SparkSession.builder.appName("cartlens").config(_CLEAN_CHECKPOINTS, "true").getOrCreate()
+    result = job(spark, source, destination, **options)
     result.show(_ROWS_SHOWN, truncate=80)
     return int(job is run_cleaning and not result.where(F.col("status") == "failed").isEmpty())
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,3 +36,16 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of several different actions; see :func:`map_concurrently`."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+def computed_once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A result that concurrent actions share: the first to ask computes it, and the others wait for that."""
+    lock, results = Lock(), []
+
+    def result() -> Result:
+        with lock:
+            if not results:
+                results.append(compute())
+        return results[0]
+
+    return result

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.concurrency import run_concurrently
 from cartlens.functions.names import quoted
-from cartlens.operators.quality import row_counts
+from cartlens.operators.quality import count_rows
 from cartlens.plans.cleaning import clean_tables
 from cartlens.sources.catalog import CsvOptions, business_columns, discover_tables, save_tables
 from cartlens.sources.local import local_table
@@ -39,8 +40,7 @@ def run_cleaning(
     """
     output_dir = output_folder(spark, output_dir, "cleaned", apart_from=input_dir)
     raw = discover_tables(spark, input_dir, names, csv)
-    rows_read = dict(row_counts(raw).collect())
-    cleaned = business_columns(clean_tables(raw))
+    cleaned, rows_read = run_concurrently(spark, lambda: business_columns(clean_tables(raw)), lambda: count_rows(raw))
     counters = {name: Observation() for name in cleaned}
     written = save_tables(spark, {name: _counted(cleaned[name], counters[name]) for name in cleaned}, output_dir)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.concurrency import map_concurrently
+from cartlens.concurrency import computed_once, map_concurrently
 from cartlens.operators import frequencies, numeric_profile, quality
 from cartlens.operators.columns import columns_of
 from cartlens.operators.correlation import correlation_matrix, ranked_correlations
@@ -30,6 +30,9 @@ from cartlens.sources.storage import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
+# More than usual, because some reports only wait for a result that they share with another.
+_REPORTS_AT_A_TIME = 12
+
 
 @dataclass(frozen=True)
 class _Report:
@@ -83,8 +86,6 @@ _BUSINESS_REPORTS = (
         delivery.delivery_correlations,
         {"shop_orders": ["order_id", PURCHASED, DELIVERED], "order_items": ["order_id", "price", "freight_value"]},
     ),
-    _Report("satisfaction_correlations", satisfaction.satisfaction_correlations, _SERVICE),
-    _Report("delivery_delay_by_score", satisfaction.delivery_delay_by_score, _SERVICE),
 )
 
 
@@ -108,38 +109,45 @@ def run_exploration(
         rows = report.build(*(tables[name] for name in report.needs))
         return report.name, "written", write_report(rows, f"{output_dir}/{report.name}.csv")
 
-    reports = [*_profile_reports(tables, output_dir), *_product_reports(tables), *_BUSINESS_REPORTS]
-    summary = map_concurrently(spark, publish, reports)
+    profiles = _profile_reports(tables, output_dir)
+    reports = [*profiles, *_service_reports(tables), *_product_reports(tables), *_BUSINESS_REPORTS]
+    summary = map_concurrently(spark, publish, reports, _REPORTS_AT_A_TIME)
     return local_table(spark, summary, "report string, status string, row_count bigint")
 
 
 def _profile_reports(tables: Tables, output_dir: str) -> list[_Report]:
     """The reports that go table by table over whatever was loaded."""
     business = business_columns(tables)
-    profile = numeric_profile.NumericProfile(business)
+    profile = computed_once(lambda: numeric_profile.NumericProfile(business))
     return [
         _Report("quality_report", lambda: quality.quality_report(business)),
         _Report("duplicate_report", lambda: quality.duplicate_report(business)),
         _Report("missing_matrix", lambda: quality.missing_matrix(tables, SOURCE_ROW)),
-        _Report("outlier_report", profile.outliers),
-        _Report("describe_numeric", lambda: _publish_per_table(profile.describe(), business, output_dir)),
-        _Report("auto_histograms", profile.histograms),
+        _Report("outlier_report", lambda: profile().outliers()),
+        _Report("describe_numeric", lambda: _publish_per_table(profile().describe(), business, output_dir)),
+        _Report("auto_histograms", lambda: profile().histograms()),
         _Report("density_curves", lambda: numeric_profile.density_curves(business)),
         _Report("top_values", lambda: frequencies.top_values(business)),
     ]
 
 
+def _service_reports(tables: Tables) -> list[_Report]:
+    """The reports that share one join of orders, reviews and items."""
+    measures = computed_once(lambda: materialize(satisfaction.service_measures(*(tables[name] for name in _SERVICE))))
+    return [
+        _Report("satisfaction_correlations", lambda *_: satisfaction.satisfaction_correlations(measures()), _SERVICE),
+        _Report("delivery_delay_by_score", lambda *_: satisfaction.delivery_delay_by_score(measures()), _SERVICE),
+    ]
+
+
 def _product_reports(tables: Tables) -> list[_Report]:
     """The product correlations make do with any two numeric columns."""
     measures = columns_of(tables["products"].drop(SOURCE_ROW), "numeric") if "products" in tables else []
     needs = {"products": measures if len(measures) > 1 else PRODUCT_MEASURES}
-
-    def matrix(products: DataFrame) -> DataFrame:
-        return correlation_matrix(products, measures)
-
+    matrix = computed_once(lambda: materialize(correlation_matrix(tables["products"], measures)))
     return [
-        _Report("product_correlations", matrix, needs),
-        _Report("ranked_product_correlations", lambda products: ranked_correlations(matrix(products)), needs),
+        _Report("product_correlations", lambda _: matrix(), needs),
+        _Report("ranked_product_correlations", lambda _: ranked_correlations(matrix()), needs),
     ]
 
 

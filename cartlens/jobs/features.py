@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators.quality import row_counts
-from cartlens.plans.cleaning import clean_tables
+from cartlens.concurrency import run_concurrently
+from cartlens.operators.quality import count_rows
 from cartlens.plans.features import FEATURE_INPUTS, cleaned_order_features, order_features
 from cartlens.sources import storage
 from cartlens.sources.catalog import CsvOptions, read_tables, require_columns
@@ -28,9 +28,9 @@ def build_order_features(
     """
     output_dir = storage.output_folder(spark, output_dir, "features", apart_from=input_dir)
     tables = read_feature_inputs(spark, input_dir, csv)
-    for name, rows in row_counts(tables).collect():
+    features, rows_read = run_concurrently(spark, lambda: order_features(tables), lambda: count_rows(tables))
+    for name, rows in rows_read.items():
         log.info("read %s: %d rows, %d columns", name, rows, len(tables[name].columns))
-    features = order_features(tables)
     _save(features, f"{output_dir}/{FEATURE_TABLE}")
     return features
 
@@ -41,7 +41,7 @@ def build_cleaned_order_features(
     """Clean the tables, save their features as ``cleaned_order_features.csv`` and return the saved table."""
     output_dir = storage.output_folder(spark, output_dir, "features", apart_from=input_dir)
     path = f"{output_dir}/{CLEANED_FEATURE_TABLE}"
-    _save(cleaned_order_features(clean_tables(read_feature_inputs(spark, input_dir, csv))), path)
+    _save(cleaned_order_features(read_feature_inputs(spark, input_dir, csv)), path)
     return read_written_csv(spark, path, ORDER_FEATURES_SCHEMA)
 
 

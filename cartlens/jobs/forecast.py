@@ -14,7 +14,7 @@ from cartlens.ml.metrics import regression_metrics
 from cartlens.ml.splits import SEED, TEST_SHARE, holdout_split
 from cartlens.ml.training import Learner, train_model
 from cartlens.plans.cleaning import clean_tables
-from cartlens.plans.features import FEATURE_INPUTS, cleaned_order_features
+from cartlens.plans.features import FEATURE_INPUTS, features_from_totals, order_totals
 from cartlens.plans.models import DELIVERY_FORECAST, delivered_orders
 from cartlens.sources import storage
 from cartlens.sources.catalog import CsvOptions, locate_tables, read_tables
@@ -81,7 +81,7 @@ class _ForecastRun:
 
     def build_features(self) -> None:
         cleaned = read_tables(self.spark, self._path("cleaned"), list(FEATURE_INPUTS))
-        self._write(cleaned_order_features(cleaned), "features")
+        self._write(features_from_totals(order_totals(cleaned), fan_out=False), "features")
 
     def train(self) -> None:
         training_rows = self._orders_with_roles().where(F.col("role") == "train")

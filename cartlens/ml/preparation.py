@@ -24,7 +24,7 @@ from cartlens.operators.frequencies import column_modes
 from cartlens.operators.joins import balanced_join
 from cartlens.operators.order_statistics import Moments, OrderStatistics, column_medians
 from cartlens.operators.ranking import number_rows
-from cartlens.operators.stacking import stack_columns
+from cartlens.operators.stacking import ColumnStack
 from cartlens.sources.storage import materialize
 
 
@@ -135,7 +135,7 @@ class PopulationScaler(_ColumnEstimator):
 
     def _fit(self, dataset: DataFrame) -> Scaling:
         statistics = (F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
-        found = stack_columns(dataset, self.columns, "double").groupBy("series").agg(*statistics)
+        found = ColumnStack.of_columns(dataset, self.columns, "numeric").values.groupBy("series").agg(*statistics)
         scales = {name: [None, 1.0] for name in self.columns}
         for series, mean, deviation, low, high in found.collect():
             scales[self.columns[series]] = [low, 1.0] if low == high else [mean, deviation]
@@ -146,7 +146,7 @@ class CategoryEncoder(_ColumnEstimator):
     """Learns the distinct non-null values of each text column, in code point order."""
 
     def _fit(self, dataset: DataFrame) -> Encoding:
-        values = stack_columns(dataset, self.columns, "string").distinct()
+        values = ColumnStack.of_columns(dataset, self.columns, "text").values.distinct()
         categories = materialize(
             number_rows(values, "series", ["value"], "position").select(
                 F.get(F.lit(self.columns), "series").alias("column_name"), "value", F.col("position").cast("int")
@@ -209,8 +209,8 @@ def _fill_and_scale(dataset: DataFrame, columns: Sequence[str]) -> list[Transfor
     The scales take no pass of their own: filling only adds copies of the median to the moments of the other values.
     """
     row_series = len(columns)
-    values = stack_columns(dataset.withColumn("_row", F.lit(0)), [*columns, "_row"], "double")
-    ranks = OrderStatistics(values, with_moments=True)
+    stack = ColumnStack.of_columns(dataset.withColumn("_row", F.lit(0)), [*columns, "_row"], "numeric")
+    ranks = OrderStatistics(stack, with_moments=True)
     medians, rows = ranks.quantiles([0.5]), ranks.counts.get(row_series, 0)
     fills, scales = {}, {}
     for series, name in enumerate(columns):

@@ -25,8 +25,8 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Column | str) ->
 
     This is an aggregation and not a window, so each task reduces a hot key to one row before the shuffle.
     """
-    first = F.min_by(F.struct("*"), order_by).alias("_first")
-    return df.groupBy(*map(quoted, keys)).agg(first).select("_first.*")
+    firsts = [F.min_by(quoted(name), order_by).alias(name) for name in df.columns if name not in keys]
+    return df.groupBy(*map(quoted, keys)).agg(*firsts).select(*map(quoted, df.columns)) if firsts else df.distinct()
 
 
 def fill_values(df: DataFrame, fills: Mapping[str, float | str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.numbers import percent
 from cartlens.operators.quality import row_counts
 from cartlens.operators.ranking import top_k_per_group
-from cartlens.operators.stacking import ColumnStack, stack_columns
+from cartlens.operators.stacking import ColumnStack
 
 
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,7 +29,7 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each text column, the smallest on a tie. A column without values has no entry."""
     if not columns:
         return {}
-    modes = _most_frequent(stack_columns(df, columns, "string"), 1)
+    modes = _most_frequent(ColumnStack.of_columns(df, columns, "text").values, 1)
     return {columns[mode.series]: mode.value for mode in modes.collect()}
 
 

@@ -10,14 +10,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.concurrency import run_concurrently
 from cartlens.functions.names import named, quoted
 
 # Fewer rows than this are no burden for one task, whatever their share.
 _MIN_HOT_ROWS = 10_000
-# Only the most frequent keys are salted. Each of the others holds under 0.1% of the rows and joins as usual.
-_MAX_HOT_KEYS = 1000
+# However many partitions there are, a key with less than this share of the rows joins as usual.
+_MIN_HOT_SHARE = 0.001
 # Cutting a hot key finer than one fair share per salt evens out salts that hash to the same partition.
 _SALTS_PER_FAIR_SHARE = 8
+# Keeps the error of a sketch's counts below a tenth of the share that makes a key hot.
+_COUNTERS_PER_KEY = 20
 
 _SALT, _MATCHED = "_salt", "_matched"
 
@@ -30,6 +33,7 @@ def balanced_join(
     *,
     unique: Literal["left", "right"] | None = None,
     left_keys: DataFrame | None = None,
+    right_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The same rows as ``left.join(right, key, how)``, with each hot key spread over many tasks.
 
@@ -39,11 +43,16 @@ def balanced_join(
     Args:
         unique: a side that is known to have one row per key, and so is not searched for hot keys.
         left_keys: a table with the same hot keys as ``left`` that is cheaper to scan, such as the one it came from.
+        right_keys: the same for ``right``.
     """
     if _fits_broadcast(right):
         return left.join(right, key, how)
-    hot_left = {} if unique == "left" else _hot_keys(left if left_keys is None else left_keys, key)
-    hot_right = {} if unique == "right" else _hot_keys(right.where(named(key).isNotNull()), key)
+    left_keys, right_keys = left if left_keys is None else left_keys, right if right_keys is None else right_keys
+    hot_left, hot_right = run_concurrently(
+        left.sparkSession,
+        lambda: {} if unique == "left" else _hot_keys(left_keys, key),
+        lambda: {} if unique == "right" else _hot_keys(right_keys.where(named(key).isNotNull()), key),
+    )
     if not hot_left and not hot_right:
         return left.join(right, key, how)
 
@@ -68,15 +77,37 @@ def _hot_keys(df: DataFrame, key: str) -> dict[object, int]:
     """The keys, null included, that would fill over half of a shuffle partition, with the salts each one needs."""
     if _fits_broadcast(df):
         return {}
-    rows, frequent = df.selectExpr("count(*)", f"approx_top_k({quoted(key)}, {_MAX_HOT_KEYS})").first()
-    fair_share = rows / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_share = max(1 / (2 * partitions), _MIN_HOT_SHARE)
+    rows, frequent = _frequent_keys(df, key, hot_share / 2)
     return {
-        value: math.ceil(_SALTS_PER_FAIR_SHARE * count / fair_share)
-        for value, count in frequent
-        if count > max(fair_share / 2, _MIN_HOT_ROWS)
+        value: math.ceil(_SALTS_PER_FAIR_SHARE * partitions * count / rows)
+        for value, count in frequent.items()
+        if count > max(hot_share * rows, _MIN_HOT_ROWS)
     }
 
 
+def _frequent_keys(df: DataFrame, key: str, share: float) -> tuple[int, dict[object, int]]:
+    """The number of rows, and estimated counts of the most frequent keys, which are off by about ``share`` at most.
+
+    Each task sketches its own rows and reports only the keys that exceed that share there. Adding up those reports is
+    an ordinary aggregation, whereas the sketches themselves would all have to be merged in one task.
+    """
+    most = math.ceil(1 / share)
+    sketch = F.expr(f"approx_top_k({quoted(key)}, {most}, {_COUNTERS_PER_KEY * most})")
+    sketches = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    total = F.struct(F.lit(None).alias("item"), F.col("rows").alias("count"))
+    report = F.concat(F.array(total), F.filter("sketch", lambda entry: entry["count"] > share * F.col("rows")))
+    counts = (
+        sketches.select(F.posexplode(report).alias("place", "entry"))
+        .groupBy((F.col("place") == 0).alias("is_total"), "entry.item")
+        .agg(F.sum("entry.count").alias("rows"))
+        .orderBy(F.desc("rows"))
+        .take(most + 1)
+    )
+    return sum(row.rows for row in counts if row.is_total), {row.item: row.rows for row in counts if not row.is_total}
+
+
 def _salted(df: DataFrame, salts: int, scatter: Column, copy: Column) -> DataFrame:
     """Give scattered rows one of the salts, copied rows each of them, and all other rows salt 0."""
     # A retried task must choose the same salts, so nothing is random. The partition id parts identical rows.

@@ -37,7 +37,7 @@ class NumericProfile:
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
         self._tables = tables
         self._stack = ColumnStack.of(tables, "numeric")
-        ranks = OrderStatistics(self._stack.values, with_moments=True)
+        ranks = OrderStatistics(self._stack, with_moments=True)
         self._moments = ranks.moments
         summaries = ranks.quantiles([0, *QUARTILES, 1])
         self._spreads = {series: _Spread(ranks.counts[series], *summary) for series, summary in summaries.items()}
@@ -99,7 +99,7 @@ def density_curves(tables: Mapping[str, DataFrame], points: int = DENSITY_POINTS
 def percentile_report(tables: Mapping[str, DataFrame], percentiles: Sequence[int]) -> DataFrame:
     """The exact, linearly interpolated percentiles of every numeric column; null for a column without values."""
     stack = ColumnStack.of(tables, "numeric")
-    ranks = OrderStatistics(stack.values)
+    ranks = OrderStatistics(stack)
     found = ranks.quantiles([percentile / 100 for percentile in percentiles])
     rows = [
         (*label, percentile, ranks.counts.get(series, 0), found[series][index] if series in found else None)

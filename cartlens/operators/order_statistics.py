@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from cartlens.operators.stacking import stack_columns
+from cartlens.operators.stacking import ColumnStack
 from cartlens.sources.local import local_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -78,6 +78,7 @@ class OrderStatistics:
     Args:
         values: has the columns ``series`` and ``value`` and may have ``weight``, the positive number of times
             that the row counts. Null and NaN values are skipped. Whole numbers keep all their 64 bits.
+            Of a stack of columns, later passes read only the columns that still have an open question.
         with_moments: whether the first pass also finds ``moments``. This is for values without weights.
 
     Attributes:
@@ -85,16 +86,13 @@ class OrderStatistics:
         moments: the moments of each such series, if they were asked for.
     """
 
-    def __init__(self, values: DataFrame, *, with_moments: bool = False) -> None:
+    def __init__(self, values: DataFrame | ColumnStack, *, with_moments: bool = False) -> None:
         value = F.col("value")
+        self._stack = values if isinstance(values, ColumnStack) else None
+        values = self._stack.values if self._stack else values
         self._value_type = "bigint" if isinstance(values.schema["value"].dataType, IntegralType) else "double"
         self._series_type = values.schema["series"].dataType.simpleString()
-        self._values = values.where(value.isNotNull() & ~F.isnan(value)).select(
-            "series",
-            value.cast(self._value_type).alias("value"),
-            "weight" if "weight" in values.columns else F.lit(1).alias("weight"),
-            _magnitude(value.cast("double")).alias("magnitude"),
-        )
+        self._values = self._with_magnitudes(values)
         self._cells: dict[Hashable, list[_Cell]] = defaultdict(list)
         self.counts: dict[Hashable, int] = {}
         sums = [F.sum(value.cast("double")), F.var_pop(value) * F.count("*")] if with_moments else []
@@ -135,6 +133,15 @@ class OrderStatistics:
             for series, values in neighbours.items()
         }
 
+    def _with_magnitudes(self, values: DataFrame) -> DataFrame:
+        value = F.col("value")
+        return values.where(value.isNotNull() & ~F.isnan(value)).select(
+            "series",
+            value.cast(self._value_type).alias("value"),
+            "weight" if "weight" in values.columns else F.lit(1).alias("weight"),
+            _magnitude(value.cast("double")).alias("magnitude"),
+        )
+
     def _split(self, cells: Sequence[_Cell]) -> dict[_Cell, list[_Cell]]:
         """One pass that cuts each cell into parts of equal width. Its two ends always fall into different parts."""
         parents = local_table(
@@ -145,8 +152,10 @@ class OrderStatistics:
         )
         value, start, end = F.col("value"), F.col("start"), F.col("end")
         part_count = max(_CELLS_PER_PASS // len(cells), _MIN_PARTS)
+        open_series = {cell.series for cell in cells}
+        values = self._with_magnitudes(self._stack.values_of(open_series)) if self._stack else self._values
         inside = (
-            self._values.join(F.broadcast(parents), ["series", "magnitude"])
+            values.join(F.broadcast(parents), ["series", "magnitude"])
             .where(value.between(start, end))
             .withColumn("part", F.floor((value - start) / (end - start) * part_count))
         )
@@ -163,7 +172,7 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
     """The exact quantiles of each numeric column. A column without values has no entry."""
     if not columns:
         return {}
-    found = OrderStatistics(stack_columns(df, columns, "double")).quantiles(probabilities)
+    found = OrderStatistics(ColumnStack.of_columns(df, columns, "numeric")).quantiles(probabilities)
     return {name: found[series] for series, name in enumerate(columns) if series in found}
 
 

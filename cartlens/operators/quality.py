@@ -17,12 +17,15 @@ _MISSING_MATRIX_DDL = (
 )
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows in each table."""
+    names = union_all(table.select(F.lit(name).alias("table_name")) for name, table in tables.items())
+    return dict.fromkeys(tables, 0) | dict(names.groupBy("table_name").count().collect())
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count``: one row per table, and so safe to broadcast."""
-    names = union_all(table.select(F.lit(name).alias("table_name")) for name, table in tables.items())
-    counts = dict(names.groupBy("table_name").count().collect())
-    rows = [(name, counts.get(name, 0)) for name in tables]
-    return local_table(session_of(tables), rows, "table_name string, row_count bigint")
+    return local_table(session_of(tables), count_rows(tables).items(), "table_name string, row_count bigint")
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:

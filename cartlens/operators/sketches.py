@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.names import quoted
-from cartlens.operators.stacking import ColumnStack, stack_columns, union_all
+from cartlens.operators.stacking import ColumnStack
 
 
 def approx_distinct_counts(tables: Mapping[str, DataFrame], log2_registers: int = 15) -> DataFrame:
@@ -15,14 +15,10 @@ def approx_distinct_counts(tables: Mapping[str, DataFrame], log2_registers: int
 
     The standard error is about ``1.04 / sqrt(2 ** log2_registers)``, 0.6% by default.
     """
-    labels, parts = [], []
-    for table_name, table in tables.items():
-        # The sketch takes few types and skips empty text, so it is fed 64-bit hashes.
-        names = list(map(quoted, table.columns))
-        hashes = table.selectExpr(*(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
-        parts.append(stack_columns(hashes, table.columns, "bigint", first_series=len(labels)))
-        labels += [(table_name, name) for name in table.columns]
-    stack = ColumnStack(labels, union_all(parts))
+    # The sketch takes few types and skips empty text, so it is fed 64-bit hashes.
+    hashed = "IF({0} IS NULL, NULL, xxhash64({0})) AS {0}".format
+    hashes = {name: table.selectExpr(*map(hashed, map(quoted, table.columns))) for name, table in tables.items()}
+    stack = ColumnStack(hashes, [(name, column) for name in tables for column in tables[name].columns], "bigint")
     estimates = stack.values.groupBy("series").agg(
         F.count("*").alias("value_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("value", log2_registers)).alias("distinct_estimate"),

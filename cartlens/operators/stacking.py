@@ -1,8 +1,10 @@
 """Laying many columns end to end, so that one narrow aggregation covers them all in a single scan."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,38 +27,47 @@ def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
-def stack_columns(df: DataFrame, columns: Sequence[str], value_type: str, first_series: int = 0) -> DataFrame:
-    """One ``(series, value)`` row per non-null cell. ``series`` numbers the columns from ``first_series``."""
-    cells = ", ".join(
-        f"{series}, CAST({quoted(name)} AS {value_type})" for series, name in enumerate(columns, first_series)
-    )
-    return df.selectExpr(f"stack({len(columns)}, {cells}) AS (series, value)").where("value IS NOT NULL")
-
-
 @dataclass(frozen=True)
 class ColumnStack:
-    """The numeric or the text columns of several tables as one long table.
+    """Columns of one or more tables as one long table, in which ``series`` numbers the columns.
 
     Attributes:
-        labels: the ``(table name, column name)`` of each series number.
-        values: one ``(series, value)`` row per non-null cell.
+        labels: the ``(table name, column name)`` of each series.
+        value_type: the type that all the columns are cast to.
     """
 
+    tables: Mapping[str, DataFrame]
     labels: list[tuple[str, str]]
-    values: DataFrame
+    value_type: str
 
     @classmethod
-    def of(cls, tables: Mapping[str, DataFrame], kind: Kind) -> "ColumnStack":
+    def of(cls, tables: Mapping[str, DataFrame], kind: Kind) -> Self:
         """Stack every column of the given kind."""
-        value_type = _VALUE_TYPE_OF_KIND[kind]
-        labels, parts = [], []
-        for table_name, table in tables.items():
-            if columns := columns_of(table, kind):
-                parts.append(stack_columns(table, columns, value_type, first_series=len(labels)))
-                labels += [(table_name, name) for name in columns]
-        if not parts:
-            parts.append(local_table(session_of(tables), [], f"series int, value {value_type}"))
-        return cls(labels, union_all(parts))
+        labels = [(table_name, name) for table_name, table in tables.items() for name in columns_of(table, kind)]
+        return cls(tables, labels, _VALUE_TYPE_OF_KIND[kind])
+
+    @classmethod
+    def of_columns(cls, df: DataFrame, columns: Sequence[str], kind: Kind) -> Self:
+        """Stack the given columns of one table."""
+        return cls({"": df}, [("", name) for name in columns], _VALUE_TYPE_OF_KIND[kind])
+
+    @cached_property
+    def values(self) -> DataFrame:
+        """One ``(series, value)`` row per non-null cell."""
+        return self.values_of(range(len(self.labels)))
+
+    def values_of(self, wanted: Collection[int]) -> DataFrame:
+        """The :attr:`values` of some series. Only their columns, and only the tables that have any, are read."""
+        cells = defaultdict(list)
+        for series in sorted(wanted):
+            table_name, name = self.labels[series]
+            cells[table_name].append(f"{series}, CAST({quoted(name)} AS {self.value_type})")
+        if not cells:
+            return local_table(session_of(self.tables), [], f"series int, value {self.value_type}")
+        return union_all(
+            self.tables[table_name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (series, value)")
+            for table_name, pairs in cells.items()
+        ).where("value IS NOT NULL")
 
     def legend(self, facts: Mapping[int, Sequence] | None = None, facts_ddl: str = "") -> DataFrame:
         """A table of ``series``, ``table_name`` and ``column_name``: one row per column, and so safe to broadcast.
@@ -66,6 +77,6 @@ class ColumnStack:
         ddl = "series int, table_name string, column_name string"
         if facts is None:
             rows = [(series, *label) for series, label in enumerate(self.labels)]
-            return local_table(self.values.sparkSession, rows, ddl)
+            return local_table(session_of(self.tables), rows, ddl)
         rows = [(series, *self.labels[series], *facts[series]) for series in sorted(facts)]
-        return local_table(self.values.sparkSession, rows, f"{ddl}, {facts_ddl}")
+        return local_table(session_of(self.tables), rows, f"{ddl}, {facts_ddl}")

@@ -10,11 +10,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.cleaning import fill_median
+from cartlens.concurrency import run_concurrently
+from cartlens.operators.cleaning import dedup_rows, fill_median
 from cartlens.operators.distributions import Distribution
 from cartlens.operators.joins import balanced_join
-from cartlens.operators.stacking import union_all
-from cartlens.plans.cleaning import remove_repeats
+from cartlens.operators.stacking import session_of, union_all
+from cartlens.plans.cleaning import clean_products, remove_repeats
 from cartlens.plans.delivery import COPIES, delivery_time, estimated_delivery_time, per_order
 from cartlens.plans.satisfaction import SATISFIED_SCORE, days_to_review, satisfied
 from cartlens.sources.catalog import Tables
@@ -48,26 +49,52 @@ def order_features(tables: Tables, *, fan_out: bool = True, fill_reviews: bool =
     return fill_median(features, REVIEW_FEATURES) if fill_reviews else features
 
 
-def cleaned_order_features(cleaned: Tables) -> DataFrame:
-    """The unfilled features of cleaned tables, where neither repeats nor further reviews inflate an order's totals."""
-    return features_from_totals(order_totals(cleaned), fan_out=False)
+def purchase_features(tables: Tables) -> DataFrame:
+    """Of :func:`order_features`, only ``delivery_time`` and the ``PURCHASE_FEATURES``. Reviews are merely counted."""
+    orders = per_order(tables["shop_orders"], delivery_time(), estimated_delivery_time())
+    reviews = tables["order_reviews"].groupBy("order_id").agg(F.count("*").alias("review_rows"))
+    baskets = basket_features(tables["order_items"], tables["products"])
+    totals = _multiplied(orders.join(reviews, "order_id", "left").join(baskets, "order_id"), fan_out=True)
+    return materialize(totals.select("order_id", "delivery_time", *PURCHASE_FEATURES))
+
+
+def cleaned_order_features(raw: Tables) -> DataFrame:
+    """The unfilled features of raw tables after cleaning, so that neither repeats nor further reviews inflate totals."""
+    orders, reviews = _order_days(raw["shop_orders"]).withColumn(COPIES, F.lit(1)), raw["order_reviews"]
+    reviewed = with_review_totals(orders, dedup_rows(reviews), review_keys=reviews)
+    totals = reviewed.join(cleaned_basket_features(raw["order_items"], raw["products"]), "order_id")
+    return features_from_totals(totals, fan_out=False)
 
 
 def order_totals(tables: Tables) -> DataFrame:
     """For every order that has items: its purchase time, days, copies, review totals and basket features."""
-    orders = per_order(tables["shop_orders"], PURCHASED, delivery_time(), estimated_delivery_time())
-    baskets = basket_features(tables["order_items"], tables["products"])
-    return with_review_totals(orders, tables["order_reviews"]).join(baskets, "order_id")
+    reviewed, baskets = run_concurrently(
+        session_of(tables),
+        lambda: with_review_totals(_order_days(tables["shop_orders"]), tables["order_reviews"]),
+        lambda: basket_features(tables["order_items"], tables["products"]),
+    )
+    return reviewed.join(baskets, "order_id")
+
+
+def cleaned_basket_features(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The :func:`basket_features` of the distinct items and the cleaned products."""
+    sizes = products.select(*(name for name in (SOURCE_ROW, *FEATURE_INPUTS["products"]) if name in products.columns))
+    return basket_features(dedup_rows(items), clean_products(sizes, translations=None), item_keys=items)
+
 
+def basket_features(items: DataFrame, products: DataFrame, item_keys: DataFrame | None = None) -> DataFrame:
+    """Per order: total price, item count, and mean freight and sizes. An item counts once per matching product row.
 
-def basket_features(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order: total price, item count, and mean freight and sizes. An item counts once per matching product row."""
+    Args:
+        item_keys: a table that is cheaper to search for best-selling products than ``items``.
+    """
     catalogue = products.groupBy("product_id").agg(
         F.count("*").alias("matches"),
         *(F.sum(size).alias(f"{size}_sum") for size in PRODUCT_SIZES),
         *(F.count(size).alias(f"{size}_count") for size in PRODUCT_SIZES),
     )
-    sold = balanced_join(items.select(*FEATURE_INPUTS["order_items"]), catalogue, "product_id", "left", unique="right")
+    items = items.select(*FEATURE_INPUTS["order_items"])
+    sold = balanced_join(items, catalogue, "product_id", "left", unique="right", left_keys=item_keys)
     weight = F.coalesce("matches", F.lit(1))
 
     def weighted_count(column: str) -> Column:
@@ -81,15 +108,18 @@ def basket_features(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def with_review_totals(orders: DataFrame, reviews: DataFrame, how: Literal["left", "inner"] = "left") -> DataFrame:
+def with_review_totals(
+    orders: DataFrame, reviews: DataFrame, how: Literal["left", "inner"] = "left", review_keys: DataFrame | None = None
+) -> DataFrame:
     """Add the ``REVIEW_TOTALS`` of ``reviews`` to a table that has one row per order and its purchase time.
 
     Unlike means, these sums and counts can be added up over batches of reviews. An inner join leaves out the orders
-    without reviews.
+    without reviews. ``review_keys`` is a table that is cheaper to search for much-reviewed orders than ``reviews``.
     """
     reviews = reviews.select(*FEATURE_INPUTS["order_reviews"], F.lit(True).alias("is_review"))
-    joined = balanced_join(orders, reviews, "order_id", how, unique="left").select("*", days_to_review())
-    return joined.groupBy(*orders.columns).agg(
+    joined = balanced_join(orders, reviews, "order_id", how, unique="left", right_keys=review_keys)
+    delays = joined.select("*", days_to_review())
+    return delays.groupBy(*orders.columns).agg(
         F.count("is_review").alias("review_rows"),
         F.coalesce(F.sum("review_score"), F.lit(0)).alias("score_sum"),
         F.count("review_score").alias("score_count"),
@@ -100,18 +130,17 @@ def with_review_totals(orders: DataFrame, reviews: DataFrame, how: Literal["left
 
 def features_from_totals(totals: DataFrame, *further_columns: Column | str, fan_out: bool = True) -> DataFrame:
     """The unfilled features that the rows of :func:`order_totals` stand for."""
-    repeats = F.col(COPIES) * F.greatest("review_rows", F.lit(1)) if fan_out else F.col(COPIES)
-    return totals.select(
+    return _multiplied(totals, fan_out).select(
         "order_id",
         "delivery_time",
         "estimated_delivery_time",
         (F.col("estimated_delivery_time") - F.col("delivery_time")).alias("delivery_diff"),
         F.try_divide("score_sum", "score_count").alias("review_score"),
         F.try_divide("delay_sum", "delay_count").alias("review_delay"),
-        (F.col("price") * repeats).alias("price"),
+        "price",
         "freight_value",
         *PRODUCT_SIZES,
-        (F.col("items_count") * repeats).alias("items_count"),
+        "items_count",
         *further_columns,
     )
 
@@ -131,7 +160,18 @@ def feature_histograms(features: DataFrame, delivery_bins: int = 50) -> DataFram
 
 def order_categories(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The text features of each order, ``order_status`` and ``customer_state``, and whether it was ``delivered``."""
-    facts = per_order(orders, "customer_id", "order_status", F.isnotnull(DELIVERED).alias("delivered"))
+    delivered = F.isnotnull(DELIVERED).alias("delivered")
+    facts = dedup_rows(orders.select("order_id", "customer_id", "order_status", delivered))
     states = remove_repeats(customers.select(SOURCE_ROW, "customer_id", "customer_state"), "customers")
     located = balanced_join(facts, states, "customer_id", "left", unique="right", left_keys=orders)
     return located.select("order_id", "delivered", "order_status", "customer_state")
+
+
+def _order_days(orders: DataFrame) -> DataFrame:
+    return per_order(orders, PURCHASED, delivery_time(), estimated_delivery_time())
+
+
+def _multiplied(totals: DataFrame, fan_out: bool) -> DataFrame:
+    """Count an order's basket once per copy of its row and, with ``fan_out``, per review."""
+    repeats = F.col(COPIES) * F.greatest("review_rows", F.lit(1)) if fan_out else F.col(COPIES)
+    return totals.withColumns({name: F.col(name) * repeats for name in ("price", "items_count")})

@@ -54,15 +54,20 @@ def order_satisfaction(orders: DataFrame, reviews: DataFrame, items: DataFrame)
     return balanced_join(served, scores, "order_id", left_keys=orders).select("order_id", *_SERVICE_MEASURES).dropna()
 
 
-def satisfaction_correlations(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
-    """The correlations among the measures of :func:`order_satisfaction`."""
-    return correlation_matrix(_weighted_satisfaction(orders, reviews, items), _SERVICE_MEASURES, weight=COPIES)
+def service_measures(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """The measures of :func:`order_satisfaction`, with an order's ``copies`` as a weight instead of as further rows."""
+    served = per_order(orders, delivery_time(), delivery_delay()).join(order_item_totals(items), "order_id")
+    return _scored_reviews(reviews, drop_missing(served)).select(*_SERVICE_MEASURES, COPIES)
+
+
+def satisfaction_correlations(measures: DataFrame) -> DataFrame:
+    """The correlations among the :func:`service_measures`."""
+    return correlation_matrix(measures, _SERVICE_MEASURES, weight=COPIES)
 
 
-def delivery_delay_by_score(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
-    """Box statistics of the days late, per score, over the rows of :func:`order_satisfaction`."""
-    rows = _weighted_satisfaction(orders, reviews, items)
-    return box_stats(rows, "review_score", "delivery_delay", weight=F.col(COPIES))
+def delivery_delay_by_score(measures: DataFrame) -> DataFrame:
+    """Box statistics of the days late, per score, from the :func:`service_measures`."""
+    return box_stats(measures, "review_score", "delivery_delay", weight=F.col(COPIES))
 
 
 def punctuality_cases(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -76,12 +81,6 @@ def punctuality_cases(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     return _scored_reviews(reviews, deliveries).select(satisfied(), on_time, "earliness")
 
 
-def _weighted_satisfaction(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of :func:`order_satisfaction`, with the copies of an order as a weight instead of as further rows."""
-    served = per_order(orders, delivery_time(), delivery_delay()).join(order_item_totals(items), "order_id")
-    return _scored_reviews(reviews, drop_missing(served))
-
-
 def _scored_reviews(reviews: DataFrame, order_facts: DataFrame, *review_columns: str) -> DataFrame:
     """The reviews that have a score, joined to a table with one row per order."""
     scored = drop_missing(reviews, ["review_score"]).select("order_id", "review_score", *review_columns)

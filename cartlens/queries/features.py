@@ -37,9 +37,8 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of :func:`feature_rows`, the delivery time and what is known at purchase; the review medians are not needed."""
-    unfilled = features.order_features(read_feature_inputs(spark, data_dir), fill_reviews=False)
-    return unfilled.select("order_id", "delivery_time", *PURCHASE_FEATURES)
+    """Of :func:`feature_rows`, the delivery time and what is known at purchase."""
+    return features.purchase_features(read_feature_inputs(spark, data_dir))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

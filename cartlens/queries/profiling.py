@@ -26,6 +26,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(_profiled(spark, data_dir))
 
 
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of different values in every column."""
+    return quality.distinct_counts(_profiled(spark, data_dir))
+
+
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that have missing values, with their number and share."""
     return quality.missing_report(_profiled(spark, data_dir))

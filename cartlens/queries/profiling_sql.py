@@ -43,6 +43,8 @@ QUALITY_REPORT = WITH_TYPED_TABLES + union_all(
 
 TABLE_SHAPES = f"SELECT table_name, column_name, data_type, row_count, column_count FROM ({QUALITY_REPORT})"
 
+DISTINCT_COUNTS = f"SELECT table_name, column_name, distinct_count FROM ({QUALITY_REPORT})"
+
 MISSING_REPORT = f"""
 SELECT table_name, column_name, null_count, null_percent FROM ({QUALITY_REPORT}) WHERE null_count > 0"""
 

@@ -35,14 +35,12 @@ def order_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def satisfaction_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations of review scores with delivery days, lateness, price, freight and order size."""
-    orders, reviews, items = read_tables(spark, data_dir, _SERVICE_TABLES).values()
-    return satisfaction.satisfaction_correlations(orders, reviews, items)
+    return satisfaction.satisfaction_correlations(_service_measures(spark, data_dir))
 
 
 def delivery_delay_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of the days late, per review score."""
-    orders, reviews, items = read_tables(spark, data_dir, _SERVICE_TABLES).values()
-    return satisfaction.delivery_delay_by_score(orders, reviews, items)
+    return satisfaction.delivery_delay_by_score(_service_measures(spark, data_dir))
 
 
 def on_time_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +58,11 @@ def earliness_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc(_punctuality_cases(spark, data_dir), "satisfied", "earliness")
 
 
+def _service_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders, reviews, items = read_tables(spark, data_dir, _SERVICE_TABLES).values()
+    return satisfaction.service_measures(orders, reviews, items)
+
+
 def _punctuality_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, reviews = read_tables(spark, data_dir, _REVIEWED_ORDERS).values()
     return satisfaction.punctuality_cases(orders, reviews)

@@ -38,6 +38,10 @@ class BatchTable:
         """The rows of one finished batch."""
         return self._read([batch]).drop("batch")
 
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The rows of the last finished batch, or of the last one numbered below ``before``."""
+        return self._read(self._batches_before(before)[-1:]).drop("batch")
+
     def appended(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those numbered below ``before``."""
         return self._read(self._batches_before(before)).drop("batch")

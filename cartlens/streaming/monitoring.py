@@ -24,13 +24,13 @@ def stream_orders_by_month(
 
     def add_to_counts(new_orders: DataFrame, batch: int) -> None:
         added = new_orders.select("year_month", F.lit(1).alias("order_count"))
-        months = counts.upserted("year_month", before=batch).unionByName(added).groupBy("year_month")
+        months = counts.latest(before=batch).unionByName(added).groupBy("year_month")
         counts.write(months.agg(F.sum("order_count").alias("order_count")), batch)
 
     orders = read_stream(spark, input_dir, "shop_orders", files_per_batch)
     purchases = orders.select("order_id", year_month(F.col(PURCHASED)).alias("year_month")).na.drop()
     run_batches(first_arrivals(purchases), counts, add_to_counts)
-    return counts.upserted("year_month")
+    return counts.latest()
 
 
 def stream_item_profile(

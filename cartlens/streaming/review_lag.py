@@ -49,15 +49,24 @@ class _Matcher:
 
     def add_batch(self, arrivals: DataFrame, batch: int) -> None:
         orders = per_order(arrivals.where("is_order"), PURCHASED, "delivery_delay")
-        self._orders.write(orders.join(self._orders.appended(before=batch), "order_id", "left_anti"), batch)
+        earlier_orders = self._earlier_orders(arrivals, batch)
+        self._orders.write(orders.join(earlier_orders, "order_id", "left_anti"), batch)
+        new_orders = self._orders.batch(batch)
 
-        known_orders = self._orders.appended(before=batch + 1).withColumn("is_known", F.lit(True))
+        known_orders = earlier_orders.unionByName(new_orders).withColumn("is_known", F.lit(True))
         reviews = arrivals.where("NOT is_order").select(*_REVIEW_COLUMNS)
         looked_up = materialize(balanced_join(reviews, known_orders, "order_id", "left", unique="right"))
         self._early_reviews.write(looked_up.where("is_known IS NULL"), batch)
 
         # An order is new in exactly one batch, so each early review is released exactly once.
         early_reviews = self._early_reviews.appended(before=batch)
-        released = balanced_join(early_reviews, self._orders.batch(batch), "order_id", unique="right")
+        released = balanced_join(early_reviews, new_orders, "order_id", unique="right")
         matched = looked_up.where("is_known").drop("is_known").unionByName(released)
         self.matches.write(matched.select("*", days_to_review()), batch)
+
+    def _earlier_orders(self, arrivals: DataFrame, batch: int) -> DataFrame:
+        """The stored orders that the batch mentions. For a small batch the history is only scanned, not shuffled."""
+        history = self._orders.appended(before=batch)
+        if batch == 0:
+            return history
+        return materialize(history.join(arrivals.select("order_id").distinct(), "order_id", "left_semi"))

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.ml.linear import LinearRegressor
 from cartlens.ml.training import train_model
-from cartlens.plans.cleaning import clean_tables
 from cartlens.plans.delivery import delivery_time, estimated_delivery_time, per_order
-from cartlens.plans.features import basket_features
+from cartlens.plans.features import cleaned_basket_features
 from cartlens.plans.models import DELIVERY_FORECAST, delivered_orders
 from cartlens.sources import storage
 from cartlens.sources.batch_table import BatchTable
@@ -26,8 +25,8 @@ def stream_delivery_scoring(
     """
     output_dir = storage.output_folder(spark, output_dir, "delivery-scoring", apart_from=input_dir)
     forecasts = BatchTable(spark, f"{output_dir}/forecasts", "order_id string, predicted_days double")
-    static = clean_tables(read_tables(spark, input_dir, ["order_items", "products"]))
-    baskets = storage.materialize(basket_features(static["order_items"], static["products"]))
+    items, products = read_tables(spark, input_dir, ["order_items", "products"]).values()
+    baskets = storage.materialize(cleaned_basket_features(items, products))
     model = _saved_model(spark, input_dir, baskets, f"{output_dir}/model")
     if model is None:
         return forecasts.appended()

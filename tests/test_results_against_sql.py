@@ -36,6 +36,7 @@ SINGLE_TABLE_QUERIES = {
     cleaning.complete_product_measures: cleaning_sql.COMPLETE_PRODUCT_MEASURES,
     profiling.table_shapes: profiling_sql.TABLE_SHAPES,
     profiling.quality_report: profiling_sql.QUALITY_REPORT,
+    profiling.distinct_counts: profiling_sql.DISTINCT_COUNTS,
     profiling.missing_report: profiling_sql.MISSING_REPORT,
     profiling.duplicate_report: profiling_sql.DUPLICATE_REPORT,
     profiling.missing_matrix: profiling_sql.MISSING_MATRIX,
