@@ -19,7 +19,7 @@ from cartlens.jobs.features import FEATURE_TABLE, build_order_features, read_fea
 from cartlens.jobs.forecast import run_delivery_forecast
 from cartlens.jobs.results_sql import CLEANED_ORDER_FEATURES, ORDER_FEATURES, REFRESHED_ORDER_FEATURES
 from cartlens.jobs.satisfaction_models import tune_satisfaction_models, validate_satisfaction_models
-from cartlens.ml.trees import BoostedRegressor
+from cartlens.ml.boosting import BoostedRegressor
 from cartlens.queries import cleaning_sql, orders_sql, profiling_sql, sales_sql, satisfaction_sql
 from cartlens.sources.catalog import read_table
 from tests import shop
@@ -98,7 +98,7 @@ def test_cleaning_takes_exports_with_absent_and_unknown_columns(spark, tmp_path)
 
 
 def test_the_saved_feature_table_reads_back_exactly(spark, messy_dir, tmp_path, caplog):
-    with caplog.at_level(logging.INFO):
+    with caplog.at_level(logging.INFO, logger="cartlens"):
         assert cli.main(["features", messy_dir, str(tmp_path)]) == 0
     assert_matches_sql(read_feature_table(spark, str(tmp_path / FEATURE_TABLE)), ORDER_FEATURES, messy_dir)
     assert "read products: 58 rows, 10 columns" in caplog.text and "13 columns" in caplog.text
