@@ -29,7 +29,7 @@ _CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 _OPTIONS = {
     "--strip": {"nargs": "+", "metavar": "TEXT", "help": "further parts of CSV file names that are not table names"},
-    "--single-line": {"action": "store_true", "help": "no CSV field holds a line break, so large files can be split"},
+    "--single-line": {"action": "store_true", "help": "do not look for line breaks in CSV fields: there are none"},
     "--all-tables": {"dest": "names", "action": "store_const", "const": None, "help": "also clean unknown tables"},
     "--cutoff": {"type": datetime.fromisoformat, "help": "reviews answered before this time belong to the first load"},
     "--target": {"help": "the column to predict"},

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.concurrency import run_concurrently
 from cartlens.functions.names import quoted
 from cartlens.operators.quality import count_rows
 from cartlens.plans.cleaning import clean_tables
-from cartlens.sources.catalog import CsvOptions, business_columns, discover_tables, save_tables
+from cartlens.sources.catalog import STORAGE_ERRORS, CsvOptions, business_columns, discover_tables, save_tables
 from cartlens.sources.local import local_table
 from cartlens.sources.schemas import SHOP_TABLES
 from cartlens.sources.storage import output_folder
@@ -36,21 +36,30 @@ def run_cleaning(
 
     Returns:
         One row per table: the rows read, the cleaned table's shape and null cells, and 'written' or 'failed'.
-        The rows and cells are counted while they are written, so a failed table has no counts.
     """
     output_dir = output_folder(spark, output_dir, "cleaned", apart_from=input_dir)
     raw = discover_tables(spark, input_dir, names, csv)
     cleaned, rows_read = run_concurrently(spark, lambda: business_columns(clean_tables(raw)), lambda: count_rows(raw))
     counters = {name: Observation() for name in cleaned}
-    written = save_tables(spark, {name: _counted(cleaned[name], counters[name]) for name in cleaned}, output_dir)
+    observed = {name: table.observe(counters[name], *_counts(table)) for name, table in cleaned.items()}
+    written = save_tables(spark, observed, output_dir)
 
     def summarize(name: str) -> tuple:
-        counts, status = (counters[name].get, "written") if written[name] else ({}, "failed")
-        return name, rows_read[name], counts.get("rows"), len(cleaned[name].columns), counts.get("null_cells"), status
+        table, status = cleaned[name], "written" if written[name] else "failed"
+        counts = counters[name].get if written[name] else _count_unwritten(table)
+        return name, rows_read[name], counts.get("rows"), len(table.columns), counts.get("null_cells"), status
 
     return local_table(spark, map(summarize, cleaned), _SUMMARY_DDL)
 
 
-def _counted(table: DataFrame, counter: Observation) -> DataFrame:
+def _counts(table: DataFrame) -> list[Column]:
     null_cells = sum(F.count_if(F.isnull(quoted(name))) for name in table.columns)
-    return table.observe(counter, F.count("*").alias("rows"), null_cells.alias("null_cells"))
+    return [F.count("*").alias("rows"), null_cells.alias("null_cells")]
+
+
+def _count_unwritten(table: DataFrame) -> dict[str, int]:
+    """The counts that a failed write did not yield; none if it failed because the rows cannot be read."""
+    try:
+        return table.agg(*_counts(table)).first().asDict()
+    except STORAGE_ERRORS:
+        return {}

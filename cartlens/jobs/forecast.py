@@ -11,6 +11,7 @@ from cartlens.concurrency import map_concurrently
 from cartlens.jobs.features import read_feature_inputs
 from cartlens.ml.boosting import BoostedRegressor
 from cartlens.ml.metrics import regression_metrics
+from cartlens.ml.persistence import save_model
 from cartlens.ml.splits import SEED, TEST_SHARE, holdout_split
 from cartlens.ml.training import Learner, train_model
 from cartlens.plans.cleaning import clean_tables
@@ -85,7 +86,7 @@ class _ForecastRun:
 
     def train(self) -> None:
         training_rows = self._orders_with_roles().where(F.col("role") == "train")
-        train_model(self.learner, training_rows, DELIVERY_FORECAST).write().overwrite().save(self._path("model"))
+        save_model(train_model(self.learner, training_rows, DELIVERY_FORECAST), self._path("model"))
 
     def forecast(self) -> None:
         scored = PipelineModel.load(self._path("model")).transform(self._orders_with_roles())

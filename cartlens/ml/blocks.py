@@ -5,6 +5,7 @@ gradient or a histogram, and the summaries are merged in a tree. They are merged
 same bits however its tasks are scheduled or retried.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -34,6 +35,8 @@ _FAN_IN = 16
 # until blocks reach their greatest size.
 _ROWS_PER_BLOCK_UNIT = 4_000
 _MAX_CELLS_PER_BLOCK = 3_000_000
+# Only freshly imported libraries leave a worker with more old objects than this.
+_LIBRARY_OBJECTS = 20_000
 
 
 class PickledOnce:
@@ -94,6 +97,7 @@ class Blocks:
         """The table of all the rows that ``expand`` makes of the blocks."""
 
         def expand_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _freeze_libraries()
             for batch in batches:
                 for block in _unpacked(batch):
                     yield from expand(block)
@@ -140,6 +144,12 @@ def stratified_places(block: Block) -> np.ndarray:
     return np.argsort(np.argsort(block.labels, kind="stable")) + block.number
 
 
+def _freeze_libraries() -> None:
+    """Exempt the libraries' objects from the garbage collection that follows each task and takes longer than a pass."""
+    if len(gc.get_objects(generation=2)) > _LIBRARY_OBJECTS:
+        gc.freeze()
+
+
 @PickledOnce
 def _packed(number: int, value: object) -> pa.RecordBatch:
     return pa.record_batch({"number": pa.array([number], pa.int32()), "packed": pa.array([pickle.dumps(value, 5)])})

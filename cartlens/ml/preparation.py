@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.concurrency import map_concurrently
+from cartlens.concurrency import run_concurrently
 from cartlens.functions.names import named, quoted
 from cartlens.functions.numbers import double_literal
 from cartlens.ml.stages import LearnedStage
@@ -166,12 +166,14 @@ class FeaturePreparation(_ColumnEstimator):
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         numeric = [name for name in self.columns if name in columns_of(dataset, "numeric")]
         text = [name for name in self.columns if name in columns_of(dataset, "text")]
-        stages, widths = _fill_and_scale(dataset, numeric) if numeric else [], {}
+        stages, modes, encoding = run_concurrently(
+            dataset.sparkSession,
+            lambda: _fill_and_scale(dataset, numeric) if numeric else [],
+            lambda: ModeImputer(text).fit(dataset),
+            lambda: CategoryEncoder(text).fit(dataset) if text else Encoding(widths={}),
+        )
+        widths = {name: width for name, width in encoding.learned["widths"].items() if width > 0}
         if text:
-            modes, encoding = map_concurrently(
-                dataset.sparkSession, lambda estimator: estimator(text).fit(dataset), [ModeImputer, CategoryEncoder]
-            )
-            widths = {name: width for name, width in encoding.learned["widths"].items() if width > 0}
             stages += [modes, encoding, Indicators(widths=widths)]
         return PipelineModel([*stages, Assembly(numeric=numeric, widths=widths)])
 

@@ -5,18 +5,12 @@ from typing import Any
 import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import (
-    DefaultParamsReadable,
-    DefaultParamsReader,
-    DefaultParamsWritable,
-    DefaultParamsWriter,
-    MLReader,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLReader, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import sigmoid
+from cartlens.ml.persistence import StageReader, StageWriter
 
 
 class LearnedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -43,24 +37,11 @@ class LearnedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
         """Take back what :meth:`save_tables` wrote."""
 
     def write(self) -> MLWriter:
-        return _StageWriter(self)
+        return StageWriter(self)
 
     @classmethod
     def read(cls) -> MLReader:
-        return _StageReader(cls)
-
-
-class _StageWriter(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.save_tables(self.sparkSession, path)
-
-
-class _StageReader(DefaultParamsReader):
-    def load(self, path: str) -> LearnedStage:
-        stage = super().load(path)
-        stage.load_tables(self.sparkSession, path)
-        return stage
+        return StageReader(cls)
 
 
 class LinearScore(LearnedStage):

@@ -143,21 +143,25 @@ class OrderStatistics:
         )
 
     def _split(self, cells: Sequence[_Cell]) -> dict[_Cell, list[_Cell]]:
-        """One pass that cuts each cell into parts of equal width. Its two ends always fall into different parts."""
+        """One pass that cuts each cell into parts of equal width, or into its single values if it has few rows.
+
+        A cell's two ends always fall into different parts.
+        """
         parents = local_table(
             self._values.sparkSession,
-            [(index, cell.series, cell.magnitude, cell.low, cell.high) for index, cell in enumerate(cells)],
-            f"parent int, series {self._series_type}, magnitude bigint, "
+            [(index, cell.series, cell.magnitude, cell.rows, cell.low, cell.high) for index, cell in enumerate(cells)],
+            f"parent int, series {self._series_type}, magnitude bigint, size bigint, "
             f"start {self._value_type}, end {self._value_type}",
         )
         value, start, end = F.col("value"), F.col("start"), F.col("end")
         part_count = max(_CELLS_PER_PASS // len(cells), _MIN_PARTS)
+        by_width = F.floor((value - start) / (end - start) * part_count)
         open_series = {cell.series for cell in cells}
         values = self._with_magnitudes(self._stack.values_of(open_series)) if self._stack else self._values
         inside = (
             values.join(F.broadcast(parents), ["series", "magnitude"])
             .where(value.between(start, end))
-            .withColumn("part", F.floor((value - start) / (end - start) * part_count))
+            .withColumn("part", F.when(F.col("size") <= part_count, value).otherwise(by_width))
         )
         parts = defaultdict(list)
         next_rank = [cell.first_rank for cell in cells]

@@ -55,7 +55,7 @@ def purchase_features(tables: Tables) -> DataFrame:
     reviews = tables["order_reviews"].groupBy("order_id").agg(F.count("*").alias("review_rows"))
     baskets = basket_features(tables["order_items"], tables["products"])
     totals = _multiplied(orders.join(reviews, "order_id", "left").join(baskets, "order_id"), fan_out=True)
-    return materialize(totals.select("order_id", "delivery_time", *PURCHASE_FEATURES))
+    return totals.select("order_id", "delivery_time", *PURCHASE_FEATURES)
 
 
 def cleaned_order_features(raw: Tables) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlens.jobs.features import read_feature_inputs
 from cartlens.ml import splits
+from cartlens.ml.persistence import save_model
 from cartlens.ml.preparation import (
     CategoryEncoder,
     FeaturePreparation,
@@ -22,7 +23,7 @@ from cartlens.ml.selection import SEARCH_FOLDS, VALIDATION_FOLDS
 from cartlens.ml.splits import SEED, TEST_SHARE
 from cartlens.plans import features
 from cartlens.plans.delivery import delivery_time, per_order
-from cartlens.plans.features import PURCHASE_FEATURES
+from cartlens.plans.features import FEATURE_INPUTS, PURCHASE_FEATURES
 from cartlens.plans.models import delivered_orders
 from cartlens.plans.satisfaction import SATISFIED_SCORE
 from cartlens.sources.catalog import read_tables
@@ -38,7 +39,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of :func:`feature_rows`, the delivery time and what is known at purchase."""
-    return features.purchase_features(read_feature_inputs(spark, data_dir))
+    return materialize(features.purchase_features(read_feature_inputs(spark, data_dir)))
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +107,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The complete model input in long form: standardised purchase features, then the customer state's indicator."""
-    states = _order_categories(spark, data_dir).select("order_id", "customer_state")
-    orders = materialize(purchase_feature_rows(spark, data_dir).join(states, "order_id"))
+    tables = read_tables(spark, data_dir, [*FEATURE_INPUTS, "customers"])
+    states = features.order_categories(tables["shop_orders"], tables["customers"]).select("order_id", "customer_state")
+    orders = materialize(features.purchase_features(tables).join(states, "order_id"))
     preparation = FeaturePreparation([*PURCHASE_FEATURES, "customer_state"]).fit(delivered_orders(orders))
     _keep(preparation.stages, spark, data_dir, output_dir)
     return feature_entries(preparation, orders, "order_id")
@@ -131,4 +133,4 @@ def _order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _keep(stages: list[Transformer], spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
     folder = output_folder(spark, output_dir, "preparation", apart_from=data_dir)
-    PipelineModel(stages).write().overwrite().save(f"{folder}/preparation")
+    save_model(PipelineModel(stages), f"{folder}/preparation")

@@ -28,7 +28,8 @@ FILE_NAME_AFFIXES = (".csv", "shop_", "_dataset", "_compressed")
 # Tables whose exported name, without affixes, is not the name that the library knows them by.
 EXPORT_ALIASES = {"orders": "shop_orders", "product_category_name_translation": "category_translation"}
 
-_STORAGE_ERRORS = (PySparkException, Py4JJavaError, ValueError)
+STORAGE_ERRORS = (PySparkException, Py4JJavaError, ValueError)
+"""What reading or writing a table can raise."""
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class CsvOptions:
     affixes: Sequence[str] = FILE_NAME_AFFIXES
     """Parts of a file name that do not belong to the table's name."""
     multi_line: bool = True
-    """Whether fields may hold line breaks. If not, Spark can split one large file among many tasks."""
+    """Whether fields may hold line breaks. If not, the pass that looks for them is spared."""
 
 
 def locate_tables(spark: SparkSession, folder: str, csv: CsvOptions = CsvOptions()) -> dict[str, str]:
@@ -72,7 +73,7 @@ def load_tables(spark: SparkSession, paths: Sequence[str], csv: CsvOptions = Csv
     def try_read(path: str) -> DataFrame | None:
         try:
             return _read(spark, path, csv)
-        except _STORAGE_ERRORS as error:
+        except STORAGE_ERRORS as error:
             log.warning("skipping %s: %s", path, _reason(error))
             return None
 
@@ -107,7 +108,7 @@ def save_tables(spark: SparkSession, tables: Tables, folder: str) -> dict[str, b
     def try_write(name: str) -> bool:
         try:
             write_csv(tables[name], f"{folder}/{name}.csv")
-        except _STORAGE_ERRORS as error:
+        except STORAGE_ERRORS as error:
             log.error("could not write %s: %s", name, _reason(error))
             return False
         return True

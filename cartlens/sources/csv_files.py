@@ -62,9 +62,10 @@ def read_csv(
         time_columns: further columns to parse as times.
         null_tokens: texts that mean "missing".
         row_number: a column to add, unless the file has it, that increases with the rows' order in the files.
-        multi_line: whether quoted fields may hold line breaks. Such a file is read by a single task, so pass False
-            for very large files that have none.
+        multi_line: whether quoted fields may hold line breaks. One pass then finds out if any does. Only in that case
+            is each file read by a single task; otherwise large files are split among many.
     """
+    multi_line = multi_line and not _quoted_lines(spark, path).where("opens").isEmpty()
     text = _read_as_text(spark, path, multi_line)
     if multi_line and _has_unclosed_quote(spark, path):
         raise ValueError(f"{path} ends inside quotes")
@@ -90,18 +91,31 @@ def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame
     return reader.csv(path, schema)
 
 
+def _quoted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that have a quote, and whether each ends inside quotes if it begins outside or inside them."""
+    line = F.col("value")
+    return (
+        spark.read.text(path)
+        .where(line.contains('"'))
+        .select(
+            "_metadata.file_path",
+            _place_in_file().alias("place"),
+            csv_text.ends_inside_quotes(line).alias("opens"),
+            csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
+        )
+    )
+
+
 def _has_unclosed_quote(spark: SparkSession, path: str) -> bool:
     """Whether a file ends inside quotes, in which case Spark would silently take the rest of it for one value.
 
-    Each line is judged as if it began outside and as if it began inside quotes. If both agree, the lines before it do
-    not matter; every later line either keeps or flips the state.
+    If a line ends the same way however it begins, the lines before it do not matter. Every line after the last such
+    one either keeps or flips the state.
     """
-    line, place = F.col("value"), F.col("place")
-    opens, stays_open = csv_text.ends_inside_quotes(line), csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))
-    lines = spark.read.text(path).where(line.contains('"'))
-    judged = lines.select("_metadata.file_path", _place_in_file().alias("place"), opens.alias("opens"), line)
-    last_certain = F.max(F.when(F.col("opens") == stays_open, place).otherwise(0)).over(Window.partitionBy("file_path"))
-    flips = judged.withColumn("counts", place >= last_certain).where("counts AND opens").groupBy("file_path").count()
+    place, is_certain = F.col("place"), F.col("opens") == F.col("stays_open")
+    last_certain = F.max(F.when(is_certain, place).otherwise(0)).over(Window.partitionBy("file_path"))
+    judged = _quoted_lines(spark, path).withColumn("counts", place >= last_certain)
+    flips = judged.where("counts AND opens").groupBy("file_path").count()
     return not flips.where(F.col("count") % 2 == 1).isEmpty()
 
 

@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.ml.linear import LinearRegressor
+from cartlens.ml.persistence import is_saved, save_model
 from cartlens.ml.training import train_model
 from cartlens.plans.delivery import delivery_time, estimated_delivery_time, per_order
 from cartlens.plans.features import cleaned_basket_features
@@ -42,12 +43,10 @@ def stream_delivery_scoring(
 
 def _saved_model(spark: SparkSession, input_dir: str, baskets: DataFrame, path: str) -> PipelineModel | None:
     """The model at ``path``, which is fitted and saved first unless a save has been completed before."""
-    completed = f"{path}/_COMPLETED"
-    if not storage.exists(spark, completed):
+    if not is_saved(spark, path):
         days = per_order(read_table(spark, input_dir, "shop_orders"), delivery_time(), estimated_delivery_time())
         history = storage.materialize(delivered_orders(days).join(baskets, "order_id"))
         if history.isEmpty():
             return None
-        train_model(LinearRegressor(), history, DELIVERY_FORECAST).write().overwrite().save(path)
-        storage.write_text(spark, completed, "")
+        save_model(train_model(LinearRegressor(), history, DELIVERY_FORECAST), path)
     return PipelineModel.load(path)

@@ -93,8 +93,8 @@ def test_cleaning_takes_exports_with_absent_and_unknown_columns(spark, tmp_path)
     assert cli.main(["clean", str(folder), str(output), "--all-tables"]) == 1
     assert_same_rows(published(output / "products.csv").values, [("z", "p", 1.5), ("b", "q", 1.0), ("c", "r", 2.0)])
     assert published(output / "coupons.csv").code.tolist() == ["x"]
-    statuses = run_cleaning(spark, str(folder), str(output)).select("table_name", "status")
-    assert dict(statuses.collect()) == {"products": "written", "sellers": "failed"}
+    summary = run_cleaning(spark, str(folder), str(output)).select("table_name", "row_count", "status")
+    assert_same_rows(summary.collect(), [("products", 3, "written"), ("sellers", 1, "failed")])
 
 
 def test_the_saved_feature_table_reads_back_exactly(spark, messy_dir, tmp_path, caplog):

@@ -16,7 +16,7 @@ from cartlens.ml.training import Problem, TrainingSet, train_model
 from cartlens.ml.trees import ForestClassifier, ForestRegressor, TreeClassifier, TreeRegressor
 from cartlens.sources.local import local_table
 from tests.checks import r_squared
-from tests.solvers import logistic_minimiser
+from tests.solvers import hinge_minimiser, hinge_objective, logistic_minimiser
 
 REGRESSION = Problem("key", "y", ("a", "b", "noise"), is_classification=False)
 CLASSIFICATION = Problem("key", "y", ("a", "b", "noise"), is_classification=True)
@@ -118,6 +118,18 @@ def test_fourier_features_approximate_the_gaussian_kernel():
     assert lifted @ lifted.T == pytest.approx(kernel, abs=0.05)
 
 
+@pytest.mark.parametrize("label", [0.0, 1.0])
+def test_one_extreme_row_does_not_keep_the_linear_machine_from_its_minimum(spark, caplog, label):
+    extreme = local_table(spark, [(-1, 0.0, 1e7, 1e5, label)], "key int, a double, b double, noise double, y double")
+    table = planted(spark, lambda a, b: a + np.sin(9 * b) > -1, count=3000).union(extreme)
+    with TrainingSet.prepare(table, CLASSIFICATION) as train:
+        line, rows = SupportVectorClassifier(kernel="linear", max_iter=30).fit(train)[0].learned, train.rows.toPandas()
+    problem = np.stack(rows.features), rows.label.to_numpy(), 1.0
+    least = hinge_objective(hinge_minimiser(*problem), *problem)
+    assert hinge_objective(np.array([*line["weights"], line["intercept"]]), *problem) < 1.002 * least
+    assert "not minimised" not in caplog.text
+
+
 def test_calibration_minimises_the_log_loss(spark):
     rng = np.random.default_rng(0)
     margins = rng.normal(size=1000)

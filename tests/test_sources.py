@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cartlens.sources import storage
 from cartlens.sources.batch_table import BatchTable
@@ -53,12 +54,14 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
         discover_tables(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_row_numbers_follow_the_files_however_they_are_split(spark, tmp_path, multi_line):
+@pytest.mark.parametrize(("note", "is_split"), [('"two\nlines"', False), ('"one, line"', True)])
+def test_row_numbers_follow_the_files_however_they_are_split(spark, tmp_path, note, is_split):
     ranges = {"a 1.csv": range(50), "b%20.csv": range(50, 3000), "cé.csv": range(3000, 3500)}
-    folder = write_files(tmp_path, {name: "n\n" + "".join(f"{n}\n" for n in rows) for name, rows in ranges.items()})
+    files = {name: "n,note\n" + "".join(f"{n},{note}\n" for n in rows) for name, rows in ranges.items()}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        rows = sorted(read_csv(spark, folder, row_number="place", multi_line=multi_line).collect())
+        table = read_csv(spark, write_files(tmp_path, files), row_number="place")
+        rows = sorted(table.withColumn("task", F.spark_partition_id()).collect())
+    assert (len({row.task for row in rows}) > len(files)) == is_split
     assert [row.n for row in rows] == list(range(3500)) and len({row.place for row in rows}) == 3500
 
 
