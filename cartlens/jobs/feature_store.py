@@ -29,7 +29,7 @@ REVIEW_CUTOFF = datetime(2022, 10, 1)
 class FeatureStore:
     """Keeps the sums and counts behind each order's features, to which a batch of reviews can simply be added.
 
-    The first load is version 0, and every merge adds a version that holds only the orders it touched. A version counts
+    The first load is version 0, and every merge adds a version that upserts the orders it has touched. A version counts
     once its commit record, which holds the renewed medians, is in place. Until then readers see the version before it,
     and repeating the merge replaces whatever was left half done. There must be only one writer at a time.
     """
@@ -74,7 +74,7 @@ class FeatureStore:
         return fill_values(features_from_totals(self._totals(last), "revised"), last["medians"])
 
     def _commit(self, changed_totals: DataFrame, commit: dict) -> None:
-        self._table(commit).write(changed_totals, commit["version"])
+        self._table(commit).upsert(changed_totals, "order_id", commit["version"])
         medians = column_medians(features_from_totals(self._totals(commit)), REVIEW_FEATURES)
         record = json.dumps(commit | {"medians": medians})
         storage.publish_text(self._spark, f"{self._folder}/commits/{commit['version']:010d}.json", record)

@@ -5,6 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.concurrency import run_concurrently
+from cartlens.operators.cleaning import fill_constant
+from cartlens.operators.columns import nans_to_nulls
 from cartlens.operators.quality import count_rows
 from cartlens.plans.features import FEATURE_INPUTS, cleaned_order_features, order_features
 from cartlens.sources import storage
@@ -42,7 +44,7 @@ def build_cleaned_order_features(
     output_dir = storage.output_folder(spark, output_dir, "features", apart_from=input_dir)
     path = f"{output_dir}/{CLEANED_FEATURE_TABLE}"
     _save(cleaned_order_features(read_feature_inputs(spark, input_dir, csv)), path)
-    return read_written_csv(spark, path, ORDER_FEATURES_SCHEMA)
+    return _with_ids(read_written_csv(spark, path, ORDER_FEATURES_SCHEMA))
 
 
 def read_feature_inputs(spark: SparkSession, input_dir: str, csv: CsvOptions = CsvOptions()) -> dict[str, DataFrame]:
@@ -60,7 +62,12 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"there is no feature table at {path}; run the feature job first")
-    return storage.materialize(read_csv(spark, path, ORDER_FEATURES_SCHEMA))
+    return storage.materialize(_with_ids(nans_to_nulls(read_csv(spark, path, ORDER_FEATURES_SCHEMA, null_tokens=()))))
+
+
+def _with_ids(saved: DataFrame) -> DataFrame:
+    """An order always has an id, so an empty field stands for empty text."""
+    return fill_constant(saved, ["order_id"], "")
 
 
 def _save(features: DataFrame, path: str) -> None:

@@ -1,6 +1,6 @@
-"""Training rows as one block of NumPy arrays per partition, for learners that pass over them many times.
+"""Training rows as blocks of NumPy arrays, for learners that pass over them many times.
 
-A pass is one Spark query: every task reduces its block to a summary whose size does not depend on its rows, such as a
+A pass is one Spark query: every task reduces its blocks to a summary whose size does not depend on the rows, such as a
 gradient or a histogram, and the summaries are merged in a tree. They are merged in block order, so a pass gives the
 same bits however its tasks are scheduled or retried.
 """
@@ -10,7 +10,8 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import chain
 from types import SimpleNamespace
 from typing import Any, Self, TypeVar
 
@@ -24,7 +25,7 @@ from pyspark.sql.types import BinaryType, IntegerType, StructType
 from cartlens.sources.storage import checkpoint
 
 Block = SimpleNamespace
-"""One partition's ``number``, its ``features`` with one row per example, its ``labels``, and what a learner adds."""
+"""A block's ``number``, its ``features`` with one row per example, its ``labels``, and what a learner adds."""
 
 Summary = TypeVar("Summary")
 
@@ -35,6 +36,8 @@ _FAN_IN = 16
 # until blocks reach their greatest size.
 _ROWS_PER_BLOCK_UNIT = 4_000
 _MAX_CELLS_PER_BLOCK = 3_000_000
+# Up to this many blocks have a partition each. Beyond that they share partitions, and so tasks and summaries.
+_MAX_PARTITIONS = 8192
 # Only freshly imported libraries leave a worker with more old objects than this.
 _LIBRARY_OBJECTS = 20_000
 
@@ -58,7 +61,7 @@ class PickledOnce:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table of at most ``count`` blocks. It is checkpointed, and cached until the ``with`` block around it ends."""
+    """A table of blocks in ``count`` partitions, checkpointed, and cached until the ``with`` around it ends."""
 
     table: DataFrame
     count: int
@@ -70,15 +73,17 @@ class Blocks:
         Hashes of the unique key decide a row's block and its place there. Each block is therefore a shuffled random
         share of the rows, and the same whatever their storage order was.
         """
+        block_rows = _MAX_CELLS_PER_BLOCK / (width + 1)
+        wanted = max(math.sqrt(row_count / _ROWS_PER_BLOCK_UNIT), row_count / block_rows, 1)
+        count = min(math.ceil(wanted), _MAX_PARTITIONS)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parts := [(as_matrix(batch["features"], width), batch["label"].to_numpy()) for batch in batches]:
-                features, labels = map(np.concatenate, zip(*parts))
-                number = TaskContext.get().partitionId()
+            for index, run in enumerate(_runs_of(batches, 2 * block_rows)):
+                number = TaskContext.get().partitionId() + index * count
+                features = np.concatenate([as_matrix(batch["features"], width) for batch in run])
+                labels = np.concatenate([batch["label"].to_numpy() for batch in run])
                 yield _packed(number, Block(number=number, features=features, labels=labels))
 
-        by_size = row_count * (width + 1) / _MAX_CELLS_PER_BLOCK
-        count = math.ceil(max(math.sqrt(row_count / _ROWS_PER_BLOCK_UNIT), by_size, 1))
         placed = rows.select(F.xxhash64("key").alias("place"), "features", "label")
         dealt = placed.repartition(count, "place").sortWithinPartitions("place")
         return cls(checkpoint(dealt.mapInArrow(pack, _PACKED)).persist(), count)
@@ -95,26 +100,25 @@ class Blocks:
 
     def to_rows(self, expand: Callable[[Block], Iterable[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
         """The table of all the rows that ``expand`` makes of the blocks."""
-
-        def expand_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _freeze_libraries()
-            for batch in batches:
-                for block in _unpacked(batch):
-                    yield from expand(block)
-
-        return self.table.mapInArrow(expand_partition, schema)
+        return self.table.mapInArrow(lambda batches: chain.from_iterable(map(expand, _blocks_in(batches))), schema)
 
     def map(self, change: Callable[[Block], Block]) -> Self:
         """The changed blocks, checkpointed and cached in their turn."""
-        return type(self)(checkpoint(self._apply(change)).persist(), self.count)
+        changed = self.to_rows(lambda block: [_packed(block.number, change(block))], _PACKED)
+        return type(self)(checkpoint(changed).persist(), self.count)
 
     def reduce(self, summarize: Callable[[Block], Summary], merge: Callable[[Sequence[Summary]], Summary]) -> Summary:
         """One pass: the merged summaries of all blocks, of which there must be at least one."""
 
+        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summaries = map(summarize, _blocks_in(batches))
+            if (first := next(summaries, None)) is not None:
+                yield _packed(TaskContext.get().partitionId(), reduce(lambda *pair: merge(pair), summaries, first))
+
         def merge_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
             return pa.table(_packed(key[0].as_py(), merge(_unpacked(group))))
 
-        summaries, count = self._apply(summarize), self.count
+        summaries, count = self.table.mapInArrow(summarize_partition, _PACKED), self.count
         while count > _FAN_IN:
             count = math.ceil(count / _FAN_IN)
             groups = summaries.withColumn("group", F.col("number") % count).repartition(count, "group")
@@ -125,9 +129,6 @@ class Blocks:
         """One pass: the sum over all blocks of each of the arrays that ``summarize`` returns."""
         return self.reduce(summarize, add_up)
 
-    def _apply(self, function: Callable[[Block], object]) -> DataFrame:
-        return self.to_rows(lambda block: [_packed(block.number, function(block))], _PACKED)
-
 
 def add_up(summaries: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
     """The sums of the summaries' first arrays, of their second arrays, and so on."""
@@ -144,10 +145,25 @@ def stratified_places(block: Block) -> np.ndarray:
     return np.argsort(np.argsort(block.labels, kind="stable")) + block.number
 
 
-def _freeze_libraries() -> None:
-    """Exempt the libraries' objects from the garbage collection that follows each task and takes longer than a pass."""
+def _runs_of(batches: Iterable[pa.RecordBatch], rows: float) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in runs that end as soon as they have so many rows."""
+    run = []
+    for batch in batches:
+        run.append(batch)
+        if sum(map(len, run)) >= rows:
+            yield run
+            run = []
+    if run:
+        yield run
+
+
+@PickledOnce
+def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    # Workers collect garbage after each task. Unless the libraries are exempt, that takes longer than a pass.
     if len(gc.get_objects(generation=2)) > _LIBRARY_OBJECTS:
         gc.freeze()
+    for batch in batches:
+        yield from _unpacked(batch)
 
 
 @PickledOnce

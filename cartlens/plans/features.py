@@ -59,7 +59,7 @@ def purchase_features(tables: Tables) -> DataFrame:
 
 
 def cleaned_order_features(raw: Tables) -> DataFrame:
-    """The unfilled features of raw tables after cleaning, so that neither repeats nor further reviews inflate totals."""
+    """The unfilled features of raw tables after cleaning. Neither repeats nor further reviews inflate totals."""
     orders, reviews = _order_days(raw["shop_orders"]).withColumn(COPIES, F.lit(1)), raw["order_reviews"]
     reviewed = with_review_totals(orders, dedup_rows(reviews), review_keys=reviews)
     totals = reviewed.join(cleaned_basket_features(raw["order_items"], raw["products"]), "order_id")

@@ -89,7 +89,8 @@ MONEY_QUANTILES = WITH_TYPED_TABLES + union_all(
     SELECT '{column}' AS column_name, {percentile} AS percentile, count({column}) AS value_count,
         quantile_cont({column}, {percentile / 100}) AS quantile
     FROM typed_{table}"""
-    for table, column in [("order_items", "price"), ("order_items", "freight_value"), ("order_payments", "payment_value")]
+    for table, columns in {"order_items": ["price", "freight_value"], "order_payments": ["payment_value"]}.items()
+    for column in columns
     for percentile in (25, 50, 75, 99)
 )
 

@@ -11,6 +11,9 @@ from cartlens.operators.cleaning import dedup_by_key
 from cartlens.sources import storage
 from cartlens.sources.local import local_table
 
+# In a table of upserts, every batch whose number is a multiple of this holds all rows, so readers can start there.
+_SNAPSHOT_INTERVAL = 32
+
 
 def ddl_of(df: DataFrame) -> str:
     """The column definitions of a table that can hold these rows."""
@@ -29,6 +32,15 @@ class BatchTable:
         """Store the rows as the given batch, in place of whatever an earlier attempt at that batch left."""
         rows.to(StructType.fromDDL(self.ddl)).write.parquet(self._folder(batch), mode="overwrite")
 
+    def upsert(self, rows: DataFrame, key: str, batch: int) -> None:
+        """Store rows that replace those with the same key, null included. Batches are numbered from 0 without gaps.
+
+        ``rows`` must hold a key only once, and may be read twice.
+        """
+        if batch > 0 and batch % _SNAPSHOT_INTERVAL == 0:
+            rows = _overlaid(self.upserted(key, before=batch), rows.to(StructType.fromDDL(self.ddl)), key)
+        self.write(rows, batch)
+
     def finished_batches(self) -> list[int]:
         """The numbers of the completely written batches, ascending."""
         markers = storage.glob(self.spark, f"{self._folder('*')}/_SUCCESS")
@@ -47,19 +59,19 @@ class BatchTable:
         return self._read(self._batches_before(before)).drop("batch")
 
     def upserted(self, key: str, before: int | None = None) -> DataFrame:
-        """For each key, null included, its row in the latest of those batches. A batch must hold a key only once.
+        """The table that :meth:`upsert` has built up, or had before the batch ``before``.
 
-        The first batch is usually the bulk load, so it is only filtered by the later keys instead of being regrouped.
+        The bulk of it, in the last snapshot, is only filtered by the later keys instead of being regrouped.
         """
         batches = self._batches_before(before)
-        first = self._read(batches[:1]).drop("batch")
-        if len(batches) <= 1:
-            return first
-        later = self._read(batches[1:])
-        replaced = later.select(F.col(key).alias("_replaced"))
-        unchanged = first.join(replaced, F.col(key).eqNullSafe(F.col("_replaced")), "left_anti")
-        newest = dedup_by_key(later, [key], -F.col("batch")) if len(batches) > 2 else later
-        return unchanged.unionByName(newest.drop("batch"))
+        snapshots = [batch for batch in batches if batch % _SNAPSHOT_INTERVAL == 0]
+        snapshot = self._read(snapshots[-1:]).drop("batch")
+        changes = [batch for batch in batches if batch > max(snapshots, default=-1)]
+        if not changes:
+            return snapshot
+        changed = self._read(changes)
+        newest = dedup_by_key(changed, [key], -F.col("batch")) if len(changes) > 1 else changed
+        return _overlaid(snapshot, newest.drop("batch"), key)
 
     def _batches_before(self, limit: int | None) -> list[int]:
         return [batch for batch in self.finished_batches() if limit is None or batch < limit]
@@ -72,3 +84,8 @@ class BatchTable:
 
     def _folder(self, batch: int | str) -> str:
         return f"{self.path}/batch={batch}"
+
+
+def _overlaid(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    replaced = newer.select(F.col(key).alias("_replaced"))
+    return older.join(replaced, F.col(key).eqNullSafe(F.col("_replaced")), "left_anti").unionByName(newer)

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType, TimestampNTZType
 
 from cartlens.functions import csv_text
 from cartlens.functions.names import named
 from cartlens.functions.times import TIME_FORMAT
+from cartlens.sources.csv_layout import CsvLayout, place_in_file
 from cartlens.sources.local import local_table
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,8 +17,6 @@ _IRREGULAR_RECORD = "_irregular_record"
 
 # A row number holds the file's rank in its high bits and a place within the file, of up to 8 TiB, in the low ones.
 _PLACE_BITS = 43
-# ``monotonically_increasing_id`` counts the rows of a partition in its low 33 bits.
-_ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -62,13 +61,18 @@ def read_csv(
         time_columns: further columns to parse as times.
         null_tokens: texts that mean "missing".
         row_number: a column to add, unless the file has it, that increases with the rows' order in the files.
-        multi_line: whether quoted fields may hold line breaks. One pass then finds out if any does. Only in that case
-            is each file read by a single task; otherwise large files are split among many.
+        multi_line: whether quoted fields may hold line breaks. One pass then finds out if any does. If so, large files
+            are first cut into parts between records, so that they too are read by many tasks.
     """
-    multi_line = multi_line and not _quoted_lines(spark, path).where("opens").isEmpty()
-    text = _read_as_text(spark, path, multi_line)
-    if multi_line and _has_unclosed_quote(spark, path):
-        raise ValueError(f"{path} ends inside quotes")
+    header, source = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path).columns, path
+    if not header:
+        raise ValueError(f"{path} has no header")
+    if multi_line:
+        layout = CsvLayout.scan(spark, path)
+        multi_line = layout.has_line_breaks
+        if layout.needs_cutting:
+            source = layout.cut_into_parts(",".join('"' + name.replace('"', '""') + '"' for name in header))
+    text = _read_as_text(spark, source, header, multi_line)
     names = [name for name in text.columns if name != _IRREGULAR_RECORD]
     fields = {name: csv_text.null_if_missing(named(name), null_tokens) for name in names}
     types = _infer_types(text, fields) if schema is None else {field.name: field.dataType for field in schema}
@@ -80,45 +84,14 @@ def read_csv(
     return text.where(_is_readable(F.col(_IRREGULAR_RECORD), len(names), path)).select(*columns)
 
 
-def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+def _read_as_text(spark: SparkSession, path: str, header: Sequence[str], multi_line: bool) -> DataFrame:
     """All fields as text, and the raw text of each record that is shorter or longer than the header."""
     options = {**_DIALECT, "multiLine": multi_line}
-    header = spark.read.options(**options).csv(path).columns
-    if not header:
-        raise ValueError(f"{path} has no header")
     schema = StructType([StructField(name, StringType()) for name in (*header, _IRREGULAR_RECORD)])
     reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord=_IRREGULAR_RECORD)
     return reader.csv(path, schema)
 
 
-def _quoted_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that have a quote, and whether each ends inside quotes if it begins outside or inside them."""
-    line = F.col("value")
-    return (
-        spark.read.text(path)
-        .where(line.contains('"'))
-        .select(
-            "_metadata.file_path",
-            _place_in_file().alias("place"),
-            csv_text.ends_inside_quotes(line).alias("opens"),
-            csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
-        )
-    )
-
-
-def _has_unclosed_quote(spark: SparkSession, path: str) -> bool:
-    """Whether a file ends inside quotes, in which case Spark would silently take the rest of it for one value.
-
-    If a line ends the same way however it begins, the lines before it do not matter. Every line after the last such
-    one either keeps or flips the state.
-    """
-    place, is_certain = F.col("place"), F.col("opens") == F.col("stays_open")
-    last_certain = F.max(F.when(is_certain, place).otherwise(0)).over(Window.partitionBy("file_path"))
-    judged = _quoted_lines(spark, path).withColumn("counts", place >= last_certain)
-    flips = judged.where("counts AND opens").groupBy("file_path").count()
-    return not flips.where(F.col("count") % 2 == 1).isEmpty()
-
-
 def _is_readable(irregular_record: Column, width: int, path: str) -> Column:
     """True for a regular or merely short record; one that is too long fails the read."""
     too_long = F.array_size(csv_text.split_fields(irregular_record)) > width
@@ -142,13 +115,5 @@ def _with_file_order(text: DataFrame, name: str) -> DataFrame:
     file_names = sorted({path.rpartition("/")[2] for path in text.inputFiles()})
     offsets = [(file_name, rank << _PLACE_BITS) for rank, file_name in enumerate(file_names)]
     files = local_table(text.sparkSession, offsets, "_file_name string, _file_offset bigint")
-    placed = text.withColumns({"_file_name": F.col("_metadata.file_name"), "_place": _place_in_file()})
+    placed = text.withColumns({"_file_name": F.col("_metadata.file_name"), "_place": place_in_file()})
     return placed.join(files, "_file_name").withColumn(name, F.col("_file_offset") + F.col("_place"))
-
-
-def _place_in_file() -> Column:
-    """A number that increases along a scanned file.
-
-    A split has fewer rows than bytes, so counting on from its byte offset never reaches the next split's numbers.
-    """
-    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)

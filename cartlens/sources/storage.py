@@ -108,11 +108,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back, for plans that pass over it repeatedly.
 
     Unlike a cache, the copy survives the loss of executors and can be read column by column.
-    It lasts as long as the application.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "intermediate")
-    df.write.parquet(path)
-    file_system, location = _resolve(spark, path)
+    return df.sparkSession.read.schema(df.schema).parquet(write_intermediate(df, "parquet"))
+
+
+def write_intermediate(df: DataFrame, file_format: str) -> str:
+    """Write the rows to a new folder in the shared folder, which lasts as long as the application, and return it."""
+    path = fresh_folder(df.sparkSession, "intermediate")
+    df.write.save(path, file_format)
+    file_system, location = _resolve(df.sparkSession, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(path)
+    return path

@@ -34,14 +34,14 @@ def stream_upsert_products(
     """Upsert product rows into a stored, translated catalogue, and return that.
 
     Each product keeps its row with the lowest ``source_row``, whenever that arrives, and counts its ``rows_seen``.
-    A batch writes only the products that it touches.
+    A batch writes only the products that it touches, except for an occasional full snapshot.
     """
     output_dir = output_folder(spark, output_dir, "catalogue", apart_from=input_dir)
     translations = read_table(spark, input_dir, "category_translation")
     catalogue = BatchTable(spark, f"{output_dir}/catalogue", _CATALOGUE_DDL)
 
     def upsert(touched: DataFrame, batch: int) -> None:
-        catalogue.write(with_english_category(materialize(touched), translations), batch)
+        catalogue.upsert(with_english_category(materialize(touched), translations), "product_id", batch)
 
     products = read_stream(spark, input_dir, "products", files_per_batch)
     winners = products.groupBy("product_id").agg(

@@ -73,7 +73,8 @@ def hand_tables() -> dict[str, list[tuple]]:
     """Five orders whose features can be worked out by hand."""
 
     def order(key, bought, delivered, promised):
-        return key, "c1", "delivered", f"2018-{bought}:00", None, None, delivered and f"2018-{delivered}:00", day(promised)
+        delivery = delivered and f"2018-{delivered}:00"
+        return key, "c1", "delivered", f"2018-{bought}:00", None, None, delivery, day(promised)
 
     def day(month_and_day):
         return f"2018-{month_and_day} 00:00:00"

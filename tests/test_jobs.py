@@ -87,7 +87,8 @@ def test_cleaning_again_changes_nothing_but_empty_text_which_csv_cannot_hold(spa
 def test_cleaning_takes_exports_with_absent_and_unknown_columns(spark, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "out"
     folder.mkdir()
-    (folder / "shop_products_dataset.csv").write_text("colour,product_id,product_weight_g\nz,p,NA\na,p,9\nb,q,1\nc,r,2\n")
+    products = "colour,product_id,product_weight_g\nz,p,NA\na,p,9\nb,q,1\nc,r,2\n"
+    (folder / "shop_products_dataset.csv").write_text(products)
     (folder / "coupons.csv").write_text("code\nx\nx\n")
     spark.sql("SELECT array(1) AS no_csv_form").write.parquet(str(folder / "sellers.parquet"))
     assert cli.main(["clean", str(folder), str(output), "--all-tables"]) == 1
@@ -104,9 +105,18 @@ def test_the_saved_feature_table_reads_back_exactly(spark, messy_dir, tmp_path,
     assert "read products: 58 rows, 10 columns" in caplog.text and "13 columns" in caplog.text
 
 
+def test_ids_that_look_like_missing_values_survive_the_feature_table(spark, tmp_path):
+    odd_ids, tables = {"o1": "", "o2": "NA"}, shop.hand_tables()
+    tables = {name: [[odd_ids.get(cell, cell) for cell in row] for row in rows] for name, rows in tables.items()}
+    built = build_order_features(spark, shop.write_tables(tmp_path / "in", tables), str(tmp_path))
+    assert_same_rows(read_feature_table(spark, str(tmp_path / FEATURE_TABLE)).collect(), built.collect())
+
+
 @pytest.mark.parametrize("job", [build_order_features, run_delivery_forecast])
 def test_missing_inputs_stop_a_job(spark, tmp_path, job):
-    folder = shop.write_tables(tmp_path, {name: rows for name, rows in shop.hand_tables().items() if name != "products"})
+    tables = shop.hand_tables()
+    del tables["products"]
+    folder = shop.write_tables(tmp_path, tables)
     with pytest.raises(FileNotFoundError, match="products"):
         job(spark, folder)
     (tmp_path / "products.csv").write_text("product_id\np1\n")
@@ -151,10 +161,13 @@ def test_forecasts_cover_every_order_and_beat_the_mean(spark, medium_dir, tmp_pa
     test = orders[orders.role == "test"]
     assert ((orders.role == "open") == orders.delivery_time.isna()).all() and orders.predicted_days.notna().all()
     assert len(test) == math.ceil(orders.delivery_time.count() / 5)
-    assert 0.15 < published(tmp_path / "errors.csv").r2[0] == pytest.approx(r_squared(test.delivery_time, test.predicted_days))
+    reported = published(tmp_path / "errors.csv").r2[0]
+    assert 0.15 < reported == pytest.approx(r_squared(test.delivery_time, test.predicted_days))
 
 
-def test_a_forecast_run_resumes_after_every_stage_and_notices_other_input(spark, messy_dir, small_dir, tmp_path, monkeypatch):
+def test_a_forecast_run_resumes_after_every_stage_and_notices_other_input(
+    spark, messy_dir, small_dir, tmp_path, monkeypatch
+):
     def run(folder, output):
         return run_delivery_forecast(spark, folder, output, learner=BoostedRegressor(n_estimators=3)).collect()
 

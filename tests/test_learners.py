@@ -15,13 +15,17 @@ from cartlens.ml.svm import SupportVectorClassifier, calibrate_scores, fourier_l
 from cartlens.ml.training import Problem, TrainingSet, train_model
 from cartlens.ml.trees import ForestClassifier, ForestRegressor, TreeClassifier, TreeRegressor
 from cartlens.sources.local import local_table
-from tests.checks import r_squared
+from tests.checks import r_squared, settings
 from tests.solvers import hinge_minimiser, hinge_objective, logistic_minimiser
 
 REGRESSION = Problem("key", "y", ("a", "b", "noise"), is_classification=False)
 CLASSIFICATION = Problem("key", "y", ("a", "b", "noise"), is_classification=True)
 
-REGRESSORS = [TreeRegressor(max_depth=5), ForestRegressor(n_estimators=8, max_depth=6), BoostedRegressor(n_estimators=12)]
+REGRESSORS = [
+    TreeRegressor(max_depth=5),
+    ForestRegressor(n_estimators=8, max_depth=6),
+    BoostedRegressor(n_estimators=12),
+]
 CLASSIFIERS = [
     TreeClassifier(max_depth=6),
     ForestClassifier(n_estimators=8),
@@ -37,8 +41,8 @@ def name_of(learner):
 
 def planted(spark, label, seed=0, count=800):
     """Rows whose label is a function of ``a`` and ``b``. ``noise`` is irrelevant and often missing."""
-    points = np.random.default_rng(seed).normal(size=(count, 3)).tolist()
-    rows = [(key, a, b, None if key % 5 == 0 else noise, float(label(a, b))) for key, (a, b, noise) in enumerate(points)]
+    points = enumerate(np.random.default_rng(seed).normal(size=(count, 3)).tolist())
+    rows = [(key, a, b, None if key % 5 == 0 else noise, float(label(a, b))) for key, (a, b, noise) in points]
     return local_table(spark, rows, "key int, a double, b double, noise double, y double")
 
 
@@ -149,16 +153,21 @@ def test_logistic_regression_agrees_with_the_mllib_estimator_of_the_same_objecti
     assert found.tolist() == pytest.approx(expected.tolist(), abs=1e-4)
 
 
-def test_summaries_of_many_blocks_are_merged_in_a_tree(spark, monkeypatch):
+@pytest.mark.parametrize(("max_partitions", "partitions"), [(100, 10), (2, 2)])
+def test_summaries_of_many_blocks_are_merged_in_a_tree(spark, monkeypatch, max_partitions, partitions):
+    monkeypatch.setattr(blocks, "_MAX_PARTITIONS", max_partitions)
     monkeypatch.setattr(blocks, "_MAX_CELLS_PER_BLOCK", 80 * 4)
     monkeypatch.setattr(blocks, "_FAN_IN", 3)
 
     def merge(parts):
-        return sum(rows for rows, _ in parts), max(len(parts), *(widest for _, widest in parts))
-
-    with TrainingSet.prepare(planted(spark, ring), CLASSIFICATION) as train:
-        assert train.blocks.count == 10
-        assert train.blocks.reduce(lambda block: (len(block.labels), 1), merge) == (800, 3)
+        if len(parts) > 3:
+            raise ValueError("too many summaries in one place")
+        return sum(parts, [])
+
+    small_batches = settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1000"})
+    with small_batches, TrainingSet.prepare(planted(spark, ring), CLASSIFICATION) as train:
+        sizes = dict(train.blocks.reduce(lambda block: [(block.number, len(block.labels))], merge))
+    assert train.blocks.count == partitions and sum(sizes.values()) == 800 and max(sizes.values()) < 200
 
 
 def test_the_network_gradient_matches_finite_differences():

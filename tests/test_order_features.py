@@ -16,8 +16,9 @@ def tables(spark, tmp_path):
 
 def test_delivery_days(tables):
     days = delivery_metrics(tables["shop_orders"])
+    columns = ["delivery_time", "estimated_delivery_time", "delivery_delay", "valid_delivery"]
     assert_same_rows(
-        days.select("order_id", "delivery_time", "estimated_delivery_time", "delivery_delay", "valid_delivery").collect(),
+        days.select("order_id", *columns).collect(),
         [
             ("o1", 3, 8, -5, True),
             ("o2", 13, 8, 5, True),

@@ -1,4 +1,4 @@
-"""The delivery and satisfaction models with their default parameters: exact where they can be, else on held-out rows."""
+"""The order models with their default parameters: exact where they can be, else on held-out rows."""
 
 import math
 

@@ -45,7 +45,8 @@ def test_only_the_needed_time_is_read_and_it_is_parsed_once(spark, small_dir):
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    assert "PushedFilters: [IsNotNull(review_score)]" in executed_plan(satisfaction.review_score_counts(spark, small_dir))
+    plan = executed_plan(satisfaction.review_score_counts(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(review_score)]" in plan
 
 
 def test_top_values_are_cut_before_they_are_shuffled(spark, small_dir):

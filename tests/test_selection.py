@@ -21,7 +21,8 @@ PROBLEM = Problem("key", "y", ("x",), is_classification=False)
 @pytest.fixture
 def noisy_step(spark):
     rng = np.random.default_rng(0)
-    rows = [(key, None if key % 6 == 0 else x, 3.0 * (x > 2) + rng.normal()) for key, x in enumerate(rng.lognormal(size=302))]
+    points = enumerate(rng.lognormal(size=302))
+    rows = [(key, None if key % 6 == 0 else x, 3.0 * (x > 2) + rng.normal()) for key, x in points]
     return local_table(spark, rows, "key int, x double, y double")
 
 
@@ -33,7 +34,8 @@ def test_every_fold_is_scored_by_a_model_and_medians_that_never_saw_it(noisy_ste
         features = standardized(frame[["x"]], training)
         predicted = with_intercept(features) @ least_squares(features[training], frame.y[training])
         errors.append(np.abs(frame.y - predicted)[~training].mean())
-    assert [(fold.row_count, fold.mae) for fold in result.folds] == list(zip([101, 101, 100], map(pytest.approx, errors)))
+    assert [fold.row_count for fold in result.folds] == [101, 101, 100]
+    assert [fold.mae for fold in result.folds] == pytest.approx(errors)
     assert (result.mean, result.std) == pytest.approx((np.mean(errors), np.std(errors)))
 
 

@@ -1,14 +1,17 @@
 """CSV files, folders of tables and shared storage. All file contents here are made up, some broken on purpose."""
 
+import csv
 import logging
+import random
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartlens.sources import storage
+from cartlens.sources import batch_table, storage
 from cartlens.sources.batch_table import BatchTable
 from cartlens.sources.catalog import FILE_NAME_AFFIXES, CsvOptions, discover_tables, read_tables, save_tables
 from cartlens.sources.csv_files import read_csv, read_written_csv
@@ -54,17 +57,34 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
         discover_tables(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('"two\nlines"', False), ('"one, line"', True)])
-def test_row_numbers_follow_the_files_however_they_are_split(spark, tmp_path, note, is_split):
+@pytest.mark.parametrize(("note", "multi_line"), [('"two\nlines"', True), ('"one, line"', True), ("plain", False)])
+def test_row_numbers_follow_the_files_however_they_are_split(spark, tmp_path, note, multi_line):
     ranges = {"a 1.csv": range(50), "b%20.csv": range(50, 3000), "cé.csv": range(3000, 3500)}
     files = {name: "n,note\n" + "".join(f"{n},{note}\n" for n in rows) for name, rows in ranges.items()}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        table = read_csv(spark, write_files(tmp_path, files), row_number="place")
+        table = read_csv(spark, write_files(tmp_path, files), row_number="place", multi_line=multi_line)
         rows = sorted(table.withColumn("task", F.spark_partition_id()).collect())
-    assert (len({row.task for row in rows}) > len(files)) == is_split
+    assert len({row.task for row in rows}) > len(files)
     assert [row.n for row in rows] == list(range(3500)) and len({row.place for row in rows}) == 3500
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_is_cut_only_between_records(spark, tmp_path, line_end):
+    rng, pieces = random.Random(0), ['"', ",", "\n", "\r\n", "\r", "a", " ", "é", "\\"]
+    notes = ["".join(rng.choices(pieces, k=rng.randrange(1, 12))) for _ in range(600)]
+    notes[300] = "longer than several splits\n" * 200
+    records = [(str(number), note, notes[-number]) for number, note in enumerate(notes)]
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("n", "note", "reply"), *records])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = read_csv(spark, str(tmp_path / "notes.csv"), StructType(), row_number="place")
+        assert [tuple(row[1:]) for row in sorted(table.collect())] == records and len(table.inputFiles()) > 20
+        with open(tmp_path / "notes.csv", "a") as file:
+            file.write('600,"never closed\n' + "601,more,text\n" * 200)
+        with pytest.raises(ValueError, match="ends inside quotes"):
+            read_csv(spark, str(tmp_path / "notes.csv"))
+
+
 def test_discovery_names_tables_and_skips_broken_files(spark, tmp_path, caplog):
     broken = {
         "empty.csv": "",
@@ -122,3 +142,13 @@ def test_a_batch_table_shows_only_finished_batches(spark, tmp_path):
     assert table.appended().count() == 7
     assert_same_rows(table.upserted("key").collect(), [("a", 2), ("b", 0), ("c", 2), (None, 1)])
     assert_same_rows(table.upserted("key", before=2).collect(), [("a", 1), ("b", 0), (None, 1)])
+
+
+def test_upserts_are_read_from_the_last_snapshot_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "_SNAPSHOT_INTERVAL", 3)
+    table, expected = BatchTable(spark, str(tmp_path), "key string, value int"), {}
+    for number, keys in enumerate(["abc", "a", ["b", None], "ad", [None]]):
+        table.upsert(local_table(spark, [(key, number) for key in keys], table.ddl), "key", number)
+        expected |= dict.fromkeys(keys, number)
+        assert_same_rows(table.upserted("key").collect(), expected.items())
+    assert {path.split("/")[-2] for path in table.upserted("key").inputFiles()} == {"batch=3", "batch=4"}

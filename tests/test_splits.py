@@ -35,7 +35,9 @@ def test_membership_depends_on_the_seed_alone(spark):
     assert np.mean([int(key[1:]) for key in chosen]) == pytest.approx(2500, abs=200)
 
 
-@pytest.mark.parametrize(("sizes", "quotas"), [((7, 94), [1, 20]), ((9, 92), [2, 19]), ((11,), [3]), ((1, 2, 9), [0, 1, 2])])
+@pytest.mark.parametrize(
+    ("sizes", "quotas"), [((7, 94), [1, 20]), ((9, 92), [2, 19]), ((11,), [3]), ((1, 2, 9), [0, 1, 2])]
+)
 def test_left_over_places_go_to_the_largest_remainders(spark, sizes, quotas):
     split = stratified_split(cases(spark, *sizes), "key", "label").toPandas()
     assert (split.split == "test").groupby(split.label).sum().tolist() == quotas

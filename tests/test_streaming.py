@@ -74,7 +74,8 @@ def test_reviews_wait_for_their_orders(spark, messy_dir, tmp_path):
     deliver(folder, range(PARTS), ["order_reviews"])
     assert stream_review_lag(spark, str(folder), output).isEmpty()
     deliver(folder, range(PARTS), ["shop_orders"])
-    assert_matches_sql(stream_review_lag(spark, str(folder), output, files_per_batch=2), results_sql.REVIEW_LAGS, messy_dir)
+    matched = stream_review_lag(spark, str(folder), output, files_per_batch=2)
+    assert_matches_sql(matched, results_sql.REVIEW_LAGS, messy_dir)
 
 
 def test_each_order_is_scored_once_by_the_least_squares_model(spark, messy_dir, tmp_path, monkeypatch):
