@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB, pandas and NumPy."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -32,9 +33,10 @@ def assert_matches_sql(df, sql, folder):
 
 def assert_same_rows(actual, expected):
     """Both hold the same rows in any order, with floats compared to nine digits."""
-    actual, expected = sorted(map(tuple, actual), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for found, wanted in zip(actual, expected):
+    actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    assert actual.total() == expected.total(), f"{actual.total()} rows instead of {expected.total()}"
+    unmatched = (sorted(rows.elements(), key=_sort_key) for rows in (actual - expected, expected - actual))
+    for found, wanted in zip(*unmatched):
         assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} instead of {wanted}"
 
 
