@@ -11,6 +11,7 @@ from cartlens.concurrency import computed_once, map_concurrently
 from cartlens.operators import frequencies, numeric_profile, quality
 from cartlens.operators.columns import columns_of
 from cartlens.operators.correlation import correlation_matrix, ranked_correlations
+from cartlens.operators.stacking import CountedTables
 from cartlens.plans import calendar, delivery, sales, satisfaction
 from cartlens.sources.catalog import CsvOptions, Tables, business_columns, discover_tables, missing_inputs
 from cartlens.sources.csv_files import write_report
@@ -116,18 +117,19 @@ def run_exploration(
 
 
 def _profile_reports(tables: Tables, output_dir: str) -> list[_Report]:
-    """The reports that go table by table over whatever was loaded."""
+    """The reports that go table by table over whatever was loaded. Those on single columns share one scan."""
     business = business_columns(tables)
-    profile = computed_once(lambda: numeric_profile.NumericProfile(business))
+    counted = computed_once(lambda: CountedTables(business))
+    profile = computed_once(lambda: numeric_profile.NumericProfile(counted()))
     return [
-        _Report("quality_report", lambda: quality.quality_report(business)),
+        _Report("quality_report", lambda: quality.quality_report(counted())),
         _Report("duplicate_report", lambda: quality.duplicate_report(business)),
         _Report("missing_matrix", lambda: quality.missing_matrix(tables, SOURCE_ROW)),
         _Report("outlier_report", lambda: profile().outliers()),
         _Report("describe_numeric", lambda: _publish_per_table(profile().describe(), business, output_dir)),
         _Report("auto_histograms", lambda: profile().histograms()),
-        _Report("density_curves", lambda: numeric_profile.density_curves(business)),
-        _Report("top_values", lambda: frequencies.top_values(business)),
+        _Report("density_curves", lambda: numeric_profile.density_curves(counted())),
+        _Report("top_values", lambda: frequencies.top_values(counted())),
     ]
 
 

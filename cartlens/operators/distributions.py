@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.names import named, quoted
 from cartlens.functions.numbers import double_literal
 from cartlens.operators.order_statistics import QUARTILES, OrderStatistics
+from cartlens.operators.stacking import weight_of
 from cartlens.sources.storage import materialize
 
 WHISKER_REACH = 1.5
@@ -66,7 +67,7 @@ def count_in_bins(values: DataFrame, layout: DataFrame) -> DataFrame:
     counts = (
         values.join(F.broadcast(layout), "series")
         .groupBy("series", bin_of_value.alias("bin"))
-        .agg(F.sum(_weight_of(values)).alias("frequency"))
+        .agg(F.sum(weight_of(values)).alias("frequency"))
     )
 
     def edge(number: Column) -> Column:
@@ -118,9 +119,9 @@ def gaussian_densities(counts: DataFrame, points: int = DENSITY_POINTS) -> DataF
     )
 
 
-def _curve_shapes(counts: DataFrame) -> DataFrame:
-    """Per series that is not constant: ``rows``, ``low``, ``high``, ``bandwidth`` and a kernel's ``reach``."""
-    rows, mean, bandwidth = F.col("rows"), F.col("mean"), F.col("bandwidth")
+def weighted_moments(counts: DataFrame) -> DataFrame:
+    """Per series of weighted values: ``rows``, their ``total``, ``squares`` about their mean, ``low`` and ``high``."""
+    rows, mean = F.col("rows"), F.col("mean")
     # Spark's variance takes no weights, so it is found per weight and then pooled.
     per_weight = counts.groupBy("series", "weight").agg(
         F.sum("weight").alias("rows"),
@@ -131,16 +132,25 @@ def _curve_shapes(counts: DataFrame) -> DataFrame:
     )
     series = Window.partitionBy("series")
     offset = mean - F.sum(rows * mean).over(series) / F.sum(rows).over(series)
-    negligible_kernel = _SMALLEST_DENSITY * _DOUBLE_PRECISION * _ROOT_TWO_PI * F.least(bandwidth, F.lit(1.0))
     return (
         per_weight.withColumn("squares", rows * (F.col("variance") + offset * offset))
         .groupBy("series")
         .agg(
             F.sum(rows).alias("rows"),
+            F.sum(rows * mean).alias("total"),
             F.sum("squares").alias("squares"),
             F.min("low").alias("low"),
             F.max("high").alias("high"),
         )
+    )
+
+
+def _curve_shapes(counts: DataFrame) -> DataFrame:
+    """Per series that is not constant: ``rows``, ``low``, ``high``, ``bandwidth`` and a kernel's ``reach``."""
+    rows, bandwidth = F.col("rows"), F.col("bandwidth")
+    negligible_kernel = _SMALLEST_DENSITY * _DOUBLE_PRECISION * _ROOT_TWO_PI * F.least(bandwidth, F.lit(1.0))
+    return (
+        weighted_moments(counts)
         .where(F.col("low") < F.col("high"))
         .withColumn("bandwidth", F.sqrt(F.col("squares") / (rows - 1)) * F.pow(rows, -0.2))
         .withColumn("reach", bandwidth * F.sqrt(-2 * F.log(negligible_kernel)))
@@ -190,7 +200,3 @@ def _count_by_value(df: DataFrame, groups: list[str], column: str, weight: Colum
     # Nulls are dropped after the aggregation, as a filter below it would compute a derived column twice.
     total = F.sum(F.when(value.isNotNull(), F.lit(1) if weight is None else weight))
     return df.groupBy(*groups, value.alias("value")).agg(total.alias("weight")).where(F.col("weight") > 0)
-
-
-def _weight_of(values: DataFrame) -> Column:
-    return F.col("weight") if "weight" in values.columns else F.lit(1)

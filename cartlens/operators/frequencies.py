@@ -14,14 +14,14 @@ from cartlens.operators.stacking import ColumnStack
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How often each non-null value occurs in every text column, also as a percentage of all the table's rows."""
     stack = ColumnStack.of(tables, "text")
-    counts = _labelled(_count_values(stack.values), stack, tables)
+    counts = _labelled(_count_values(stack), stack, tables)
     return counts.select("table_name", "column_name", "value", "frequency", "percent")
 
 
 def top_values(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
     """The ``k`` most frequent values of every text column, ranked from 1. Ties go by value."""
     stack = ColumnStack.of(tables, "text")
-    counts = _labelled(_most_frequent(stack.values, k), stack, tables)
+    counts = _labelled(_most_frequent(stack, k), stack, tables)
     return counts.select("table_name", "column_name", "rank", "value", "frequency", "percent")
 
 
@@ -29,16 +29,16 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each text column, the smallest on a tie. A column without values has no entry."""
     if not columns:
         return {}
-    modes = _most_frequent(ColumnStack.of_columns(df, columns, "text").values, 1)
+    modes = _most_frequent(ColumnStack.of_columns(df, columns, "text"), 1)
     return {columns[mode.series]: mode.value for mode in modes.collect()}
 
 
-def _count_values(values: DataFrame) -> DataFrame:
-    return values.groupBy("series", "value").agg(F.count("*").alias("frequency"))
+def _count_values(stack: ColumnStack) -> DataFrame:
+    return stack.counts().withColumnRenamed("weight", "frequency")
 
 
-def _most_frequent(values: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(_count_values(values), ["series"], [F.desc("frequency"), "value"], k)
+def _most_frequent(stack: ColumnStack, k: int) -> DataFrame:
+    return top_k_per_group(_count_values(stack), ["series"], [F.desc("frequency"), "value"], k)
 
 
 def _labelled(counts: DataFrame, stack: ColumnStack, tables: Mapping[str, DataFrame]) -> DataFrame:

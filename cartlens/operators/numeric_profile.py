@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.names import named
 from cartlens.functions.numbers import double_literal, percent
-from cartlens.operators.distributions import DENSITY_POINTS, WHISKER_REACH, count_in_bins, gaussian_densities
-from cartlens.operators.order_statistics import QUARTILES, OrderStatistics, column_quantiles
+from cartlens.operators.distributions import (
+    DENSITY_POINTS,
+    WHISKER_REACH,
+    count_in_bins,
+    gaussian_densities,
+    weighted_moments,
+)
+from cartlens.operators.order_statistics import QUARTILES, Moments, OrderStatistics, column_quantiles
 from cartlens.operators.quality import row_counts
-from cartlens.operators.stacking import ColumnStack
+from cartlens.operators.stacking import ColumnStack, weight_of
 from cartlens.sources.local import local_table
 from cartlens.sources.storage import materialize
 
@@ -37,8 +43,8 @@ class NumericProfile:
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
         self._tables = tables
         self._stack = ColumnStack.of(tables, "numeric")
-        ranks = OrderStatistics(self._stack, with_moments=True)
-        self._moments = ranks.moments
+        ranks = OrderStatistics(self._stack, with_moments=not self._stack.is_counted)
+        self._moments = _moments_of_counts(self._stack.values) if self._stack.is_counted else ranks.moments
         summaries = ranks.quantiles([0, *QUARTILES, 1])
         self._spreads = {series: _Spread(ranks.counts[series], *summary) for series, summary in summaries.items()}
 
@@ -71,7 +77,7 @@ class NumericProfile:
             self._stack.values.join(F.broadcast(bounds), "series")
             .where(_is_outlier(F.col("value")))
             .groupBy(*bounds.columns)
-            .agg(F.count("*").alias("outlier_count"))
+            .agg(F.sum(weight_of(self._stack.values)).alias("outlier_count"))
         )
         return counts.join(F.broadcast(row_counts(self._tables)), "table_name").select(
             *("table_name", "column_name", "outlier_count"),
@@ -91,7 +97,7 @@ class NumericProfile:
 def density_curves(tables: Mapping[str, DataFrame], points: int = DENSITY_POINTS) -> DataFrame:
     """A Gaussian density curve of every numeric column that has at least two different values."""
     stack = ColumnStack.of(tables, "numeric")
-    counts = materialize(stack.values.groupBy("series", "value").agg(F.count("*").alias("weight")))
+    counts = stack.values if stack.is_counted else materialize(stack.counts())
     curves = gaussian_densities(counts, points).join(F.broadcast(stack.legend()), "series")
     return curves.select("table_name", "column_name", "point", "x", "bandwidth", "density")
 
@@ -118,6 +124,10 @@ def iqr_outlier_rows(df: DataFrame, column: str, reach: float = WHISKER_REACH) -
     return bounded.where(_is_outlier(named(column)))
 
 
+def _moments_of_counts(counts: DataFrame) -> dict[int, Moments]:
+    return {series: Moments(*moments) for series, *moments in weighted_moments(counts).collect()}
+
+
 def _bounds(q1: float, q3: float, reach: float) -> tuple[float, float]:
     return q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)
 

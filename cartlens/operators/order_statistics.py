@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from cartlens.operators.stacking import ColumnStack
+from cartlens.operators.stacking import ColumnStack, weight_of
 from cartlens.sources.local import local_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -138,7 +138,7 @@ class OrderStatistics:
         return values.where(value.isNotNull() & ~F.isnan(value)).select(
             "series",
             value.cast(self._value_type).alias("value"),
-            "weight" if "weight" in values.columns else F.lit(1).alias("weight"),
+            weight_of(values).alias("weight"),
             _magnitude(value.cast("double")).alias("magnitude"),
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, TimestampNTZType
 from cartlens.functions.names import named, quoted
 from cartlens.functions.numbers import percent
 from cartlens.operators.order_statistics import OrderStatistics
-from cartlens.operators.stacking import session_of, union_all
+from cartlens.operators.stacking import CountedTables, all_columns, cell_counts, session_of, union_all
 from cartlens.sources.local import local_table
 
 _MISSING_MATRIX_DDL = (
@@ -19,6 +19,9 @@ _MISSING_MATRIX_DDL = (
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows in each table."""
+    if isinstance(tables, CountedTables):
+        cells = dict(tables.counts.groupBy("series").sum("weight").collect())
+        return {name: cells.get(series, 0) for series, (name, _) in enumerate(all_columns(tables))}
     names = union_all(table.select(F.lit(name).alias("table_name")) for name, table in tables.items())
     return dict.fromkeys(tables, 0) | dict(names.groupBy("table_name").count().collect())
 
@@ -51,17 +54,12 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     All columns share one scan per table and one shuffle, of their distinct values.
     """
-    cells = _typed_cells(tables)
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in cells.columns[1:]))
-    counts = (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy("series")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-        )
+    cells = cell_counts(tables)
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in cells.columns[2:]))
+    counts = cells.groupBy("series").agg(
+        F.sum("weight").alias("row_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.sum(F.when(is_null, F.col("weight"))).alias("null_count"),
     )
     columns = _column_list(tables).join(F.broadcast(counts), "series", "left").na.fill(0)
     return columns.select(
@@ -150,7 +148,7 @@ def _null_counts(columns: Sequence[str]) -> Column:
 
 
 def _column_list(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of the tables, numbered by ``series`` as in :func:`_typed_cells`."""
+    """One row per column of the tables, numbered by ``series`` as in :func:`cell_counts`."""
     columns = [
         (name, field.name, _type_name(field.dataType), len(table.columns))
         for name, table in tables.items()
@@ -163,23 +161,5 @@ def _column_list(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _typed_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per cell: its column's ``series``, then one slot per data type, of which only the cell's own is set.
-
-    Keeping the types spares formatting every number and time as text.
-    """
-    types = sorted({data_type for table in tables.values() for _, data_type in table.dtypes})
-    slots = ", ".join(f"slot_{index}" for index in range(len(types)))
-    parts, first_series = [], 0
-    for table in tables.values():
-        cells = ", ".join(
-            f"{series}, " + ", ".join(quoted(name) if slot == own else f"CAST(NULL AS {slot})" for slot in types)
-            for series, (name, own) in enumerate(table.dtypes, first_series)
-        )
-        parts.append(table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (series, {slots})"))
-        first_series += len(table.columns)
-    return union_all(parts)
-
-
 def _type_name(data_type: DataType) -> str:
     return "timestamp" if isinstance(data_type, TimestampNTZType) else data_type.simpleString()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.names import quoted
-from cartlens.operators.stacking import ColumnStack
+from cartlens.operators.stacking import ColumnStack, all_columns
 
 
 def approx_distinct_counts(tables: Mapping[str, DataFrame], log2_registers: int = 15) -> DataFrame:
@@ -18,7 +18,7 @@ def approx_distinct_counts(tables: Mapping[str, DataFrame], log2_registers: int
     # The sketch takes few types and skips empty text, so it is fed 64-bit hashes.
     hashed = "IF({0} IS NULL, NULL, xxhash64({0})) AS {0}".format
     hashes = {name: table.selectExpr(*map(hashed, map(quoted, table.columns))) for name, table in tables.items()}
-    stack = ColumnStack(hashes, [(name, column) for name in tables for column in tables[name].columns], "bigint")
+    stack = ColumnStack(hashes, all_columns(tables), "bigint")
     estimates = stack.values.groupBy("series").agg(
         F.count("*").alias("value_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("value", log2_registers)).alias("distinct_estimate"),

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.functions.names import quoted
 from cartlens.operators.columns import Kind, columns_of
 from cartlens.sources.local import local_table
+from cartlens.sources.storage import materialize
 
 _VALUE_TYPE_OF_KIND = {"numeric": "double", "text": "string"}
 
@@ -27,6 +29,51 @@ def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
+def weight_of(values: DataFrame) -> Column:
+    """How many times each row counts: its ``weight`` if there is such a column, else once."""
+    return F.col("weight") if "weight" in values.columns else F.lit(1)
+
+
+def all_columns(tables: Mapping[str, DataFrame]) -> list[tuple[str, str]]:
+    """The table name and column name of every column."""
+    return [(table_name, name) for table_name, table in tables.items() for name in table.columns]
+
+
+class CountedTables(dict[str, DataFrame]):
+    """Named tables whose :func:`cell_counts` have been stored.
+
+    Every profile of single columns follows from those counts. Given this in place of the plain tables, the profiling
+    operators read the counts, so that any number of reports share one scan and one shuffle of the rows.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+        super().__init__(tables)
+        # In this order, a reader of some columns can skip the Parquet pages of the others.
+        self.counts = materialize(cell_counts(tables).sortWithinPartitions("series"))
+
+
+def cell_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How often each value, null included, occurs in each column.
+
+    The rows have the column's ``series`` in :func:`all_columns`, the count as ``weight``, and then one slot per data
+    type, of which only the value's own is set. Keeping the types spares formatting every number and time as text.
+    """
+    if isinstance(tables, CountedTables):
+        return tables.counts
+    types = sorted({data_type for table in tables.values() for _, data_type in table.dtypes})
+    slots = [f"slot_{index}" for index in range(len(types))]
+    parts, first_series = [], 0
+    for table in tables.values():
+        cells = ", ".join(
+            f"{series}, " + ", ".join(quoted(name) if slot == own else f"CAST(NULL AS {slot})" for slot in types)
+            for series, (name, own) in enumerate(table.dtypes, first_series)
+        )
+        parts.append(table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (series, {', '.join(slots)})"))
+        first_series += len(table.columns)
+    counts = union_all(parts).groupBy("series", *slots).agg(F.count("*").alias("weight"))
+    return counts.select("series", "weight", *slots)
+
+
 @dataclass(frozen=True)
 class ColumnStack:
     """Columns of one or more tables as one long table, in which ``series`` numbers the columns.
@@ -51,13 +98,26 @@ class ColumnStack:
         """Stack the given columns of one table."""
         return cls({"": df}, [("", name) for name in columns], _VALUE_TYPE_OF_KIND[kind])
 
+    @property
+    def is_counted(self) -> bool:
+        """Whether the values come from stored counts."""
+        return isinstance(self.tables, CountedTables)
+
     @cached_property
     def values(self) -> DataFrame:
-        """One ``(series, value)`` row per non-null cell."""
+        """One ``(series, value)`` row per non-null cell; from stored counts, one per value, with its ``weight``."""
         return self.values_of(range(len(self.labels)))
 
+    def counts(self) -> DataFrame:
+        """One ``(series, value, weight)`` row per distinct non-null value."""
+        if self.is_counted:
+            return self.values
+        return self.values.groupBy("series", "value").agg(F.count("*").alias("weight"))
+
     def values_of(self, wanted: Collection[int]) -> DataFrame:
         """The :attr:`values` of some series. Only their columns, and only the tables that have any, are read."""
+        if self.is_counted and wanted:
+            return self._stored_counts(wanted)
         cells = defaultdict(list)
         for series in sorted(wanted):
             table_name, name = self.labels[series]
@@ -80,3 +140,14 @@ class ColumnStack:
             return local_table(session_of(self.tables), rows, ddl)
         rows = [(series, *self.labels[series], *facts[series]) for series in sorted(facts)]
         return local_table(session_of(self.tables), rows, f"{ddl}, {facts_ddl}")
+
+    def _stored_counts(self, wanted: Collection[int]) -> DataFrame:
+        counts, numbers = cell_counts(self.tables), {self.labels[series]: series for series in wanted}
+        types = {dict(self.tables[table_name].dtypes)[name] for table_name, name in numbers}
+        slots = [F.col(slot).cast(self.value_type) for slot, data_type in counts.dtypes[2:] if data_type in types]
+        renumbered = [numbers.get(label) for label in all_columns(self.tables)]
+        return (
+            counts.where(F.col("series").isin([stored for stored, own in enumerate(renumbered) if own is not None]))
+            .select(F.get(F.lit(renumbered), "series").alias("series"), F.coalesce(*slots).alias("value"), "weight")
+            .where("value IS NOT NULL")
+        )

@@ -6,7 +6,8 @@ from cartlens.jobs import results_sql as job_sql
 from cartlens.jobs.cleaning import run_cleaning
 from cartlens.jobs.feature_store import refresh_order_features
 from cartlens.jobs.features import build_cleaned_order_features, build_order_features
-from cartlens.operators import joins
+from cartlens.operators import frequencies, joins, numeric_profile, quality
+from cartlens.operators.stacking import CountedTables
 from cartlens.queries import (
     cleaning,
     cleaning_sql,
@@ -21,6 +22,8 @@ from cartlens.queries import (
     satisfaction,
     satisfaction_sql,
 )
+from cartlens.sources.catalog import business_columns, read_tables
+from cartlens.sources.schemas import SHOP_TABLES
 from cartlens.streaming import results_sql as stream_sql
 from cartlens.streaming.cleaning import stream_clean_reviews, stream_upsert_products
 from cartlens.streaming.monitoring import stream_item_profile, stream_orders_by_month
@@ -110,6 +113,24 @@ def test_query_matches_its_statement(spark, request, query, tables):
     assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
 
+@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
+def test_profiles_are_the_same_from_stored_counts(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    counted = CountedTables(business_columns(read_tables(spark, folder, SHOP_TABLES)))
+    numbers = numeric_profile.NumericProfile(counted)
+    reports = {
+        profiling_sql.QUALITY_REPORT: quality.quality_report(counted),
+        profiling_sql.TOP_VALUES: frequencies.top_values(counted),
+        profiling_sql.DESCRIBE_NUMERIC: numbers.describe(),
+        profiling_sql.OUTLIER_REPORT: numbers.outliers(),
+        profiling_sql.AUTO_HISTOGRAMS: numbers.histograms(),
+        profiling_sql.DENSITY_CURVES: numeric_profile.density_curves(counted),
+    }
+    for statement, report in reports.items():
+        assert_matches_sql(report, statement, folder)
+        assert not any(folder in path for path in report.inputFiles())
+
+
 @pytest.mark.parametrize("query", JOINING_QUERIES)
 def test_result_is_the_same_with_shuffled_and_salted_joins(spark, messy_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "_MIN_HOT_ROWS", 0)
