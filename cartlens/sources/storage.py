@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -119,3 +121,41 @@ def write_intermediate(df: DataFrame, file_format: str) -> str:
     file_system, location = _resolve(df.sparkSession, path)
     file_system.deleteOnExit(location)
     return path
+
+
+class Workspace:
+    """The intermediate tables of one computation, which are removed from the shared folder when its block ends."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for rows that nothing reads after the block."""
+        path = write_intermediate(df, "parquet")
+        table = df.sparkSession.read.schema(df.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables early. Any that this workspace did not store are left alone."""
+        for table, path in self._take(tables):
+            file_system, location = _resolve(table.sparkSession, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, because a returned result reads it."""
+        self._take([table])
+        return table
+
+    def _take(self, tables: Sequence[DataFrame]) -> list[tuple[DataFrame, str]]:
+        taken = [entry for entry in self._tables if any(entry[0] is table for table in tables)]
+        for entry in taken:
+            self._tables.remove(entry)
+        return taken
