@@ -1,0 +1,48 @@
+"""Running aggregates over a whole table that never pass it through one task.
+
+The rows are cut into ranges of their order. Each range is aggregated on its own and then corrected by what the ranges
+before it add up to, so a key that holds much of the table is spread like any other stretch of rows.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cartlens.sources.storage import materialize
+
+_RANGE, _CARRIED = "_range", "_carried"
+
+
+def with_totals_before(df: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """Add, under each given name, the sum of an amount over all earlier rows; 0 for the first row."""
+    return _running(df, order, amounts, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+
+
+def with_greatest_before(df: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
+    """Add, under each given name, the greatest value of all earlier rows; null where they have none."""
+    return _running(df, order, values, F.max, F.greatest)
+
+
+def _running(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    values: dict[str, Column],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    # Spark samples the limits of the ranges, so they are stored before two plans rely on them.
+    ranged = materialize(df.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+    earlier_ranges = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per shuffle partition, whatever the size of the table.
+    per_range = ranged.groupBy(_RANGE).agg(*(aggregate(value).alias(name) for name, value in values.items()))
+    carried = F.struct(*(aggregate(F.col(name)).over(earlier_ranges).alias(name) for name in values))
+    results = {
+        name: combine(aggregate(value).over(earlier_rows), F.col(_CARRIED)[name]) for name, value in values.items()
+    }
+    return (
+        ranged.join(F.broadcast(per_range.select(_RANGE, carried.alias(_CARRIED))), _RANGE)
+        .withColumns(results)
+        .drop(_RANGE, _CARRIED)
+    )
