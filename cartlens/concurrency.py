@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -22,12 +23,12 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to every item on a thread pool and return the results in the order of the items.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels their jobs too.
+    The threads inherit the caller's context, job group and tags, so cancelling the caller cancels their jobs too.
     If an action raises, those that have not started are abandoned and the error is raised here.
     """
     pool = ThreadPoolExecutor(parallelism)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

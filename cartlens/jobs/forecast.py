@@ -24,6 +24,7 @@ from cartlens.sources.csv_files import write_csv
 log = logging.getLogger(__name__)
 
 
+@storage.releasing_intermediates()
 def run_delivery_forecast(
     spark: SparkSession,
     input_dir: str,

@@ -2,14 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 from typing import Self
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_job_folders: ContextVar[list["_Intermediate"]] = ContextVar("job_folders")
+_local_folder_lock = Lock()
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its fully qualified form."""
@@ -81,8 +90,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlens-"))
-    return context.getCheckpointDir()
+    with _local_folder_lock:
+        return _folder_of_local_runs().name
+
+
+@cache
+def _folder_of_local_runs() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder where one machine runs everything, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="cartlens-", ignore_cleanup_errors=True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -90,7 +105,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(df.sparkSession))
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _checkpoint_folders[stored] = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    return stored
+
+
+def release_checkpoint(stored: DataFrame) -> None:
+    """Remove the files behind a result of :func:`checkpoint`, which cannot be read afterwards."""
+    if folder := _checkpoint_folders.pop(stored, None):
+        file_system, location = _resolve(stored.sparkSession, folder)
+        file_system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, requested: str | None, purpose: str, apart_from: str) -> str:
@@ -115,47 +139,71 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def write_intermediate(df: DataFrame, file_format: str) -> str:
-    """Write the rows to a new folder in the shared folder, which lasts as long as the application, and return it."""
-    path = fresh_folder(df.sparkSession, "intermediate")
-    df.write.save(path, file_format)
-    file_system, location = _resolve(df.sparkSession, path)
-    file_system.deleteOnExit(location)
-    return path
+    """Write the rows to a new folder in the shared folder, and return it.
+
+    It lasts until the :func:`releasing_intermediates` around the call ends, or else as long as the application.
+    """
+    folder = _Intermediate(df, file_format)
+    folder.join_job()
+    return folder.path
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends. Also decorates a job whose result reads none of them."""
+    folders = []
+    token = _job_folders.set(folders)
+    try:
+        yield
+    finally:
+        _job_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 class Workspace:
-    """The intermediate tables of one computation, which are removed from the shared folder when its block ends."""
+    """Intermediate tables that are removed one by one as a computation advances, and at the latest when it ends."""
 
     def __init__(self) -> None:
-        self._tables: list[tuple[DataFrame, str]] = []
+        self._folders: dict[DataFrame, _Intermediate] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.release(*(table for table, _ in self._tables))
+        self.release(*self._folders)
 
     def store(self, df: DataFrame) -> DataFrame:
         """Like :func:`materialize`, for rows that nothing reads after the block."""
-        path = write_intermediate(df, "parquet")
-        table = df.sparkSession.read.schema(df.schema).parquet(path)
-        self._tables.append((table, path))
+        folder = _Intermediate(df, "parquet")
+        table = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+        self._folders[table] = folder
         return table
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables early. Any that this workspace did not store are left alone."""
-        for table, path in self._take(tables):
-            file_system, location = _resolve(table.sparkSession, path)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a stored table outlive the block, because a returned result reads it."""
-        self._take([table])
+        self._folders.pop(table).join_job()
         return table
 
-    def _take(self, tables: Sequence[DataFrame]) -> list[tuple[DataFrame, str]]:
-        taken = [entry for entry in self._tables if any(entry[0] is table for table in tables)]
-        for entry in taken:
-            self._tables.remove(entry)
-        return taken
+
+class _Intermediate:
+    """A folder with a new, random name that holds some rows until it is removed or the application ends."""
+
+    def __init__(self, df: DataFrame, file_format: str) -> None:
+        self.path = fresh_folder(df.sparkSession, "intermediate")
+        df.write.save(self.path, file_format)
+        self._file_system, self._location = _resolve(df.sparkSession, self.path)
+        self._file_system.deleteOnExit(self._location)
+
+    def join_job(self) -> None:
+        _job_folders.get([]).append(self)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
