@@ -5,7 +5,6 @@ gradient or a histogram, and the summaries are merged in a tree. They are merged
 same bits however its tasks are scheduled or retried.
 """
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from cartlens.sources.storage import checkpoint
+from cartlens.sources.storage import checkpoint, release_checkpoint
 
 Block = SimpleNamespace
-"""A block's ``number``, its ``features`` with one row per example, its ``labels``, and what a learner adds."""
+"""A block's ``number``, and its rows' ``places`` (hashes of their keys), ``features``, ``labels`` and what is added."""
 
 Summary = TypeVar("Summary")
 
@@ -38,8 +37,6 @@ _ROWS_PER_BLOCK_UNIT = 4_000
 _MAX_CELLS_PER_BLOCK = 3_000_000
 # Up to this many blocks have a partition each. Beyond that they share partitions, and so tasks and summaries.
 _MAX_PARTITIONS = 8192
-# Only freshly imported libraries leave a worker with more old objects than this.
-_LIBRARY_OBJECTS = 20_000
 
 
 class PickledOnce:
@@ -61,17 +58,22 @@ class PickledOnce:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table of blocks in ``count`` partitions, checkpointed, and cached until the ``with`` around it ends."""
+    """A table of blocks in ``count`` partitions, checkpointed and cached until the ``with`` around it ends.
+
+    Attributes:
+        view: what a task makes of each stored block before it is used, so that several tables can share one copy.
+    """
 
     table: DataFrame
     count: int
+    view: Callable[[Block], Block] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, row_count: int, width: int) -> Self:
         """Deal rows of ``key``, ``features`` and ``label`` into blocks of about equal size.
 
         Hashes of the unique key decide a row's block and its place there. Each block is therefore a shuffled random
-        share of the rows, and the same whatever their storage order was.
+        share of the rows, and the same whatever their storage order was. Blocks are sized for ``width`` features.
         """
         block_rows = _MAX_CELLS_PER_BLOCK / (width + 1)
         wanted = max(math.sqrt(row_count / _ROWS_PER_BLOCK_UNIT), row_count / block_rows, 1)
@@ -80,9 +82,9 @@ class Blocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for index, run in enumerate(_runs_of(batches, 2 * block_rows)):
                 number = TaskContext.get().partitionId() + index * count
-                features = np.concatenate([as_matrix(batch["features"], width) for batch in run])
-                labels = np.concatenate([batch["label"].to_numpy() for batch in run])
-                yield _packed(number, Block(number=number, features=features, labels=labels))
+                features = np.concatenate([as_matrix(batch["features"], -1) for batch in run])
+                places, labels = (np.concatenate([batch[name] for batch in run]) for name in ("place", "label"))
+                yield _packed(number, Block(number=number, places=places, features=features, labels=labels))
 
         placed = rows.select(F.xxhash64("key").alias("place"), "features", "label")
         dealt = placed.repartition(count, "place").sortWithinPartitions("place")
@@ -95,12 +97,13 @@ class Blocks:
         self.release()
 
     def release(self) -> None:
-        """Drop the cached copy."""
-        self.table.unpersist()
+        """Drop the cached copy and the checkpoint."""
+        release_checkpoint(self.table.unpersist())
 
     def to_rows(self, expand: Callable[[Block], Iterable[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
         """The table of all the rows that ``expand`` makes of the blocks."""
-        return self.table.mapInArrow(lambda batches: chain.from_iterable(map(expand, _blocks_in(batches))), schema)
+        view = self.view
+        return self.table.mapInArrow(lambda rows: chain.from_iterable(map(expand, _blocks_in(rows, view))), schema)
 
     def map(self, change: Callable[[Block], Block]) -> Self:
         """The changed blocks, checkpointed and cached in their turn."""
@@ -109,9 +112,10 @@ class Blocks:
 
     def reduce(self, summarize: Callable[[Block], Summary], merge: Callable[[Sequence[Summary]], Summary]) -> Summary:
         """One pass: the merged summaries of all blocks, of which there must be at least one."""
+        view = self.view
 
         def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = map(summarize, _blocks_in(batches))
+            summaries = map(summarize, _blocks_in(batches, view))
             if (first := next(summaries, None)) is not None:
                 yield _packed(TaskContext.get().partitionId(), reduce(lambda *pair: merge(pair), summaries, first))
 
@@ -158,12 +162,9 @@ def _runs_of(batches: Iterable[pa.RecordBatch], rows: float) -> Iterator[list[pa
 
 
 @PickledOnce
-def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    # Workers collect garbage after each task. Unless the libraries are exempt, that takes longer than a pass.
-    if len(gc.get_objects(generation=2)) > _LIBRARY_OBJECTS:
-        gc.freeze()
-    for batch in batches:
-        yield from _unpacked(batch)
+def _blocks_in(batches: Iterable[pa.RecordBatch], view: Callable[[Block], Block] | None) -> Iterator[Block]:
+    stored = chain.from_iterable(map(_unpacked, batches))
+    return (block for block in map(view, stored) if len(block.labels)) if view else stored
 
 
 @PickledOnce

@@ -1,39 +1,33 @@
-"""Saving models in Spark ML's folder layout, so that ``PipelineModel.load`` reads them.
-
-Spark's own writers run a job with Python workers for each stage's line of metadata. These write the line directly.
-"""
-
-import json
-import time
-from typing import Any
+"""Saving models with Spark ML's own writers, so that ``PipelineModel.load`` reads them."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.param import Params
-from pyspark.ml.pipeline import PipelineModelWriter, PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import SparkSession
 
 from cartlens.sources import storage
 
-_METADATA = "metadata/part-00000"
+_COMPLETION_MARKER = "_SUCCESS"
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save a model in place of any earlier one at that path."""
-    _ModelWriter(model).overwrite().save(path)
+    """Save a model in place of any earlier one at that path, and then mark the save as complete."""
+    writer = model.write().overwrite()
+    writer.save(path)
+    storage.write_text(writer.sparkSession, f"{path}/{_COMPLETION_MARKER}", "")
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether :func:`save_model` has run to its end for this path."""
-    return storage.exists(spark, f"{path}/{_METADATA}")
+    return storage.exists(spark, f"{path}/{_COMPLETION_MARKER}")
 
 
 class StageWriter(DefaultParamsWriter):
     """Writes a :class:`~cartlens.ml.stages.LearnedStage` with its tables."""
 
     def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
         self.instance.save_tables(self.sparkSession, path)
-        _write_metadata(self.sparkSession, self.instance, {"state": self.instance.learned}, path)
 
 
 class StageReader(DefaultParamsReader):
@@ -43,26 +37,3 @@ class StageReader(DefaultParamsReader):
         stage = super().load(path)
         stage.load_tables(self.sparkSession, path)
         return stage
-
-
-class _ModelWriter(PipelineModelWriter):
-    """Writes the pipeline's own metadata last, so that a model whose save was cut off cannot be loaded."""
-
-    def saveImpl(self, path: str) -> None:
-        stages = self.instance.stages
-        for index, stage in enumerate(stages):
-            stage.save(PipelineSharedReadWrite.getStagePath(stage.uid, index, len(stages), f"{path}/stages"))
-        params = {"stageUids": [stage.uid for stage in stages], "language": "Python"}
-        _write_metadata(self.sparkSession, self.instance, params, path)
-
-
-def _write_metadata(spark: SparkSession, instance: Params, params: dict[str, Any], path: str) -> None:
-    metadata = {
-        "class": f"{type(instance).__module__}.{type(instance).__name__}",
-        "timestamp": int(time.time() * 1000),
-        "sparkVersion": spark.version,
-        "uid": instance.uid,
-        "paramMap": params,
-        "defaultParamMap": {},
-    }
-    storage.publish_text(spark, f"{path}/{_METADATA}", json.dumps(metadata))

@@ -1,5 +1,7 @@
 """Each learner on planted signal, against brute-force solutions and held-out rows."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -11,6 +13,7 @@ from cartlens.ml.ensemble import feature_importances
 from cartlens.ml.linear import LinearRegressor, LogisticClassifier
 from cartlens.ml.mllib import MllibLearner
 from cartlens.ml.neural import NeuralClassifier
+from cartlens.ml.newton import ConvergenceError
 from cartlens.ml.svm import SupportVectorClassifier, calibrate_scores, fourier_lift
 from cartlens.ml.training import Problem, TrainingSet, train_model
 from cartlens.ml.trees import ForestClassifier, ForestRegressor, TreeClassifier, TreeRegressor
@@ -30,7 +33,7 @@ CLASSIFIERS = [
     TreeClassifier(max_depth=6),
     ForestClassifier(n_estimators=8),
     BoostedClassifier(n_estimators=8, max_depth=4),
-    SupportVectorClassifier(max_iter=15),
+    SupportVectorClassifier(),
     NeuralClassifier(hidden_layer_sizes=(20, 20), learning_rate_init=0.02),
 ]
 
@@ -123,7 +126,7 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 
 
 @pytest.mark.parametrize("label", [0.0, 1.0])
-def test_one_extreme_row_does_not_keep_the_linear_machine_from_its_minimum(spark, caplog, label):
+def test_one_extreme_row_does_not_keep_the_linear_machine_from_its_minimum(spark, label):
     extreme = local_table(spark, [(-1, 0.0, 1e7, 1e5, label)], "key int, a double, b double, noise double, y double")
     table = planted(spark, lambda a, b: a + np.sin(9 * b) > -1, count=3000).union(extreme)
     with TrainingSet.prepare(table, CLASSIFICATION) as train:
@@ -131,7 +134,11 @@ def test_one_extreme_row_does_not_keep_the_linear_machine_from_its_minimum(spark
     problem = np.stack(rows.features), rows.label.to_numpy(), 1.0
     least = hinge_objective(hinge_minimiser(*problem), *problem)
     assert hinge_objective(np.array([*line["weights"], line["intercept"]]), *problem) < 1.002 * least
-    assert "not minimised" not in caplog.text
+
+
+def test_a_machine_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(ConvergenceError):
+        train_model(SupportVectorClassifier(max_iter=2), planted(spark, ring), CLASSIFICATION)
 
 
 def test_calibration_minimises_the_log_loss(spark):
@@ -197,3 +204,15 @@ def test_a_network_learns_from_averaged_partitions(spark, monkeypatch):
     model = train_model(NeuralClassifier(learning_rate_init=0.01), planted(spark, ring, count=3000), CLASSIFICATION)
     scored = outputs(model, planted(spark, ring, seed=1))
     assert np.mean(scored.y == scored.prediction) > 0.95
+
+
+@pytest.mark.parametrize(("rows", "block_count"), [(100, 1), (40_000, 4), (10**9, 4000)])
+def test_a_network_steps_by_the_given_batch_size_at_every_size(monkeypatch, rows, block_count):
+    def record(networks, rows_per_step, *_):
+        steps.append(rows_per_step)
+        return [np.ones(2), np.zeros(1), networks[0][1]]
+
+    steps, one_pass = [], SimpleNamespace(count=block_count, sum=lambda summarize: summarize(None))
+    monkeypatch.setattr(neural, "_train_block", record)
+    NeuralClassifier(max_passes=1).fit(SimpleNamespace(has_one_label=False, width=3, row_count=rows, blocks=one_pass))
+    assert set(steps) == {200}
