@@ -1,0 +1,68 @@
+"""One stored copy of the rows of a cross-validation, which tasks turn into each fold's training rows."""
+
+from collections import ChainMap
+from dataclasses import replace
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartlens.functions.names import named
+from cartlens.ml.blocks import Block, Blocks, PickledOnce
+from cartlens.ml.preparation import CategoryEncoder, Encoding, Filling, Scaling
+from cartlens.ml.training import Problem
+from cartlens.operators.columns import columns_of
+
+
+class FoldedRows:
+    """Blocks of unprepared rows: their numbers, the positions of their categories, and their fold. NaN is missing."""
+
+    def __init__(self, df: DataFrame, problem: Problem, fold_column: str) -> None:
+        self._numeric = [name for name in problem.features if name in columns_of(df, "numeric")]
+        text = [name for name in problem.features if name in columns_of(df, "text")]
+        encoding = CategoryEncoder(text).fit(df) if text else Encoding(widths={})
+        self._categories = _categories(encoding)
+        stored = [*self._numeric, *(f"{name}_position" for name in text), fold_column]
+        rows = encoding.transform(df).select(
+            named(problem.key).alias("key"),
+            F.array(*(F.coalesce(named(name).cast("double"), F.lit(np.nan)) for name in stored)).alias("features"),
+            named(problem.label).cast("double").alias("label"),
+        )
+        self._blocks = Blocks.of(rows, df.count(), len(self._numeric) + sum(map(len, self._categories.values())))
+
+    def without(self, fold: int, preparation: PipelineModel) -> Blocks:
+        """The rows of all other folds, with the features that a preparation learned from those gives them."""
+        stages = preparation.stages
+        fills = ChainMap(*(stage.learned["fills"] for stage in stages if isinstance(stage, Filling)))
+        scales = next((stage.learned["scales"] for stage in stages if isinstance(stage, Scaling)), {})
+        known = next((_categories(stage) for stage in stages if isinstance(stage, Encoding)), {})
+        medians, means, deviations = np.array([[fills[name], *scales[name]] for name in self._numeric]).reshape(-1, 3).T
+        encoded = [
+            (column, positions[fills[name]], np.array([positions[value] for value in known[name]]))
+            for column, (name, positions) in enumerate(self._categories.items(), len(medians))
+            if known[name]
+        ]
+
+        @PickledOnce
+        def prepared(block: Block) -> Block:
+            kept = block.features[:, -1] != fold
+            raw = block.features[kept]
+            numbers = raw[:, : len(medians)]
+            scaled = (np.where(np.isnan(numbers), medians, numbers) - means) / deviations
+            indicators = [np.nan_to_num(raw[:, [column]], nan=mode) == seen for column, mode, seen in encoded]
+            features = np.hstack([scaled, *indicators])
+            return Block(number=block.number, places=block.places[kept], features=features, labels=block.labels[kept])
+
+        return replace(self._blocks, view=prepared)
+
+    def release(self) -> None:
+        """Drop the stored copy."""
+        self._blocks.release()
+
+
+def _categories(encoding: Encoding) -> dict[str, dict[str, int]]:
+    """The position of each category by column, in order. There are as many as the model has indicators."""
+    columns = encoding.learned["widths"]
+    rows = encoding.categories.orderBy("position").collect() if columns else []
+    return {name: {row.value: row.position for row in rows if row.column_name == name} for name in columns}

@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -53,8 +53,14 @@ class TrainingSet:
     has_one_label: bool
 
     @classmethod
-    def prepare(cls, df: DataFrame, problem: Problem) -> Self:
-        """Learn the feature preparation from ``df``, which is read several times, and apply it."""
+    def prepare(
+        cls, df: DataFrame, problem: Problem, blocks_for: Callable[[PipelineModel], Blocks] | None = None
+    ) -> Self:
+        """Learn the feature preparation from ``df``, which is read several times, and apply it.
+
+        Args:
+            blocks_for: gives the prepared blocks if the rows are stored already; by default they are stored here.
+        """
         label = named(problem.label).cast("double")
         preparation, (row_count, mean, low, high) = run_concurrently(
             df.sparkSession,
@@ -63,7 +69,8 @@ class TrainingSet:
         )
         rows = preparation.transform(df).select(named(problem.key).alias("key"), "features", label.alias("label"))
         width = len(feature_names(preparation))
-        return cls(preparation, rows, Blocks.of(rows, row_count, width), width, row_count, mean or 0.0, low == high)
+        blocks = blocks_for(preparation) if blocks_for else Blocks.of(rows, row_count, width)
+        return cls(preparation, rows, blocks, width, row_count, mean or 0.0, low == high)
 
     def __enter__(self) -> Self:
         return self
