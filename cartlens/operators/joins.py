@@ -1,28 +1,38 @@
-"""An equi-join that stays balanced when single keys hold a large share of the rows.
+"""An equi-join that stays balanced when single keys hold, or multiply to, a large share of the rows.
 
-Adaptive execution splits skewed partitions only when both inputs come straight from a shuffle, and never on the right
-of a left join. The shop's joins mostly have an aggregate on one side or feed one, so hot keys are salted explicitly.
+Adaptive execution splits skewed partitions only when both inputs come straight from a shuffle, never on the right of a
+left join, and only by the size of their input. The shop's joins mostly have an aggregate on one side, feed one or
+multiply rows, so hot keys are salted explicitly.
 """
 
 import math
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cartlens.concurrency import run_concurrently
 from cartlens.functions.names import named, quoted
+from cartlens.sources.local import local_table
 
-# Fewer rows than this are no burden for one task, whatever their share.
-_MIN_HOT_ROWS = 10_000
-# However many partitions there are, a key with less than this share of the rows joins as usual.
-_MIN_HOT_SHARE = 0.001
-# Cutting a hot key finer than one fair share per salt evens out salts that hash to the same partition.
-_SALTS_PER_FAIR_SHARE = 8
-# Keeps the error of a sketch's counts below a tenth of the share that makes a key hot.
-_COUNTERS_PER_KEY = 20
+# A key is hot if it would fill half of a task's fair share of rows, within these bounds on a task's budget.
+_MIN_HOT_ROWS, _MAX_ROWS_PER_TASK = 10_000, 5_000_000
+# Cutting a hot key finer than one budget per salt evens out salts that hash to the same partition.
+_SALTS_PER_BUDGET = 4
+# Bounds the broadcast list of hot keys. A key that is not among so many heaviest is a tiny share, and joins as usual.
+_MAX_HOT_KEYS = 100_000
+# Against a unique side, a hot key has so many rows that this sample measures it to within a tenth.
+_SAMPLED_SHARE = 0.01
+# A broadcast side that repeats no key more often than this leaves the other side's tasks about even.
+_HARMLESS_REPEATS = 100
 
-_SALT, _MATCHED = "_salt", "_matched"
+_GRID, _SALT, _MATCHED = "_grid", "_salt", "_matched"
+
+
+class _Grid(NamedTuple):
+    """A hot key's left rows are dealt into ``left`` parts and its right rows into ``right``; each two parts meet."""
+
+    left: int
+    right: int
 
 
 def balanced_join(
@@ -37,34 +47,32 @@ def balanced_join(
 ) -> DataFrame:
     """The same rows as ``left.join(right, key, how)``, with each hot key spread over many tasks.
 
-    If the right side is small enough for Spark to broadcast, there is nothing to balance. Otherwise a pass over the
-    key column finds the hot keys of each side. Their rows are scattered, and their partners copied to every salt.
+    If the right side is small enough for Spark to broadcast and multiplies little, there is nothing to balance.
+    Otherwise a pass over the key columns weighs each key by the rows that it reads and makes.
 
     Args:
         unique: a side that is known to have one row per key, and so is not searched for hot keys.
         left_keys: a table with the same hot keys as ``left`` that is cheaper to scan, such as the one it came from.
-        right_keys: the same for ``right``.
+        right_keys: the same for ``right``; it must have no key that ``right`` lacks.
     """
-    if _fits_broadcast(right):
+    keys = {"left": left if left_keys is None else left_keys, "right": right if right_keys is None else right_keys}
+    keys["right"] = keys["right"].where(named(key).isNotNull())
+    if _fits_broadcast(right) and (unique or not _repeats_a_key_often(keys["right"], key)):
         return left.join(right, key, how)
-    left_keys, right_keys = left if left_keys is None else left_keys, right if right_keys is None else right_keys
-    hot_left, hot_right = run_concurrently(
-        left.sparkSession,
-        lambda: {} if unique == "left" else _hot_keys(left_keys, key),
-        lambda: {} if unique == "right" else _hot_keys(right_keys.where(named(key).isNotNull()), key),
-    )
-    if not hot_left and not hot_right:
+    grids = _hot_keys({side: rows for side, rows in keys.items() if side != unique}, key)
+    if not grids:
         return left.join(right, key, how)
 
-    salts = max([*hot_left.values(), *hot_right.values()])
-    scatter_left = named(key).isNull() | named(key).isin([value for value in hot_left if value is not None])
-    scatter_right = ~scatter_left & named(key).isin(list(hot_right))
+    ddl = f"_hot {left.schema[key].dataType.simpleString()}, {_GRID} struct<left: int, right: int>"
+    hot = F.broadcast(local_table(left.sparkSession, [(value, grid._asdict()) for value, grid in grids.items()], ddl))
     matchable = right.where(named(key).isNotNull()).withColumn(_MATCHED, F.lit(True))
-    joined = _salted(left, salts, scatter=scatter_left, copy=scatter_right).join(
-        _salted(matchable, salts, scatter=scatter_right, copy=scatter_left), [key, _SALT], how
+    # The hint keeps Spark from broadcasting a side, which would leave the hot rows where they are.
+    joined = _salted(left, key, hot, "left").hint("merge").join(
+        _salted(matchable, key, hot, "right").drop(_GRID), [key, _SALT], how
     )
     # A copied left row has partners under some salt, so the copies that found none are not unmatched rows.
-    return joined.where(F.col(_MATCHED).isNotNull() | ~scatter_right).drop(_SALT, _MATCHED)
+    is_copy = F.col(_GRID)["right"] > 1
+    return joined.where(F.col(_MATCHED).isNotNull() | ~is_copy).drop(_GRID, _SALT, _MATCHED)
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
@@ -73,44 +81,49 @@ def _fits_broadcast(df: DataFrame) -> bool:
     return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(df: DataFrame, key: str) -> dict[object, int]:
-    """The keys, null included, that would fill over half of a shuffle partition, with the salts each one needs."""
-    if _fits_broadcast(df):
+def _repeats_a_key_often(df: DataFrame, key: str) -> bool:
+    counts = df.groupBy(named(key).alias("key")).count()
+    return not counts.where(F.col("count") > _HARMLESS_REPEATS).isEmpty()
+
+
+def _hot_keys(sides: dict[str, DataFrame], key: str) -> dict[object, _Grid]:
+    """The keys, null included, that exceed a task's budget. A side that is not given has one row per key."""
+    if len(sides) == 1:
+        ((side, rows),) = sides.items()
+        if _fits_broadcast(rows):
+            return {}
+        sampled = rows.select(named(key).alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+        counts = sampled.withColumns({"left": F.lit(1.0), "right": F.lit(1.0), side: F.col("count") / _SAMPLED_SHARE})
+    else:
+        left, right = (rows.select(named(key).alias("key"), F.lit(side).alias("side")) for side, rows in sides.items())
+        per_side = (F.count_if(F.col("side") == side).cast("double").alias(side) for side in sides)
+        counts = left.union(right).groupBy("key").agg(*per_side)
+    load, total = F.greatest(F.col("left") * F.col("right"), "left", "right").alias("load"), Observation()
+    loads = counts.select("key", "left", "right", load).observe(total, F.sum("load").alias("load"))
+    heaviest = loads.where(F.col("load") > _MIN_HOT_ROWS).orderBy(F.desc("load")).take(_MAX_HOT_KEYS)
+    if not heaviest:
         return {}
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_share = max(1 / (2 * partitions), _MIN_HOT_SHARE)
-    rows, frequent = _frequent_keys(df, key, hot_share / 2)
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    budget = min(total.get["load"] / (2 * partitions), _MAX_ROWS_PER_TASK)
     return {
-        value: math.ceil(_SALTS_PER_FAIR_SHARE * partitions * count / rows)
-        for value, count in frequent.items()
-        if count > max(hot_share * rows, _MIN_HOT_ROWS)
+        row.key: _grid(row.left, row.right, math.ceil(_SALTS_PER_BUDGET * min(row.load / budget, 2 * partitions)))
+        for row in heaviest
+        if row.load > budget
     }
 
 
-def _frequent_keys(df: DataFrame, key: str, share: float) -> tuple[int, dict[object, int]]:
-    """The number of rows, and estimated counts of the most frequent keys, which are off by about ``share`` at most.
-
-    Each task sketches its own rows and reports only the keys that exceed that share there. Adding up those reports is
-    an ordinary aggregation, whereas the sketches themselves would all have to be merged in one task.
-    """
-    most = math.ceil(1 / share)
-    sketch = F.expr(f"approx_top_k({quoted(key)}, {most}, {_COUNTERS_PER_KEY * most})")
-    sketches = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), sketch.alias("sketch"))
-    total = F.struct(F.lit(None).alias("item"), F.col("rows").alias("count"))
-    report = F.concat(F.array(total), F.filter("sketch", lambda entry: entry["count"] > share * F.col("rows")))
-    counts = (
-        sketches.select(F.posexplode(report).alias("place", "entry"))
-        .groupBy((F.col("place") == 0).alias("is_total"), "entry.item")
-        .agg(F.sum("entry.count").alias("rows"))
-        .orderBy(F.desc("rows"))
-        .take(most + 1)
-    )
-    return sum(row.rows for row in counts if row.is_total), {row.item: row.rows for row in counts if not row.is_total}
+def _grid(left_rows: float, right_rows: float, salts: int) -> _Grid:
+    """The shape with about so many cells that copies the fewest rows."""
+    left_parts = min(max(round(math.sqrt(salts * left_rows / right_rows)), 1), salts) if right_rows else salts
+    return _Grid(left_parts, math.ceil(salts / left_parts))
 
 
-def _salted(df: DataFrame, salts: int, scatter: Column, copy: Column) -> DataFrame:
-    """Give scattered rows one of the salts, copied rows each of them, and all other rows salt 0."""
-    # A retried task must choose the same salts, so nothing is random. The partition id parts identical rows.
-    own_salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))
-    choices = F.when(copy, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(_SALT))
-    return df.withColumn(_SALT, F.when(scatter, own_salt).otherwise(0)).withColumn(_SALT, F.explode(choices))
+def _salted(df: DataFrame, key: str, hot: DataFrame, side: Literal["left", "right"]) -> DataFrame:
+    """Put each row into one part of its side, and copy it for every part of the other. Other keys have one cell."""
+    grid = F.coalesce(_GRID, F.struct(F.lit(1).alias("left"), F.lit(1).alias("right")))
+    gridded = df.join(hot, named(key).eqNullSafe(F.col("_hot")), "left").withColumn(_GRID, grid).drop("_hot")
+    # A retried task must choose the same parts, so nothing is random. The partition id parts identical rows.
+    own = F.pmod(F.xxhash64(*map(quoted, df.columns), F.spark_partition_id()), F.col(_GRID)[side])
+    part, width, cells = F.col(_SALT), F.col(_GRID)["right"], F.col(_GRID)["left"] * F.col(_GRID)["right"]
+    salts = F.sequence(part * width, (part + 1) * width - 1) if side == "left" else F.sequence(part, cells - 1, width)
+    return gridded.withColumn(_SALT, own).withColumn(_SALT, F.explode(salts))

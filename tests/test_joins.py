@@ -34,13 +34,15 @@ def test_rows_are_those_of_a_plain_join_wherever_the_hot_keys_are(spark, without
 
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 @pytest.mark.parametrize("identical_rows", [False, True])
-def test_no_task_gets_the_whole_hot_key(spark, without_broadcasts, hot_side, identical_rows):
+@pytest.mark.parametrize("declared", [False, True])
+def test_no_task_gets_the_whole_hot_key(spark, without_broadcasts, hot_side, identical_rows, declared):
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).otherwise(number).alias("key")
     skewed = spark.range(0, 150_000, numPartitions=64).select(key, (key if identical_rows else number).alias("a"))
     unique = spark.range(150_000).groupBy(number.alias("key")).count()
     left, right = (skewed, unique) if hot_side == "left" else (unique, skewed)
-    sizes = balanced_join(left, right, "key", "left").groupBy(F.spark_partition_id()).count()
+    unique_side = {"left": "right", "right": "left"}[hot_side] if declared else None
+    sizes = balanced_join(left, right, "key", "left", unique=unique_side).groupBy(F.spark_partition_id()).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert largest < total / 4
 
@@ -48,3 +50,15 @@ def test_no_task_gets_the_whole_hot_key(spark, without_broadcasts, hot_side, ide
 def test_a_small_right_side_is_broadcast_without_salts(spark):
     plan = executed_plan(balanced_join(keyed(spark, "a", {"x": 50_000}), keyed(spark, "b", {"x": 1}), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "100m"])
+def test_a_key_that_is_hot_only_by_multiplying_is_spread(spark, without_broadcasts, broadcast_limit):
+    key = F.when(F.col("id") < 4000, 0).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(200_000).select(key, F.col("id").alias(name)) for name in "ab")
+    overrides = {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with settings(spark, overrides):
+        per_task = balanced_join(left, right, "key").groupBy(F.spark_partition_id())
+        tasks = per_task.agg(F.count("*").alias("rows"), F.sum(F.col("a") * F.col("b")).alias("products")).toPandas()
+    assert tasks.rows.sum() == 4000**2 + 196_000 > 4 * tasks.rows.max()
+    assert tasks.products.sum() == sum(range(4000)) ** 2 + sum(n * n for n in range(4000, 200_000))
