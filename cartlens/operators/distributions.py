@@ -50,6 +50,11 @@ class Distribution:
         """The Gaussian density curve; see :func:`gaussian_densities`."""
         return gaussian_densities(self._values, points).drop("series")
 
+    def count_curve(self, bins: int, points: int = DENSITY_POINTS) -> DataFrame:
+        """The density curve as the ``frequency`` that it expects in a bin of :meth:`histogram` around each point."""
+        area = self._values.agg(F.sum("weight") * (F.max("value") - F.min("value")) / bins).first()[0]
+        return self.density(points).select("point", "x", (F.col("density") * double_literal(area)).alias("frequency"))
+
 
 def count_in_bins(values: DataFrame, layout: DataFrame) -> DataFrame:
     """Histograms of several series: ``bin``, ``lower_edge``, ``upper_edge`` and ``frequency``, empty bins included.

@@ -72,6 +72,11 @@ def delivery_time_density(orders: DataFrame) -> DataFrame:
     return _valid_delivery_days(orders).density()
 
 
+def delivery_time_count_curve(orders: DataFrame, bins: int = 30) -> DataFrame:
+    """:func:`delivery_time_density` on the scale of the histogram's bars."""
+    return _valid_delivery_days(orders).count_curve(bins)
+
+
 def estimated_vs_actual(orders: DataFrame) -> DataFrame:
     """Valid deliveries per pair of promised and actual days, with the common range of both axes."""
     axes = ("estimated_delivery_time", "delivery_time")

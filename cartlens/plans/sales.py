@@ -99,6 +99,11 @@ def price_density(items: DataFrame, products: DataFrame) -> DataFrame:
     return _sold_prices(items, products).density()
 
 
+def price_count_curve(items: DataFrame, products: DataFrame, bins: int = 50) -> DataFrame:
+    """:func:`price_density` on the scale of the histogram's bars."""
+    return _sold_prices(items, products).count_curve(bins)
+
+
 def customers_and_sellers_by_state(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """The number of customer rows and of seller rows in each state, ranked within each party. Ties go by state."""
     accounts = customers.select(F.lit("customer").alias("party"), F.col("customer_state").alias("state")).union(

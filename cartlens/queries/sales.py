@@ -56,6 +56,12 @@ def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.price_density(items, products)
 
 
+def price_count_curve(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """The density curve of sold prices, in items per bin of their histogram."""
+    items, products = read_tables(spark, data_dir, ["order_items", "products"]).values()
+    return sales.price_count_curve(items, products, bins)
+
+
 def customers_and_sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states, ranked by their customers and by their sellers."""
     customers, sellers = read_tables(spark, data_dir, ["customers", "sellers"]).values()

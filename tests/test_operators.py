@@ -140,3 +140,12 @@ def test_rows_are_numbered_across_ranges(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(table, "group", ["id"], "place").collect()
     assert len(numbered) == 3000 and all(row.place == row.id // 3 for row in numbered)
+
+
+def test_the_count_curve_is_on_the_scale_of_the_bars(spark):
+    values = local_table(spark, [(0.0,), (0.0,), (6.0,), (None,)], "x double")
+    curve = Distribution(values, "x").count_curve(bins=3, points=3).orderBy("point").collect()
+    bandwidth, bin_width = np.sqrt(12) * 3**-0.2, 2
+    kernel = {gap: np.exp(-((gap / bandwidth) ** 2) / 2) / (bandwidth * np.sqrt(2 * np.pi)) for gap in (0, 3, 6)}
+    heights = [2 * kernel[0] + kernel[6], 3 * kernel[3], kernel[0] + 2 * kernel[6]]
+    assert [row.frequency for row in curve] == pytest.approx([bin_width * height for height in heights])
