@@ -1,5 +1,6 @@
 """The cleaning job: raw tables in, a folder of typed, deduplicated, translated and filled tables out."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,15 +11,17 @@ from cartlens.functions.names import quoted
 from cartlens.operators.quality import count_rows
 from cartlens.plans.cleaning import clean_tables
 from cartlens.sources.catalog import STORAGE_ERRORS, CsvOptions, business_columns, discover_tables, save_tables
+from cartlens.sources.csv_files import empty_earlier_csv
 from cartlens.sources.local import local_table
 from cartlens.sources.schemas import SHOP_TABLES
-from cartlens.sources.storage import output_folder
+from cartlens.sources.storage import output_folder, read_text, releasing_intermediates, write_text
 
 _SUMMARY_DDL = (
     "table_name string, rows_read bigint, row_count bigint, column_count int, null_cells bigint, status string"
 )
 
 
+@releasing_intermediates()
 def run_cleaning(
     spark: SparkSession,
     input_dir: str,
@@ -29,7 +32,8 @@ def run_cleaning(
 ) -> DataFrame:
     """Clean the tables found in ``input_dir`` and write each as ``<table>.csv``, without its ``source_row``.
 
-    A table that cannot be read or written is logged and does not stop the others.
+    A table that cannot be read or written is logged and does not stop the others. If an earlier run wrote a table that
+    is now absent or unreadable, that output is replaced by an empty one.
 
     Args:
         names: the tables to look for; None for every table in the folder.
@@ -43,6 +47,7 @@ def run_cleaning(
     counters = {name: Observation() for name in cleaned}
     observed = {name: table.observe(counters[name], *_counts(table)) for name, table in cleaned.items()}
     written = save_tables(spark, observed, output_dir)
+    _empty_outdated_tables(spark, output_dir, set(cleaned), names)
 
     def summarize(name: str) -> tuple:
         table, status = cleaned[name], "written" if written[name] else "failed"
@@ -52,6 +57,15 @@ def run_cleaning(
     return local_table(spark, map(summarize, cleaned), _SUMMARY_DDL)
 
 
+def _empty_outdated_tables(spark: SparkSession, folder: str, current: set[str], names: Sequence[str] | None) -> None:
+    """Only tables that this job has written here, and that this run looked for, are its own to replace."""
+    record = f"{folder}/_tables.json"
+    earlier = set(json.loads(read_text(spark, record) or "[]"))
+    for name in earlier.intersection(earlier if names is None else names) - current:
+        empty_earlier_csv(spark, f"{folder}/{name}.csv")
+    write_text(spark, record, json.dumps(sorted(earlier | current)))
+
+
 def _counts(table: DataFrame) -> list[Column]:
     null_cells = sum(F.count_if(F.isnull(quoted(name))) for name in table.columns)
     return [F.count("*").alias("rows"), null_cells.alias("null_cells")]

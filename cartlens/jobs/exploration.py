@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cartlens.operators.correlation import correlation_matrix, ranked_correlatio
 from cartlens.operators.stacking import CountedTables
 from cartlens.plans import calendar, delivery, sales, satisfaction
 from cartlens.sources.catalog import CsvOptions, Tables, business_columns, discover_tables, missing_inputs
-from cartlens.sources.csv_files import write_report
+from cartlens.sources.csv_files import empty_earlier_csv, write_report
 from cartlens.sources.local import local_table
 from cartlens.sources.schemas import (
     CATEGORY,
@@ -27,12 +28,15 @@ from cartlens.sources.schemas import (
     SHOP_TABLES,
     SOURCE_ROW,
 )
-from cartlens.sources.storage import materialize, output_folder
+from cartlens.sources.storage import materialize, output_folder, releasing_intermediates
 
 log = logging.getLogger(__name__)
 
 # More than usual, because some reports only wait for a result that they share with another.
 _REPORTS_AT_A_TIME = 12
+_MUCH_READ = ("shop_orders", "order_items")
+
+_Inputs = Mapping[str, Callable[[], DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -52,9 +56,6 @@ _SERVICE = {
     "order_items": ["order_id", "order_item_id", "price", "freight_value"],
 }
 _BUSINESS_REPORTS = (
-    _Report("orders_by_month", calendar.orders_by_month, _PURCHASES),
-    _Report("orders_by_weekday", calendar.orders_by_weekday, _PURCHASES),
-    _Report("orders_by_hour", calendar.orders_by_hour, _PURCHASES),
     _Report("review_score_counts", satisfaction.review_score_counts, {"order_reviews": ["review_score"]}),
     _Report(
         "review_lag_by_score",
@@ -90,32 +91,59 @@ _BUSINESS_REPORTS = (
 )
 
 
+@releasing_intermediates()
 def run_exploration(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, csv: CsvOptions = CsvOptions()
 ) -> DataFrame:
     """Publish every report on the raw tables as ``<report>.csv``, and each table's statistics as ``stats_<table>.csv``.
 
     A table that cannot be loaded is logged and left out, and a report that needs an absent table or column is skipped.
+    What an earlier run wrote in its place is replaced by an empty report.
 
     Returns:
         One row per report with its ``status``, 'written' or 'skipped', and its ``row_count``.
     """
     output_dir = output_folder(spark, output_dir, "exploration", apart_from=input_dir)
     tables = discover_tables(spark, input_dir, SHOP_TABLES, csv)
+    inputs = _report_inputs(tables)
 
     def publish(report: _Report) -> tuple[str, str, int | None]:
         if missing := missing_inputs(tables, report.needs):
             log.warning("skipping %s, which needs %s", report.name, ", ".join(missing))
+            empty_earlier_csv(spark, f"{output_dir}/{report.name}.csv")
             return report.name, "skipped", None
-        rows = report.build(*(tables[name] for name in report.needs))
+        rows = report.build(*(inputs[name]() for name in report.needs))
         return report.name, "written", write_report(rows, f"{output_dir}/{report.name}.csv")
 
-    profiles = _profile_reports(tables, output_dir)
-    reports = [*profiles, *_service_reports(tables), *_product_reports(tables), *_BUSINESS_REPORTS]
+    reports = [*_profile_reports(tables, output_dir), *_service_reports(inputs), *_product_reports(tables)]
+    reports += [*_BUSINESS_REPORTS, *_calendar_reports(inputs)]
     summary = map_concurrently(spark, publish, reports, _REPORTS_AT_A_TIME)
     return local_table(spark, summary, "report string, status string, row_count bigint")
 
 
+def _report_inputs(tables: Tables) -> _Inputs:
+    """The tables as the business reports read them. Those that many need are narrowed and parsed only once."""
+
+    def prepared(name: str) -> DataFrame:
+        if name not in _MUCH_READ:
+            return tables[name]
+        needed = {*_SERVICE[name]}.union(*(report.needs.get(name, ()) for report in _BUSINESS_REPORTS))
+        columns = [column for column in tables[name].columns if column in needed]
+        return materialize(tables[name].select(*columns))
+
+    return {name: computed_once(partial(prepared, name)) for name in tables}
+
+
+def _calendar_reports(inputs: _Inputs) -> list[_Report]:
+    """The reports that share one count of the purchases."""
+    counts = computed_once(lambda: materialize(calendar.purchase_counts(inputs["shop_orders"]())))
+    return [
+        _Report("orders_by_month", lambda _: calendar.orders_by_month(counts()), _PURCHASES),
+        _Report("orders_by_weekday", lambda _: calendar.orders_by_weekday(counts()), _PURCHASES),
+        _Report("orders_by_hour", lambda _: calendar.orders_by_hour(counts()), _PURCHASES),
+    ]
+
+
 def _profile_reports(tables: Tables, output_dir: str) -> list[_Report]:
     """The reports that go table by table over whatever was loaded. Those on single columns share one scan."""
     business = business_columns(tables)
@@ -133,9 +161,13 @@ def _profile_reports(tables: Tables, output_dir: str) -> list[_Report]:
     ]
 
 
-def _service_reports(tables: Tables) -> list[_Report]:
+def _service_reports(inputs: _Inputs) -> list[_Report]:
     """The reports that share one join of orders, reviews and items."""
-    measures = computed_once(lambda: materialize(satisfaction.service_measures(*(tables[name] for name in _SERVICE))))
+
+    @computed_once
+    def measures() -> DataFrame:
+        return materialize(satisfaction.service_measures(*(inputs[name]() for name in _SERVICE)))
+
     return [
         _Report("satisfaction_correlations", lambda *_: satisfaction.satisfaction_correlations(measures()), _SERVICE),
         _Report("delivery_delay_by_score", lambda *_: satisfaction.delivery_delay_by_score(measures()), _SERVICE),
@@ -158,7 +190,11 @@ def _publish_per_table(statistics: DataFrame, tables: Tables, output_dir: str) -
     stored = materialize(statistics)
 
     def publish(name: str) -> None:
-        write_report(stored.where(F.col("table_name") == name).drop("table_name"), f"{output_dir}/stats_{name}.csv")
+        path = f"{output_dir}/stats_{name}.csv"
+        if name in tables and columns_of(tables[name], "numeric"):
+            write_report(stored.where(F.col("table_name") == name).drop("table_name"), path)
+        else:
+            empty_earlier_csv(stored.sparkSession, path)
 
-    map_concurrently(stored.sparkSession, publish, [name for name in tables if columns_of(tables[name], "numeric")])
+    map_concurrently(stored.sparkSession, publish, SHOP_TABLES)
     return stored

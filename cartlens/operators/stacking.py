@@ -123,7 +123,8 @@ class ColumnStack:
             table_name, name = self.labels[series]
             cells[table_name].append(f"{series}, CAST({quoted(name)} AS {self.value_type})")
         if not cells:
-            return local_table(session_of(self.tables), [], f"series int, value {self.value_type}")
+            weight = ", weight bigint" if self.is_counted else ""
+            return local_table(session_of(self.tables), [], f"series int, value {self.value_type}{weight}")
         return union_all(
             self.tables[table_name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (series, value)")
             for table_name, pairs in cells.items()

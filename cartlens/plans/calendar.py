@@ -23,24 +23,30 @@ def order_calendar(orders: DataFrame, weekday_names: Sequence[str] = WEEKDAY_NAM
     )
 
 
-def orders_by_month(orders: DataFrame) -> DataFrame:
-    """Orders per calendar month, in order. Months without orders are absent."""
-    counts = _count_orders(order_calendar(orders), "purchase_year", "purchase_month")
-    label = F.format_string("%04d-%02d", "purchase_year", "purchase_month")
-    return counts.select(label.alias("year_month"), "*").orderBy("year_month")
+def purchase_counts(orders: DataFrame) -> DataFrame:
+    """Orders per year, month, weekday and hour of their purchase: the small table that the three reports add up."""
+    fields = ("purchase_year", "purchase_month", "purchase_weekday", "purchase_hour")
+    counts = order_calendar(orders).groupBy(*fields).agg(F.count(fields[0]).alias("order_count"))
+    # Filtering on the count drops the null group; a filter on the time itself would parse it a second time.
+    return counts.where(F.col("order_count") > 0)
 
 
-def orders_by_weekday(orders: DataFrame, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> DataFrame:
-    """Orders on each of the seven weekdays, Monday first. A day without orders has a null count."""
-    counts = _count_orders(order_calendar(orders, weekday_names), "weekday_name")
-    return order_by_domain(counts, "weekday_name", weekday_names, position="purchase_weekday")
+def orders_by_month(counts: DataFrame) -> DataFrame:
+    """From :func:`purchase_counts`, the orders per calendar month, in order. Months without orders are absent."""
+    label = F.format_string("%04d-%02d", "purchase_year", "purchase_month").alias("year_month")
+    return _add_up(counts, "purchase_year", "purchase_month").select(label, "*").orderBy("year_month")
 
 
-def orders_by_hour(orders: DataFrame) -> DataFrame:
-    """Orders per hour of the day, in order. Hours without orders are absent."""
-    return _count_orders(order_calendar(orders), "purchase_hour").orderBy("purchase_hour")
+def orders_by_weekday(counts: DataFrame, weekday_names: Sequence[str] = WEEKDAY_NAMES) -> DataFrame:
+    """From :func:`purchase_counts`, the orders on each weekday, Monday first. A day without any has a null count."""
+    named_days = counts.withColumn("weekday_name", F.lit(list(weekday_names))[F.col("purchase_weekday")])
+    return order_by_domain(_add_up(named_days, "weekday_name"), "weekday_name", weekday_names, "purchase_weekday")
 
 
-def _count_orders(calendar: DataFrame, *fields: str) -> DataFrame:
-    # Filtering on the count drops the null group; a filter on the time itself would parse it a second time.
-    return calendar.groupBy(*fields).agg(F.count(fields[0]).alias("order_count")).where(F.col("order_count") > 0)
+def orders_by_hour(counts: DataFrame) -> DataFrame:
+    """From :func:`purchase_counts`, the orders per hour of the day, in order. Hours without orders are absent."""
+    return _add_up(counts, "purchase_hour").orderBy("purchase_hour")
+
+
+def _add_up(counts: DataFrame, *fields: str) -> DataFrame:
+    return counts.groupBy(*fields).agg(F.sum("order_count").alias("order_count"))

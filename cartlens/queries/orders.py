@@ -16,17 +16,17 @@ def order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of orders."""
-    return calendar.orders_by_month(_orders(spark, data_dir))
+    return calendar.orders_by_month(calendar.purchase_counts(_orders(spark, data_dir)))
 
 
 def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders on each day of the week, from Monday."""
-    return calendar.orders_by_weekday(_orders(spark, data_dir))
+    return calendar.orders_by_weekday(calendar.purchase_counts(_orders(spark, data_dir)))
 
 
 def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per hour of the day."""
-    return calendar.orders_by_hour(_orders(spark, data_dir))
+    return calendar.orders_by_hour(calendar.purchase_counts(_orders(spark, data_dir)))
 
 
 def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,11 @@ def delivery_time_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_time_density(_orders(spark, data_dir))
 
 
+def delivery_time_count_curve(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """The density curve of valid delivery days, in deliveries per bin of their histogram."""
+    return delivery.delivery_time_count_curve(_orders(spark, data_dir), bins)
+
+
 def estimated_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid deliveries per pair of promised and actual days."""
     return delivery.estimated_vs_actual(_orders(spark, data_dir))

@@ -68,11 +68,17 @@ def read_table(spark: SparkSession, folder: str, name: str, csv: CsvOptions = Cs
 
 
 def load_tables(spark: SparkSession, paths: Sequence[str], csv: CsvOptions = CsvOptions()) -> dict[str, DataFrame]:
-    """The tables at the given paths, named after their files. One that cannot be read is logged and left out."""
+    """The tables at the given paths, named after their files.
+
+    Each is read in full once, because damage can lie in any page of any part. One that fails is logged and left out.
+    """
 
     def try_read(path: str) -> DataFrame | None:
         try:
-            return _read(spark, path, csv)
+            table = _read(spark, path, csv)
+            if _is_parquet(path):
+                spark.read.parquet(path).write.save(format="noop", mode="append")
+            return table
         except STORAGE_ERRORS as error:
             log.warning("skipping %s: %s", path, _reason(error))
             return None

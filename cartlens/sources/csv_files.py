@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructField, S
 from cartlens.functions import csv_text
 from cartlens.functions.names import named
 from cartlens.functions.times import TIME_FORMAT
+from cartlens.sources import storage
 from cartlens.sources.csv_layout import CsvLayout, place_in_file
 from cartlens.sources.local import local_table
 
@@ -31,6 +32,20 @@ def write_report(df: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
+def empty_earlier_csv(spark: SparkSession, path: str) -> None:
+    """For an output that this run has no rows for: if an earlier run wrote it, replace it by just its header."""
+    if storage.exists(spark, f"{path}/_SUCCESS"):
+        header = spark.read.options(**_DIALECT, multiLine=True).csv(path).schema
+        write_csv(local_table(spark, [], header.toDDL()), path)
+
+
+def with_inferred_types(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give text columns the narrowest type that holds all their values, with the usual null tokens as null."""
+    fields = {name: csv_text.null_if_missing(named(name)) for name in columns}
+    types = _infer_types(text, fields) if fields else {}
+    return text.withColumns({name: csv_text.parse_field(fields[name], types[name]) for name in columns})
+
+
 def read_written_csv(spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only empty text changes: it returns as null.
 

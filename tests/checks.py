@@ -23,11 +23,15 @@ def run_sql(sql, folder):
     return connection.execute(sql)
 
 
+def column_types(result):
+    """The names and Spark types of the columns of a DuckDB result."""
+    return [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
+
+
 def assert_matches_sql(df, sql, folder):
     """The DataFrame has the statement's column names, types and rows."""
     expected = run_sql(sql, folder)
-    types = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description]
-    assert df.dtypes == types
+    assert df.dtypes == column_types(expected)
     assert_same_rows(df.collect(), expected.fetchall())
 
 
