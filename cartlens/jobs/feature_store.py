@@ -19,71 +19,84 @@ from cartlens.plans.features import (
 )
 from cartlens.sources import storage
 from cartlens.sources.batch_table import BatchTable, ddl_of
-from cartlens.sources.catalog import Tables
+from cartlens.sources.catalog import Tables, locate_tables
 
 log = logging.getLogger(__name__)
 
 REVIEW_CUTOFF = datetime(2022, 10, 1)
 
+_LOADED = {name: f"loaded_{name}" for name in REVIEW_TOTALS}
+
 
 class FeatureStore:
     """Keeps the sums and counts behind each order's features, to which a batch of reviews can simply be added.
 
-    The first load is version 0, and every merge adds a version that upserts the orders it has touched. A version counts
-    once its commit record, which holds the renewed medians, is in place. Until then readers see the version before it,
-    and repeating the merge replaces whatever was left half done. There must be only one writer at a time.
+    A load starts a table of totals, and every merge adds a version that upserts the orders it has changed. The totals
+    of the load are kept apart, so that the merged part can be replaced. A version counts once its commit record, which
+    holds the renewed medians, is in place. Until then readers see the version before it, and repeating the step
+    replaces whatever was left half done. There must be only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
 
-    def is_loaded(self) -> bool:
-        """Whether the first load has been completed."""
-        return self._last_commit() is not None
+    def is_loaded(self, source: str = "") -> bool:
+        """Whether the last completed load was from this source."""
+        return (self._last_commit() or {}).get("source") == source
+
+    def load(self, tables: Tables, source: str = "") -> None:
+        """Fill the store from orders, items, products and the reviews known so far, in place of any other source.
 
-    def load(self, tables: Tables) -> None:
-        """Fill the empty store from orders, items, products and the reviews known so far."""
-        if self.is_loaded():
+        Args:
+            source: what identifies the state of those tables.
+        """
+        if self.is_loaded(source):
             raise FileExistsError(f"{self._folder} holds a feature store already")
-        totals = order_totals(tables).withColumn("revised", F.lit(False))
-        self._commit(totals, {"version": 0, "columns": ddl_of(totals), "merged": []})
+        totals = order_totals(tables).withColumns({loaded: F.col(name) for name, loaded in _LOADED.items()})
+        version = (self._last_commit() or {"version": -1})["version"] + 1
+        commit = {"version": version, "loaded_as": version, "source": source, "columns": ddl_of(totals), "merged": []}
+        self._commit(totals, commit)
 
-    def merge_reviews(self, reviews: DataFrame, batch_id: str | None = None) -> bool:
+    def merge_reviews(self, reviews: DataFrame, batch_id: str | None = None, *, replace: bool = False) -> bool:
         """Add a batch of reviews to their orders and renew the medians. Returns False if it was merged before.
 
         Args:
             batch_id: what identifies the batch; by default a digest of its rows, whatever their order.
+            replace: whether the batch holds all reviews since the load, and so takes the place of earlier batches.
         """
         last = self._required_commit()
         batch_id = batch_id or _digest(reviews)
-        if batch_id in last["merged"]:
+        if last["merged"] == [batch_id] or (batch_id in last["merged"] and not replace):
             log.info("batch %s was merged already", batch_id)
             return False
         earlier = {name: f"earlier_{name}" for name in REVIEW_TOTALS}
         stored = self._totals(last).withColumnsRenamed(earlier)
-        touched = with_review_totals(stored, reviews, how="inner").withColumns(
-            {**{name: F.col(name) + F.col(earlier[name]) for name in REVIEW_TOTALS}, "revised": F.lit(True)}
+        start, how, kept = (_LOADED, "left", []) if replace else (earlier, "inner", last["merged"])
+        totals = with_review_totals(stored, reviews, how).withColumns(
+            {name: F.col(name) + F.col(start[name]) for name in REVIEW_TOTALS}
         )
-        self._commit(touched, last | {"version": last["version"] + 1, "merged": [*last["merged"], batch_id]})
+        changed = totals.where(F.array(*REVIEW_TOTALS) != F.array(*earlier.values()))
+        self._commit(changed, last | {"version": last["version"] + 1, "merged": [*kept, batch_id]})
         return True
 
     def features(self) -> DataFrame:
         """The current features, with ``revised`` marking the orders that a merge has touched."""
         last = self._required_commit()
-        return fill_values(features_from_totals(self._totals(last), "revised"), last["medians"])
+        revised = (F.col("review_rows") > F.col(_LOADED["review_rows"])).alias("revised")
+        return fill_values(features_from_totals(self._totals(last), revised), last["medians"])
 
     def _commit(self, changed_totals: DataFrame, commit: dict) -> None:
-        self._table(commit).upsert(changed_totals, "order_id", commit["version"])
+        self._table(commit).upsert(changed_totals, "order_id", commit["version"] - commit["loaded_as"])
         medians = column_medians(features_from_totals(self._totals(commit)), REVIEW_FEATURES)
         record = json.dumps(commit | {"medians": medians})
         storage.publish_text(self._spark, f"{self._folder}/commits/{commit['version']:010d}.json", record)
 
     def _totals(self, commit: dict) -> DataFrame:
-        return self._table(commit).upserted("order_id", before=commit["version"] + 1)
+        return self._table(commit).upserted("order_id", before=commit["version"] - commit["loaded_as"] + 1)
 
     def _table(self, commit: dict) -> BatchTable:
-        return BatchTable(self._spark, f"{self._folder}/totals", commit["columns"])
+        return BatchTable(self._spark, f"{self._folder}/totals/{commit['loaded_as']:010d}", commit["columns"])
 
     def _last_commit(self) -> dict | None:
         records = storage.glob(self._spark, f"{self._folder}/commits/*.json")
@@ -96,12 +109,14 @@ class FeatureStore:
         return last
 
 
+@storage.releasing_intermediates()
 def refresh_order_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, cutoff: datetime = REVIEW_CUTOFF
 ) -> DataFrame:
     """Load a feature store with the reviews answered before ``cutoff``, then merge all others as one late batch.
 
-    Running it again on the same output folder completes whichever of the two steps is unfinished, and no more.
+    Running it again on the same output folder does only what is unfinished or out of date. If the late reviews have
+    changed, they replace the earlier late batch. If the cutoff or anything in the load has, the store is loaded anew.
 
     Returns:
         The features of the complete tables, with ``revised`` marking the orders that the late batch touched.
@@ -110,9 +125,12 @@ def refresh_order_features(
     tables = read_feature_inputs(spark, input_dir)
     reviews = tables["order_reviews"]
     answered_early = F.col("review_answer_timestamp") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    if not store.is_loaded():
-        store.load(tables | {"order_reviews": reviews.where(answered_early)})
-    store.merge_reviews(reviews.where(~answered_early.eqNullSafe(True)))
+    early, paths = reviews.where(answered_early), locate_tables(spark, input_dir)
+    others = [storage.fingerprint(spark, paths[name]) for name in tables if name != "order_reviews"]
+    source = "\n".join([cutoff.isoformat(), *others, _digest(early)])
+    if not store.is_loaded(source):
+        store.load(tables | {"order_reviews": early}, source)
+    store.merge_reviews(reviews.where(~answered_early.eqNullSafe(True)), replace=True)
     return store.features()
 
 
