@@ -1,6 +1,7 @@
 """A Parquet table that grows by numbered batches, for writers that may stop and repeat a batch."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from cartlens.operators.cleaning import dedup_by_key
 from cartlens.sources import storage
 from cartlens.sources.local import local_table
 
-# In a table of upserts, every batch whose number is a multiple of this holds all rows, so readers can start there.
+# Every so many batches, one folder takes in the rows of those before it, so that readers can skip them.
 _SNAPSHOT_INTERVAL = 32
 
 
@@ -22,7 +23,11 @@ def ddl_of(df: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """One ``batch=<number>`` folder per batch. Readers see only the batches whose write has finished."""
+    """One ``batch=<number>`` folder per batch, numbered from 0 without gaps. Readers see only finished writes.
+
+    A table is built by only one of :meth:`write`, :meth:`append` and :meth:`upsert`, and read by :meth:`latest`,
+    :meth:`appended` or :meth:`upserted` respectively. None of these lists or reads all folders.
+    """
 
     spark: SparkSession
     path: str
@@ -30,51 +35,68 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows as the given batch, in place of whatever an earlier attempt at that batch left."""
-        rows.to(StructType.fromDDL(self.ddl)).write.parquet(self._folder(batch), mode="overwrite")
+        self._conformed(rows).write.parquet(self._folder(batch), mode="overwrite")
+
+    def append(self, rows: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Store further rows. The last of every 32 batches holds all 32, the last of every 1,024 all those, and so on.
+
+        Args:
+            merge: is applied to the rows of each folder, for example to remove repeats.
+        """
+        earlier = self._read(_covering(batch, first=batch + 1 - _batches_held(batch))).drop("batch")
+        self.write(merge(earlier.unionByName(self._conformed(rows))), batch)
 
     def upsert(self, rows: DataFrame, key: str, batch: int) -> None:
-        """Store rows that replace those with the same key, null included. Batches are numbered from 0 without gaps.
+        """Store rows that replace those with the same key, null included.
 
         ``rows`` must hold a key only once, and may be read twice.
         """
         if batch > 0 and batch % _SNAPSHOT_INTERVAL == 0:
-            rows = _overlaid(self.upserted(key, before=batch), rows.to(StructType.fromDDL(self.ddl)), key)
+            rows = _overlaid(self.upserted(key, before=batch), self._conformed(rows), key)
         self.write(rows, batch)
 
-    def finished_batches(self) -> list[int]:
-        """The numbers of the completely written batches, ascending."""
-        markers = storage.glob(self.spark, f"{self._folder('*')}/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+    def batch_count(self) -> int:
+        """The number of completely written batches, found by doubling and halving."""
+
+        def is_missing(batch: int) -> bool:
+            return not storage.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+
+        limit = 1
+        while not is_missing(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2, key=is_missing)
 
     def batch(self, batch: int) -> DataFrame:
         """The rows of one finished batch."""
         return self._read([batch]).drop("batch")
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last finished batch, or of the last one numbered below ``before``."""
-        return self._read(self._batches_before(before)[-1:]).drop("batch")
+        """The rows of the last finished batch, or of the one just below ``before``."""
+        return self._read(range(self._count(before))[-1:]).drop("batch")
 
     def appended(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those numbered below ``before``."""
-        return self._read(self._batches_before(before)).drop("batch")
+        return self._read(_covering(self._count(before))).drop("batch")
 
     def upserted(self, key: str, before: int | None = None) -> DataFrame:
         """The table that :meth:`upsert` has built up, or had before the batch ``before``.
 
         The bulk of it, in the last snapshot, is only filtered by the later keys instead of being regrouped.
         """
-        batches = self._batches_before(before)
-        snapshots = [batch for batch in batches if batch % _SNAPSHOT_INTERVAL == 0]
-        snapshot = self._read(snapshots[-1:]).drop("batch")
-        changes = [batch for batch in batches if batch > max(snapshots, default=-1)]
+        count = self._count(before)
+        batches = range(max(count - 1, 0) // _SNAPSHOT_INTERVAL * _SNAPSHOT_INTERVAL, count)
+        snapshot, changes = self._read(batches[:1]).drop("batch"), batches[1:]
         if not changes:
             return snapshot
         changed = self._read(changes)
         newest = dedup_by_key(changed, [key], -F.col("batch")) if len(changes) > 1 else changed
         return _overlaid(snapshot, newest.drop("batch"), key)
 
-    def _batches_before(self, limit: int | None) -> list[int]:
-        return [batch for batch in self.finished_batches() if limit is None or batch < limit]
+    def _count(self, before: int | None) -> int:
+        return self.batch_count() if before is None else before
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.ddl))
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
         ddl = f"{self.ddl}, batch bigint"
@@ -82,10 +104,27 @@ class BatchTable:
             return local_table(self.spark, [], ddl)
         return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*map(self._folder, batches))
 
-    def _folder(self, batch: int | str) -> str:
+    def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
+def _batches_held(batch: int) -> int:
+    """How many appended batches, its own being the last, the folder of a batch holds."""
+    held = 1
+    while (batch + 1) % (held * _SNAPSHOT_INTERVAL) == 0:
+        held *= _SNAPSHOT_INTERVAL
+    return held
+
+
+def _covering(count: int, first: int = 0) -> list[int]:
+    """The few folders that hold each appended batch from ``first`` up to ``count`` once."""
+    folders = []
+    while count > first:
+        folders.append(count - 1)
+        count -= _batches_held(count - 1)
+    return folders
+
+
 def _overlaid(older: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     replaced = newer.select(F.col(key).alias("_replaced"))
     return older.join(replaced, F.col(key).eqNullSafe(F.col("_replaced")), "left_anti").unionByName(newer)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.plans.cleaning import with_english_category
-from cartlens.sources.batch_table import BatchTable
+from cartlens.sources.batch_table import BatchTable, ddl_of
 from cartlens.sources.catalog import read_table
 from cartlens.sources.schemas import CATEGORY, ENGLISH_CATEGORY, PRODUCT_MEASURES, SOURCE_ROW
 from cartlens.sources.storage import materialize, output_folder
-from cartlens.streaming.runner import first_arrivals, read_stream, run_batches, run_into_table
+from cartlens.streaming.runner import first_arrivals, read_stream, run_batches
 
 _CATALOGUE_DDL = ", ".join(
     [
@@ -25,7 +25,9 @@ def stream_clean_reviews(
     """Add each review row that has not been seen before, with typed times, to a stored table, and return that."""
     output_dir = output_folder(spark, output_dir, "clean-reviews", apart_from=input_dir)
     reviews = read_stream(spark, input_dir, "order_reviews", files_per_batch)
-    return run_into_table(first_arrivals(reviews), f"{output_dir}/clean_reviews").appended()
+    table = BatchTable(spark, f"{output_dir}/clean_reviews", ddl_of(reviews))
+    run_batches(first_arrivals(reviews), table.path, table.append)
+    return table.appended()
 
 
 def stream_upsert_products(
@@ -47,5 +49,5 @@ def stream_upsert_products(
     winners = products.groupBy("product_id").agg(
         F.min_by(F.struct("*"), SOURCE_ROW).alias("first"), F.count("*").alias("rows_seen")
     )
-    run_batches(winners.select("first.*", "rows_seen"), catalogue, upsert)
+    run_batches(winners.select("first.*", "rows_seen"), catalogue.path, upsert)
     return catalogue.upserted("product_id")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cartlens.functions.times import year_month
 from cartlens.operators.columns import columns_of
 from cartlens.operators.ranking import order_by_domain
-from cartlens.sources.batch_table import BatchTable
+from cartlens.sources.batch_table import BatchTable, ddl_of
 from cartlens.sources.schemas import PURCHASED
-from cartlens.sources.storage import output_folder
-from cartlens.streaming.runner import first_arrivals, read_stream, run_batches, run_into_table
+from cartlens.sources.storage import materialize, output_folder
+from cartlens.streaming.runner import first_arrivals, read_stream, run_batches
 
 
 def stream_orders_by_month(
@@ -29,7 +29,7 @@ def stream_orders_by_month(
 
     orders = read_stream(spark, input_dir, "shop_orders", files_per_batch)
     purchases = orders.select("order_id", year_month(F.col(PURCHASED)).alias("year_month")).na.drop()
-    run_batches(first_arrivals(purchases), counts, add_to_counts)
+    run_batches(first_arrivals(purchases), counts.path, add_to_counts)
     return counts.latest()
 
 
@@ -52,5 +52,7 @@ def stream_item_profile(
             F.max("value").alias("max_value"),
         )
     )
-    stored = run_into_table(profile, f"{output_dir}/item_profile").upserted("column_name")
+    table = BatchTable(spark, f"{output_dir}/item_profile", ddl_of(profile))
+    run_batches(profile, table.path, lambda changed, batch: table.upsert(materialize(changed), "column_name", batch))
+    stored = table.upserted("column_name")
     return order_by_domain(stored, "column_name", columns).drop("position").na.fill(0, ["value_count", "null_count"])

@@ -1,14 +1,15 @@
 """Matching a stream of reviews with a stream of orders, whichever comes first and however far apart.
 
 A stream-stream join without a watermark would keep every review in its state for ever, and all reviews of one order
-in one task. Here only the reviews that had to wait are kept, and each batch is matched by a join that spreads hot keys.
+in one task. Here the state holds one row per order, and a batch looks up only the orders that it mentions. Reviews
+wait in a table until their order comes and then leave it, so a batch costs its own rows and those still waiting.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators.joins import balanced_join
-from cartlens.plans.delivery import delivery_delay, per_order
+from cartlens.plans.delivery import delivery_delay
 from cartlens.plans.satisfaction import days_to_review
 from cartlens.sources.batch_table import BatchTable
 from cartlens.sources.schemas import PURCHASED, REVIEWED
@@ -17,6 +18,7 @@ from cartlens.streaming.runner import read_stream, run_batches
 
 _REVIEW_COLUMNS = ("review_id", "order_id", "review_score", REVIEWED)
 _REVIEW_DDL = "review_id string, order_id string, review_score bigint"
+_ORDER_FACTS = (PURCHASED, "delivery_delay", "is_order")
 
 
 def stream_review_lag(
@@ -27,46 +29,30 @@ def stream_review_lag(
     Repeated reviews stay, and a resent order does not multiply them. Returns all matches so far.
     """
     output_dir = output_folder(spark, output_dir, "review-lag", apart_from=input_dir)
+    match_ddl = f"{_REVIEW_DDL}, days_to_review bigint, delivery_delay bigint"
+    matches = BatchTable(spark, f"{output_dir}/review_lag", match_ddl)
+    # Two folders take turns, so a repeated batch still finds what was waiting before it.
+    waiting = BatchTable(spark, f"{output_dir}/waiting_reviews", f"{_REVIEW_DDL}, {REVIEWED} timestamp_ntz")
+
+    def add_batch(arrivals: DataFrame, batch: int) -> None:
+        arrivals = materialize(arrivals)
+        known_orders = arrivals.where("is_order").select("order_id", *_ORDER_FACTS)
+        open_reviews = arrivals.where("is_review").select(*_REVIEW_COLUMNS)
+        if batch > 0:
+            open_reviews = open_reviews.unionByName(waiting.batch((batch - 1) % 2))
+        looked_up = materialize(balanced_join(open_reviews, known_orders, "order_id", "left", unique="right"))
+        waiting.write(looked_up.where("is_order IS NULL"), batch % 2)
+        matches.append(looked_up.where("is_order").select("*", days_to_review()), batch)
+
     orders = read_stream(spark, input_dir, "shop_orders", files_per_batch)
     reviews = read_stream(spark, input_dir, "order_reviews", files_per_batch).where(F.col("order_id").isNotNull())
-    arrivals = orders.select("order_id", PURCHASED, delivery_delay(), F.lit(True).alias("is_order")).unionByName(
-        reviews.select(*_REVIEW_COLUMNS, F.lit(False).alias("is_order")), allowMissingColumns=True
+    # The aggregation emits an order's stored facts in every batch that holds the order or one of its reviews.
+    mentioned = (
+        orders.select("order_id", PURCHASED, delivery_delay(), F.lit(True).alias("is_order"))
+        .unionByName(reviews.select("order_id"), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(*(F.max(name).alias(name) for name in _ORDER_FACTS))
     )
-    matcher = _Matcher(spark, output_dir)
-    run_batches(arrivals, matcher.matches, matcher.add_batch)
-    return matcher.matches.appended()
-
-
-class _Matcher:
-    """Three tables that only grow. A batch reads only what earlier batches wrote, so it can be repeated."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        order_ddl = f"order_id string, {PURCHASED} timestamp_ntz, delivery_delay bigint"
-        match_ddl = f"{_REVIEW_DDL}, days_to_review bigint, delivery_delay bigint"
-        self._orders = BatchTable(spark, f"{folder}/known_orders", order_ddl)
-        self._early_reviews = BatchTable(spark, f"{folder}/early_reviews", f"{_REVIEW_DDL}, {REVIEWED} timestamp_ntz")
-        self.matches = BatchTable(spark, f"{folder}/review_lag", match_ddl)
-
-    def add_batch(self, arrivals: DataFrame, batch: int) -> None:
-        orders = per_order(arrivals.where("is_order"), PURCHASED, "delivery_delay")
-        earlier_orders = self._earlier_orders(arrivals, batch)
-        self._orders.write(orders.join(earlier_orders, "order_id", "left_anti"), batch)
-        new_orders = self._orders.batch(batch)
-
-        known_orders = earlier_orders.unionByName(new_orders).withColumn("is_known", F.lit(True))
-        reviews = arrivals.where("NOT is_order").select(*_REVIEW_COLUMNS)
-        looked_up = materialize(balanced_join(reviews, known_orders, "order_id", "left", unique="right"))
-        self._early_reviews.write(looked_up.where("is_known IS NULL"), batch)
-
-        # An order is new in exactly one batch, so each early review is released exactly once.
-        early_reviews = self._early_reviews.appended(before=batch)
-        released = balanced_join(early_reviews, new_orders, "order_id", unique="right")
-        matched = looked_up.where("is_known").drop("is_known").unionByName(released)
-        self.matches.write(matched.select("*", days_to_review()), batch)
-
-    def _earlier_orders(self, arrivals: DataFrame, batch: int) -> DataFrame:
-        """The stored orders that the batch mentions. For a small batch the history is only scanned, not shuffled."""
-        history = self._orders.appended(before=batch)
-        if batch == 0:
-            return history
-        return materialize(history.join(arrivals.select("order_id").distinct(), "order_id", "left_semi"))
+    arriving = reviews.select(*_REVIEW_COLUMNS, F.lit(True).alias("is_review"))
+    run_batches(mentioned.unionByName(arriving, allowMissingColumns=True), matches.path, add_batch)
+    return matches.appended()

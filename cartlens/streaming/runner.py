@@ -5,15 +5,13 @@ continues from its checkpoint, whether the last run ended or was cut off. No job
 resent row must be handled correctly however late it is; state therefore lives in RocksDB instead of on the heap.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartlens.functions.names import quoted
 from cartlens.sources import storage
-from cartlens.sources.batch_table import BatchTable, ddl_of
 from cartlens.sources.catalog import type_table
 from cartlens.sources.schemas import raw_schema
 
@@ -44,36 +42,33 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 
-    ``dropDuplicates`` would shuffle every copy of a row to the same task. An aggregation merges the copies before the
-    shuffle, and a row is new when the first and the last batch that saw it are the same. ``current_timestamp`` tells
-    batches apart: it is fixed per batch and kept in the checkpoint.
+    Copies are thinned out within each task first, so that a row which is resent very often does not flood the one
+    task that holds its state.
     """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*map(quoted, stream.columns))
-    return seen.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
 
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-def run_batches(stream: DataFrame, table: BatchTable, write_batch: Callable[[DataFrame, int], None]) -> None:
+    return stream.mapInArrow(distinct, stream.schema.toNullable()).dropDuplicates()
+
+
+def run_batches(stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None]) -> None:
     """Hand the new or updated rows of each available batch to ``write_batch``, which must be safe to repeat.
 
     Args:
-        table: the table that the batches end up in. The checkpoint is kept inside it, so the two stay together.
+        folder: where the batches end up. The checkpoint is kept inside it, so the two stay together.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(availableNow=True)
+    write_and_tidy = storage.releasing_intermediates()(write_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy).trigger(availableNow=True)
     with _default_settings(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
+        query = writer.start(checkpointLocation=f"{folder}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_into_table(stream: DataFrame, path: str) -> BatchTable:
-    """Store the new or updated rows of each available batch as they are."""
-    table = BatchTable(stream.sparkSession, path, ddl_of(stream))
-    run_batches(stream, table, table.write)
-    return table
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""

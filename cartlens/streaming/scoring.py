@@ -2,6 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.ml.linear import LinearRegressor
 from cartlens.ml.persistence import is_saved, save_model
@@ -14,7 +15,10 @@ from cartlens.sources.batch_table import BatchTable
 from cartlens.sources.catalog import read_table, read_tables
 from cartlens.streaming.runner import first_arrivals, read_stream, run_batches
 
+_MAX_PUSHED_IDS = 1000
 
+
+@storage.releasing_intermediates()
 def stream_delivery_scoring(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -27,20 +31,27 @@ def stream_delivery_scoring(
     output_dir = storage.output_folder(spark, output_dir, "delivery-scoring", apart_from=input_dir)
     forecasts = BatchTable(spark, f"{output_dir}/forecasts", "order_id string, predicted_days double")
     items, products = read_tables(spark, input_dir, ["order_items", "products"]).values()
-    baskets = storage.materialize(cleaned_basket_features(items, products))
+    baskets = storage.materialize(cleaned_basket_features(items, products).orderBy("order_id"))
     model = _saved_model(spark, input_dir, baskets, f"{output_dir}/model")
     if model is None:
         return forecasts.appended()
 
     def score(new_orders: DataFrame, batch: int) -> None:
-        scored = model.transform(storage.materialize(new_orders).join(baskets, "order_id"))
-        forecasts.write(scored.withColumnRenamed("prediction", "predicted_days"), batch)
+        new_orders = storage.materialize(new_orders)
+        scored = model.transform(new_orders.join(_baskets_near(baskets, new_orders), "order_id"))
+        forecasts.append(scored.withColumnRenamed("prediction", "predicted_days"), batch)
 
     orders = read_stream(spark, input_dir, "shop_orders", files_per_batch)
-    run_batches(first_arrivals(orders.select("order_id", estimated_delivery_time())), forecasts, score)
+    run_batches(first_arrivals(orders.select("order_id", estimated_delivery_time())), forecasts.path, score)
     return forecasts.appended()
 
 
+def _baskets_near(baskets: DataFrame, orders: DataFrame) -> DataFrame:
+    """The baskets are stored in order of their ids, so the ids of a small batch let the scan skip nearly all."""
+    ids = [row.order_id for row in orders.select("order_id").take(_MAX_PUSHED_IDS + 1)]
+    return baskets.where(F.col("order_id").isin(ids)) if len(ids) <= _MAX_PUSHED_IDS else baskets
+
+
 def _saved_model(spark: SparkSession, input_dir: str, baskets: DataFrame, path: str) -> PipelineModel | None:
     """The model at ``path``, which is fitted and saved first unless a save has been completed before."""
     if not is_saved(spark, path):

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlens.concurrency import run_concurrently
 from cartlens.sources import batch_table, storage
 from cartlens.sources.batch_table import BatchTable
 from cartlens.sources.catalog import FILE_NAME_AFFIXES, CsvOptions, discover_tables, read_tables, save_tables
@@ -152,3 +153,27 @@ def test_upserts_are_read_from_the_last_snapshot_on(spark, tmp_path, monkeypatch
         expected |= dict.fromkeys(keys, number)
         assert_same_rows(table.upserted("key").collect(), expected.items())
     assert {path.split("/")[-2] for path in table.upserted("key").inputFiles()} == {"batch=3", "batch=4"}
+
+
+def test_appended_batches_are_compacted_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "_SNAPSHOT_INTERVAL", 3)
+    table = BatchTable(spark, str(tmp_path), "value int")
+    for number in [*range(9), *range(8, 13)]:
+        table.append(local_table(spark, [(number,)], table.ddl), number)
+        assert table.batch_count() == number + 1
+    assert sorted(row.value for row in table.appended().collect()) == list(range(13))
+    assert {path.split("/")[-2] for path in table.appended().inputFiles()} == {"batch=8", "batch=11", "batch=12"}
+
+
+def test_intermediate_results_last_only_as_long_as_their_job(spark):
+    def lasts(files):
+        return storage.exists(spark, files[0])
+
+    outside = storage.materialize(spark.range(1)).inputFiles()
+    with storage.releasing_intermediates():
+        (in_a_thread,) = run_concurrently(spark, lambda: storage.materialize(spark.range(1)).inputFiles())
+        with storage.Workspace() as workspace:
+            step = workspace.store(spark.range(1)).inputFiles()
+            kept = workspace.keep(workspace.store(spark.range(1))).inputFiles()
+        assert lasts(in_a_thread) and lasts(kept) and not lasts(step)
+    assert lasts(outside) and not lasts(in_a_thread) and not lasts(kept)

@@ -107,3 +107,23 @@ def test_a_job_leaves_the_session_settings_alone(spark, messy_dir):
     before = spark.conf.getAll
     stream_item_profile(spark, messy_dir)
     assert spark.conf.getAll == before
+
+
+def test_a_batch_reads_no_history_and_released_reviews_stop_waiting(spark, messy_dir, tmp_path, monkeypatch):
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    deliver(folder, [0, 1, 2])
+    stream_review_lag(spark, str(folder), output, files_per_batch=2)
+    deliver(folder, [3])
+    read, folders = BatchTable._read, []
+
+    def recording(table, batches):
+        folders.extend(f"{table.path.rpartition('/')[2]}/{batch}" for batch in batches)
+        return read(table, batches)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "_read", recording)
+        patch.setattr(BatchTable, "appended", lambda table: None)
+        stream_review_lag(spark, str(folder), output)
+    assert folders == ["waiting_reviews/1"]
+    orphans = "SELECT review_id FROM order_reviews ANTI JOIN shop_orders USING (order_id) WHERE order_id IS NOT NULL"
+    assert_matches_sql(spark.read.parquet(f"{output}/waiting_reviews/batch=0").select("review_id"), orphans, messy_dir)
