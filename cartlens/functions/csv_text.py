@@ -69,6 +69,12 @@ def parse_field(field: Column, data_type: DataType) -> Column:
     return field.try_cast(data_type)
 
 
+def parse_strictly(field: Column, data_type: DataType) -> Column:
+    """Like :func:`parse_field`, but a number must have the form from which :func:`inferred_type` would infer it."""
+    form = {"bigint": _BIGINT, "double": _DECIMAL}.get(data_type.simpleString())
+    return F.when(field.rlike(form), field.try_cast(data_type)) if form else parse_field(field, data_type)
+
+
 def inferred_type(value: Column) -> Column:
     """Aggregate: the name of the narrowest type that holds every value, or null without rows.
 

@@ -26,16 +26,22 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order_by: Ordering, k:
     return df.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def number_rows(df: DataFrame, group: str, order_by: Ordering, name: str) -> DataFrame:
+def number_rows(df: DataFrame, group: str, order_by: Ordering, name: str, size: Column | None = None) -> DataFrame:
     """Number the rows of each group from 0, without bringing a group to one task.
 
     The rows are cut into sorted ranges. Each range is numbered on its own and shifted by the sizes of those before it.
+
+    Args:
+        size: how many numbers each row takes up, of which it gets the first; by default one.
     """
+    size = F.lit(1) if size is None else size
     # Range boundaries come from a sample, so the ranges are stored before they are used twice.
     ranges = materialize(df.repartitionByRange(group, *order_by).withColumn("_range", F.spark_partition_id()))
     rows_so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_range"))
-    offsets = ranges.groupBy(group, "_range").count().withColumn("_offset", rows_so_far - F.col("count")).drop("count")
-    place_in_range = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order_by)) - 1
+    counts = ranges.groupBy(group, "_range").agg(F.sum(size).alias("count"))
+    offsets = counts.withColumn("_offset", rows_so_far - F.col("count")).drop("count")
+    in_range = Window.partitionBy(group, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    place_in_range = F.sum(size).over(in_range) - size
     numbered = ranges.join(offsets, [group, "_range"]).withColumn(name, F.col("_offset") + place_in_range)
     return numbered.drop("_range", "_offset")
 

@@ -27,6 +27,11 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return Exports.parse(read_table(spark, data_dir, "export_files")).inferred_schemas()
 
 
+def csv_missing_matrix(spark: SparkSession, data_dir: str, bands: int = 100) -> DataFrame:
+    """Where the missing values sit along every exported table, in the order of its files."""
+    return Exports.parse(read_table(spark, data_dir, "export_files")).missing_matrix(bands)
+
+
 def csv_read_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all archived review files as one typed table. Broken files go to ``skipped_files.csv``."""
     archive = read_table(spark, data_dir, "export_files").where(F.col("file_path").endswith(f"/{REVIEW_EXPORT}"))

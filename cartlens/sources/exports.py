@@ -10,11 +10,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
 from cartlens.functions import csv_text
-from cartlens.sources.catalog import FILE_NAME_AFFIXES
+from cartlens.functions.times import parse_time
+from cartlens.operators.ranking import number_rows
+from cartlens.sources.catalog import EXPORT_ALIASES, FILE_NAME_AFFIXES
 from cartlens.sources.csv_files import write_csv
+from cartlens.sources.schemas import SHOP_SCHEMAS
+from cartlens.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +65,8 @@ class Exports:
 
     def save(self, folder: str) -> "Exports":
         """Store the records by table name, list the skipped files with their reasons, and return the stored form."""
-        self.files.write.parquet(f"{folder}/parsed", mode="overwrite", partitionBy="table_name")
+        # Sorted and not partitioned, because a table's name may be empty or too long for a folder.
+        self.files.sortWithinPartitions("table_name").write.parquet(f"{folder}/parsed", mode="overwrite")
         stored = Exports.load(self.files.sparkSession, folder)
         write_csv(stored.skipped_files(), f"{folder}/skipped_files.csv")
         log.info("files that failed to load are listed in %s/skipped_files.csv", folder)
@@ -86,15 +91,48 @@ class Exports:
 
         Columns are matched by header name in each file. Those a file lacks are null and those it adds are dropped.
         """
-
-        def column(field: StructField) -> Column:
-            text = F.get("fields", (F.array_position("header", field.name) - 1).cast("int"))
-            return csv_text.parse_field(csv_text.null_if_missing(text), field.dataType).alias(field.name)
-
+        columns = (csv_text.parse_field(field_text(field.name), field.dataType).alias(field.name) for field in schema)
+        number = (F.col("index") + 1).cast("bigint").alias("record_number")
+        return self.records().where(F.col("table_name") == name).select("file_path", number, *columns)
+
+    def records(self) -> DataFrame:
+        """One row per record: its file's ``file_path``, ``table_name`` and ``header``, its ``index`` and ``fields``."""
+        return self._records().where(F.col("index").isNotNull())
+
+    def table_summaries(self) -> DataFrame:
+        """Per table with a file that loaded: all its header fields as ``columns``, and its ``record_count``."""
+        by_header = self.files.where(F.col("failure").isNull()).groupBy("table_name", "header")
+        layouts = by_header.agg(F.sum(F.size("records")).alias("record_count")).groupBy("table_name")
+        columns = F.array_distinct(F.flatten(F.collect_list("header")))
+        return layouts.agg(columns.alias("columns"), F.sum("record_count").alias("record_count"))
+
+    def missing_matrix(self, bands: int = 100) -> DataFrame:
+        """Where along each table its nulls sit: their number and share per column in ``bands`` equal runs of records.
+
+        Records are ordered by file path and place in the file. A column that a file lacks is null there, and so is a
+        known time that cannot be read.
+        """
+        loaded = Exports(materialize(self.files).where(F.col("failure").isNull()))
+        tables = materialize(loaded.table_summaries())
+        sizes = loaded.files.select("table_name", "file_path", F.size("records").alias("size"))
+        starts = number_rows(sizes, "table_name", ["file_path"], "first", F.col("size")).join(tables, "table_name")
+        band = F.expr(f"{bands} * (first + index) DIV record_count").cast("int").alias("band")
+        patterns = materialize(
+            loaded.records()
+            .select("file_path", "index", _filled_columns().alias("filled"))
+            .join(starts, "file_path")
+            .groupBy("table_name", band, "filled")
+            .agg(F.count("*").alias("rows"))
+        )
+        cell = ["table_name", "band", "column_name"]
+        filled = patterns.withColumn("column_name", F.explode("filled")).groupBy(*cell).agg(F.sum("rows").alias("rows"))
+        band_sizes = patterns.groupBy("table_name", "band").agg(F.sum("rows").alias("band_rows"))
         return (
-            self._records()
-            .where((F.col("table_name") == name) & F.col("index").isNotNull())
-            .select("file_path", (F.col("index") + 1).cast("bigint").alias("record_number"), *map(column, schema))
+            band_sizes.join(tables, "table_name")
+            .withColumn("column_name", F.explode("columns"))
+            .join(filled, cell, "left")
+            .select(*cell, "band_rows", (F.col("band_rows") - F.zeroifnull("rows")).alias("null_rows"))
+            .withColumn("null_share", F.col("null_rows") / F.col("band_rows"))
         )
 
     def inferred_schemas(self) -> DataFrame:
@@ -128,6 +166,32 @@ class Exports:
         return self.files.select("file_path", "table_name", "header", exploded)
 
 
+def export_types(table_name: str) -> dict[str, DataType]:
+    """The types of the columns that the shop table with this exported name is known to have."""
+    return {field.name: field.dataType for field in SHOP_SCHEMAS.get(EXPORT_ALIASES.get(table_name, table_name), ())}
+
+
+def field_text(column: str | Column) -> Column:
+    """What one of :meth:`Exports.records` holds under a header field; null if that is missing."""
+    return csv_text.null_if_missing(F.get("fields", (F.array_position("header", F.lit(column)) - 1).cast("int")))
+
+
+def _filled_columns() -> Column:
+    """The header fields under which a record has a value."""
+    times = [
+        f"{table}/{column}"
+        for table in (*SHOP_SCHEMAS, *EXPORT_ALIASES)
+        for column, data_type in export_types(table).items()
+        if isinstance(data_type, TimestampNTZType)
+    ]
+
+    def is_filled(column: Column) -> Column:
+        is_time = F.concat_ws("/", "table_name", column).isin(times)
+        return F.when(is_time, parse_time(field_text(column)).isNotNull()).otherwise(field_text(column).isNotNull())
+
+    return F.filter(F.array_distinct("header"), is_filled)
+
+
 def _table_name(file_path: Column) -> Column:
     file_name = F.substring_index(file_path, "/", -1)
     return reduce(lambda name, affix: F.replace(name, F.lit(affix)), FILE_NAME_AFFIXES, file_name)

@@ -109,5 +109,7 @@ ORDER_FEATURES_SCHEMA = _schema(
 
 
 def raw_schema(name: str) -> StructType:
-    """The schema in which a shop table arrives, with its times still as text."""
+    """The schema in which the archive of exports or a shop table arrives, with its times still as text."""
+    if name == "export_files":
+        return _schema(file_path=_TEXT, file_text=_TEXT)
     return _schema(**{field.name: _TEXT if field.dataType == _TIME else field.dataType for field in SHOP_SCHEMAS[name]})

@@ -10,13 +10,23 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from cartlens.queries.exports import csv_infer_schema, csv_load_report, csv_read_reviews, csv_write_round_trip
+from pyspark.errors import StreamingQueryException
+
+from cartlens.queries.exports import (
+    csv_infer_schema,
+    csv_load_report,
+    csv_missing_matrix,
+    csv_read_reviews,
+    csv_write_round_trip,
+)
+from cartlens.sources import storage
 from cartlens.sources.catalog import read_table
 from cartlens.sources.csv_files import read_csv
 from cartlens.sources.exports import Exports
 from cartlens.sources.local import local_table
 from cartlens.sources.schemas import SHOP_SCHEMAS
+from cartlens.streaming.ingest import ExportStore, stream_ingest_exports
+from tests import shop
 from tests.checks import assert_same_rows
 
 REVIEWS = "shop_order_reviews_dataset.csv"
@@ -34,6 +44,12 @@ ODD_FILES = {
     "a/header_only_compressed.csv": "x,y",
     "a/types.csv": "whole,gaps,wide,real,padded,nothing\n-007,1,1234567890123456789,.5e-3, 1,NULL\n+8,N/A,1,2.,2\n",
     "b/types.csv": "whole,unseen\n",
+    "a/shop__dataset.csv": "batch,Batch,a.`b,\n1,2,3,4\n",
+    f"a/{'long' * 80}.csv": "x\n1\n",
+    "a/sellers.csv": "seller_id,seller_zip_code_prefix\ns1,NA\ns1,1\n,2\nNULL,3\n",
+    "b/sellers.csv": "seller_zip_code_prefix,seller_id,late\n4,s1,x\n5.0,s2,y\n",
+    "a/shop_orders.csv": "order_id,order_approved_at\no,2021-01-01 00:00:00\no,pending\no\n",
+    "a/order_items.csv": "price,order_item_id\n1.50,01\n15e-1,+1\nInfinity, 1\n",
 }
 
 
@@ -135,3 +151,78 @@ def test_written_reviews_read_back_unchanged_and_only_once(spark, request, tmp_p
     csv_write_round_trip(spark, folder, str(tmp_path))
     found = csv_write_round_trip(spark, folder, str(tmp_path)).collect()
     assert_same_rows(found, [[None if value == "" else value for value in row] for row in original])
+
+
+def whole_tables(folder):
+    """Per table, the type of each header field and the present values of each record, in file order."""
+    tables = defaultdict(lambda: ({}, []))
+    for _, table, rows in sorted(parsed_files(folder)):
+        if rows:
+            known = SHOP_SCHEMAS.get("shop_orders" if table == "orders" else table, [])
+            types = {field.name: field.dataType.simpleString().removesuffix("_ntz") for field in known}
+            tables[table][0].update({name: types.get(name, "string") for name in rows[0]})
+            tables[table][1].extend(present(rows[0], record) for record in rows[1:])
+    return tables
+
+
+def typed_value(text, kind):
+    form, convert = {
+        "bigint": (r"[+-]?[0-9]{1,18}", int),
+        "double": (r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", float),
+        "timestamp": (r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", datetime.fromisoformat),
+        "string": (r"(?s).*", str),
+    }[kind]
+    try:
+        return convert(text) if text is not None and re.fullmatch(form, text) else None
+    except ValueError:
+        return None
+
+
+def ingested_profile(folder):
+    for table, (types, records) in whole_tables(folder).items():
+        key, stored = f"{table[:-1]}_id" if table in ("customers", "sellers", "products") else None, {}
+        for record in records:
+            row = tuple(typed_value(record.get(name), kind) for name, kind in types.items())
+            stored.setdefault(record.get(key) if key else row, row)
+        for place, (name, kind) in enumerate(types.items()):
+            values = [row[place] for row in stored.values()]
+            yield table, name, kind, len(records), len(values), values.count(None), len(set(values) - {None})
+
+
+def test_missing_matrix_of_every_exported_table(spark, archive_dir):
+    cells = defaultdict(list)
+    for table, (types, records) in whole_tables(archive_dir).items():
+        for number, record in enumerate(records):
+            for name, kind in types.items():
+                value = typed_value(record.get(name), kind if kind == "timestamp" else "string")
+                cells[table, 100 * number // len(records), name].append(value is None)
+    expected = [(*cell, len(gaps), sum(gaps), sum(gaps) / len(gaps)) for cell, gaps in cells.items()]
+    assert_same_rows(csv_missing_matrix(spark, archive_dir).collect(), expected)
+
+
+def test_a_single_archive_file_is_ingested_in_several_batches(spark, medium_dir, tmp_path):
+    assert_same_rows(stream_ingest_exports(spark, medium_dir, str(tmp_path)).collect(), ingested_profile(medium_dir))
+    assert len(list(tmp_path.glob("commits/*.json"))) == 2
+
+
+@pytest.mark.parametrize("archive_dir", ["odd"], indirect=True)
+def test_ingestion_survives_late_first_records_late_columns_and_stops(spark, archive_dir, tmp_path, monkeypatch):
+    def deliver(name, wanted):
+        files = [file for file in ODD_FILES.items() if file[0].startswith("a/") == wanted]
+        shop.write_table(tmp_path / "in" / "export_files.parquet" / name, "export_files", files)
+
+    def run():
+        return stream_ingest_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"), batches_per_arrival=1)
+
+    deliver("0.parquet", wanted=False)
+    run()
+    deliver("1.parquet", wanted=True)
+    for commit in (lambda *_: None, storage.publish_text):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+            patch.setattr(storage, "publish_text", lambda *arguments: commit(*arguments) or 1 / 0)
+            run()
+    assert_same_rows(run().collect(), ingested_profile(archive_dir))
+    store = ExportStore(spark, str(tmp_path / "out"))
+    sellers = store.tables()["sellers"].select("seller_id", "seller_zip_code_prefix", "late")
+    assert_same_rows(sellers.collect(), [("s1", None, None), (None, 2, None), ("s2", None, "y")])
+    assert store.skipped_files().count() == 4
