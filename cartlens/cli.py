@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from cartlens.jobs.cleaning import run_cleaning
 from cartlens.jobs.delivery_models import tune_delivery_models
 from cartlens.jobs.exploration import run_exploration
+from cartlens.jobs.extended_features import model_feature_table, run_extended_features
 from cartlens.jobs.feature_store import refresh_order_features
 from cartlens.jobs.features import build_cleaned_order_features, build_order_features
 from cartlens.jobs.forecast import run_delivery_forecast
+from cartlens.jobs.risk import rank_unreviewed_orders
 from cartlens.jobs.satisfaction_models import tune_satisfaction_models, validate_satisfaction_models
 from cartlens.queries.exports import csv_load_report
 from cartlens.sources.catalog import FILE_NAME_AFFIXES, CsvOptions
 from cartlens.streaming.cleaning import stream_clean_reviews, stream_upsert_products
+from cartlens.streaming.ingest import stream_ingest_exports
 from cartlens.streaming.monitoring import stream_item_profile, stream_orders_by_month
 from cartlens.streaming.review_lag import stream_review_lag
 from cartlens.streaming.scoring import stream_delivery_scoring
 
 _ROWS_SHOWN = 30
-# Lets Spark remove the checkpoints of model training once they are no longer in use.
-_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 _OPTIONS = {
     "--strip": {"nargs": "+", "metavar": "TEXT", "help": "further parts of CSV file names that are not table names"},
@@ -46,18 +47,23 @@ _CSV = ("--strip", "--single-line")
 _SPLIT = ("--test-share", "--seed")
 _STREAM = ("--files-per-batch",)
 _TABLES, _FEATURES = "the folder of shop tables", "the feature table that the features job wrote"
+_ARCHIVE = "the folder that holds the export_files table"
 
 _JOBS: dict[str, tuple[Callable[..., DataFrame], str, Sequence[str]]] = {
     "explore": (run_exploration, _TABLES, _CSV),
     "clean": (run_cleaning, _TABLES, (*_CSV, "--all-tables")),
-    "load-exports": (csv_load_report, "the folder that holds the export_files table", ()),
+    "load-exports": (csv_load_report, _ARCHIVE, ()),
     "features": (build_order_features, _TABLES, _CSV),
     "cleaned-features": (build_cleaned_order_features, _TABLES, _CSV),
     "refresh-features": (refresh_order_features, _TABLES, ("--cutoff",)),
     "forecast": (run_delivery_forecast, _TABLES, (*_CSV, *_SPLIT)),
+    "extended-features": (run_extended_features, _TABLES, _CSV),
+    "model-features": (model_feature_table, _FEATURES, ()),
+    "rank-risk": (rank_unreviewed_orders, _TABLES, (*_CSV, "--threshold", *_SPLIT)),
     "tune-delivery": (tune_delivery_models, _FEATURES, ("--target", "--exclude", *_SPLIT, "--grids")),
     "tune-satisfaction": (tune_satisfaction_models, _FEATURES, ("--threshold", *_SPLIT, "--grids")),
     "validate-satisfaction": (validate_satisfaction_models, _FEATURES, ("--threshold", *_SPLIT, "--folds", "--grid")),
+    "stream-exports": (stream_ingest_exports, _ARCHIVE, _STREAM),
     "stream-orders-by-month": (stream_orders_by_month, _TABLES, _STREAM),
     "stream-item-profile": (stream_item_profile, _TABLES, _STREAM),
     "stream-clean-reviews": (stream_clean_reviews, _TABLES, _STREAM),
@@ -77,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartlens").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("cartlens").config(_CLEAN_CHECKPOINTS, "true").getOrCreate()
+    spark = SparkSession.builder.appName("cartlens").getOrCreate()
     result = job(spark, source, destination, **options)
     result.show(_ROWS_SHOWN, truncate=80)
     return int(job is run_cleaning and not result.where(F.col("status") == "failed").isEmpty())

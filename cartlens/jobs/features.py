@@ -11,7 +11,7 @@ from cartlens.operators.quality import count_rows
 from cartlens.plans.features import FEATURE_INPUTS, cleaned_order_features, order_features
 from cartlens.sources import storage
 from cartlens.sources.catalog import CsvOptions, read_tables, require_columns
-from cartlens.sources.csv_files import read_csv, read_written_csv, write_report
+from cartlens.sources.csv_files import read_csv, read_written_csv, with_inferred_types, write_report
 from cartlens.sources.schemas import ORDER_FEATURES_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ def build_order_features(
     return features
 
 
+@storage.releasing_intermediates()
 def build_cleaned_order_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, csv: CsvOptions = CsvOptions()
 ) -> DataFrame:
@@ -55,14 +56,15 @@ def read_feature_inputs(spark: SparkSession, input_dir: str, csv: CsvOptions = C
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    """A saved feature table, parsed once for the many passes of model training.
+    """A saved feature table, parsed once for the many passes of model training. Added columns get inferred types.
 
     Raises:
         FileNotFoundError: if nothing was saved at ``path``.
     """
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"there is no feature table at {path}; run the feature job first")
-    return storage.materialize(_with_ids(nans_to_nulls(read_csv(spark, path, ORDER_FEATURES_SCHEMA, null_tokens=()))))
+    saved = storage.materialize(_with_ids(nans_to_nulls(read_csv(spark, path, ORDER_FEATURES_SCHEMA, null_tokens=()))))
+    return with_inferred_types(saved, [name for name in saved.columns if name not in ORDER_FEATURES_SCHEMA.names])
 
 
 def _with_ids(saved: DataFrame) -> DataFrame:

@@ -5,25 +5,41 @@ import logging
 import math
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import StructType
 
 from cartlens import cli
 from cartlens.jobs import feature_store, forecast
 from cartlens.jobs.cleaning import run_cleaning
 from cartlens.jobs.delivery_models import tune_delivery_models
 from cartlens.jobs.exploration import run_exploration
+from cartlens.jobs.extended_features import EXTENDED_FEATURE_TABLE, model_feature_table, run_extended_features
 from cartlens.jobs.feature_store import FeatureStore, refresh_order_features
 from cartlens.jobs.features import FEATURE_TABLE, build_order_features, read_feature_inputs, read_feature_table
 from cartlens.jobs.forecast import run_delivery_forecast
 from cartlens.jobs.results_sql import CLEANED_ORDER_FEATURES, ORDER_FEATURES, REFRESHED_ORDER_FEATURES
+from cartlens.jobs.risk import rank_unreviewed_orders
 from cartlens.jobs.satisfaction_models import tune_satisfaction_models, validate_satisfaction_models
-from cartlens.ml.boosting import BoostedRegressor
+from cartlens.ml.boosting import BoostedClassifier, BoostedRegressor
+from cartlens.plans.features import PURCHASE_FEATURES
 from cartlens.queries import cleaning_sql, orders_sql, profiling_sql, sales_sql, satisfaction_sql
 from cartlens.sources.catalog import read_table
+from cartlens.sources.csv_files import read_written_csv
 from tests import shop
-from tests.checks import assert_matches_sql, assert_same_rows, r_squared, run_sql
+from tests.checks import (
+    assert_matches_sql,
+    assert_same_rows,
+    column_types,
+    pairwise_auc,
+    r_squared,
+    run_sql,
+    standardized,
+)
+from tests.solvers import logistic_minimiser, with_intercept
 
 
 def published(path):
@@ -32,7 +48,7 @@ def published(path):
     return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
-def stop(*arguments):
+def stop(*arguments, **options):
     raise InterruptedError("stopped for the test")
 
 
@@ -49,11 +65,11 @@ def test_exploration_publishes_every_report_and_replaces_earlier_ones(spark, emp
     statements = vars(profiling_sql) | vars(orders_sql) | vars(sales_sql) | vars(satisfaction_sql)
     assert len(summary) == 23
     for report, status, row_count in summary:
-        found, expected = published(tmp_path / f"{report}.csv"), run_sql(statements[report.upper()], small_dir).df()
-        assert (status, row_count, len(found)) == ("written", len(expected), len(expected))
-        assert list(found) == list(expected)
-        numbers = list(expected.select_dtypes("number"))
-        assert found[numbers].sum().tolist() == pytest.approx(expected[numbers].sum().tolist())
+        expected = run_sql(statements[report.upper()], small_dir)
+        ddl = ", ".join(f"{name} {kind}" for name, kind in column_types(expected))
+        found = read_written_csv(spark, str(tmp_path / f"{report}.csv"), StructType.fromDDL(ddl)).collect()
+        assert (status, row_count) == ("written", len(found))
+        assert_same_rows(found, [[None if value == "" else value for value in row] for row in expected.fetchall()])
     assert len(list(tmp_path.glob("stats_*"))) == 7
     assert set(published(tmp_path / "stats_order_items.csv").column_name) == {"order_item_id", "price", "freight_value"}
 
@@ -215,7 +231,7 @@ def test_classification_job(spark, feature_table, tmp_path):
         "DecisionTree": {"max_depth": [2, 3]},
         "RandomForest": {"n_estimators": [10], "max_depth": [4]},
         "GradientBoosting": {"n_estimators": [3, 6]},
-        "SVM": {"kernel": ["linear", "rbf"], "max_iter": [15]},
+        "SVM": {"kernel": ["linear", "rbf"]},
     }
     board = tune_satisfaction_models(spark, feature_table, str(tmp_path), grids=grids).toPandas().set_index("model")
     assert len(board) == 5 and (board.f1_score > 0.8).all() and (board.roc_auc > 0.55).all()
@@ -238,3 +254,112 @@ def test_validation_job(spark, feature_table, tmp_path):
     assert result.f1_gain.dropna().tolist() == [pytest.approx(gain)]
     assert json.loads(network.best_params[0])["hidden_layer_sizes"] in grid["hidden_layer_sizes"]
     assert len(published(tmp_path / "cv_results.csv")) == 4
+
+
+def damage(folder, how):
+    """Corrupt the payments on purpose, in a way that reading their schema does not reveal."""
+    path = folder / "order_payments.parquet"
+    good = path.read_bytes()
+    if how == "second part":
+        path.unlink()
+        path.mkdir()
+        (path / "part-0.parquet").write_bytes(good)
+        (path / "part-1.parquet").write_text("not parquet")
+    else:
+        path.write_bytes(good[:4] + b"\xff" * 40 + good[44:])
+
+
+@pytest.mark.parametrize("how", ["second part", "pages"])
+def test_cleaning_skips_a_damaged_table_and_empties_its_earlier_output(spark, tmp_path, caplog, how):
+    tables, output = shop.messy_tables(), tmp_path / "out"
+    folder = shop.write_tables(tmp_path / "in", {name: tables[name] for name in ("order_payments", "sellers")})
+    run_cleaning(spark, folder, str(output))
+    damage(tmp_path / "in", how)
+    assert [row.table_name for row in run_cleaning(spark, folder, str(output)).collect()] == ["sellers"]
+    assert published(output / "order_payments.csv").shape == (0, 5) and len(published(output / "sellers.csv"))
+    assert "skipping" in caplog.text and "order_payments.parquet" in caplog.text
+
+
+def test_exploring_again_with_fewer_tables_leaves_no_old_rows_and_few_scans(spark, tmp_path, monkeypatch):
+    tables, output = shop.messy_tables(), tmp_path / "out"
+    first = shop.write_tables(tmp_path / "first", {name: tables[name] for name in ("order_reviews", "order_payments")})
+    run_exploration(spark, first, str(output))
+    second = shop.write_tables(tmp_path / "second", {name: tables[name] for name in ("shop_orders", "order_payments")})
+    damage(tmp_path / "second", "second part")
+    scans, start_write = [], DataFrameWriter.__init__
+
+    def recording(writer, df):
+        scans.extend(path for path in df.inputFiles() if path.endswith("shop_orders.parquet"))
+        start_write(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    statuses = dict(run_exploration(spark, second, str(output)).select("report", "status").collect())
+    assert (statuses["review_score_counts"], statuses["orders_by_hour"]) == ("skipped", "written") and len(scans) <= 4
+    for report in ("review_score_counts", "stats_order_reviews", "stats_order_payments"):
+        assert published(output / f"{report}.csv").empty
+
+
+def test_a_refresh_follows_new_and_withdrawn_reviews_and_another_cutoff(spark, tmp_path):
+    tables, output = shop.hand_tables(), str(tmp_path / "out")
+    folder = shop.write_tables(tmp_path / "in", tables)
+    late = [(f"late {order}", order, 2, None, None, "2022-11-01 00:00:00", None) for order in ("o1", "o2")]
+    for added in (late[:1], late, late[1:]):
+        shop.write_table(Path(folder, "order_reviews.parquet"), "order_reviews", tables["order_reviews"] + added)
+        assert_matches_sql(refresh_order_features(spark, folder, output), REFRESHED_ORDER_FEATURES, folder)
+    cutoff = feature_store.REVIEW_CUTOFF.replace(year=2000)
+    rebuilt, fresh = (refresh_order_features(spark, folder, path, cutoff=cutoff) for path in (output, None))
+    assert_same_rows(rebuilt.collect(), fresh.collect())
+    assert len(list(Path(output, "totals").iterdir())) == 2
+
+
+def test_added_columns_are_modelled_as_the_exact_solvers_model_them(spark, small_dir, tmp_path):
+    result = run_extended_features(spark, small_dir, str(tmp_path))
+    paid = "SELECT order_id, sum(nullif(payment_value, 'NaN')) AS v, max(payment_installments) AS n FROM order_payments"
+    added = f"SELECT order_id, v AS payment_value, n AS payment_installments FROM ({ORDER_FEATURES})"
+    assert_matches_sql(result[result.columns[:3]], f"{added} LEFT JOIN ({paid} GROUP BY 1) USING (order_id)", small_dir)
+    orders = published(tmp_path / EXTENDED_FEATURE_TABLE).set_index("order_id")
+    found = result.toPandas().set_index("order_id").loc[orders.index]
+
+    def inputs(numbers, training):
+        known = orders.customer_state[training]
+        states = orders.customer_state.fillna(known.mode().min()).to_numpy()
+        return np.c_[standardized(numbers, training), states[:, None] == np.unique(known.dropna())]
+
+    delivered = orders.delivery_time.notna().to_numpy()
+    rows = inputs(orders[[*PURCHASE_FEATURES, "payment_value", "payment_installments"]], delivered)
+    rows, days = rows - rows[delivered].mean(axis=0), orders.delivery_time[delivered]
+    weights = np.linalg.lstsq(rows[delivered], days - days.mean(), rcond=1e-10)[0]
+    assert found.predicted_days.tolist() == pytest.approx(rows @ weights + days.mean())
+    rows = inputs(orders.drop(columns=["review_score", "customer_state"]), np.ones(len(orders), bool))
+    margins = with_intercept(rows) @ logistic_minimiser(rows, (orders.review_score >= 4).to_numpy(), c=1.0)
+    assert found.probability.tolist() == pytest.approx(1 / (1 + np.exp(-margins)), rel=1e-4)
+    kinds = dict(published(tmp_path / "feature_types.csv").values)
+    assert (kinds["payment_value"], kinds["customer_state"]) == ("numeric", "text")
+    top_states = published(tmp_path / "top_customer_states.csv").sort_values("rank")
+    assert top_states.order_count.tolist() == orders.customer_state.value_counts()[:10].tolist()
+
+
+def test_a_feature_table_without_targets_gets_types_but_no_predictions(spark, tmp_path):
+    header = ",".join(["order_id", "visits", "code", "delivery_time", "review_score", *PURCHASE_FEATURES])
+    (tmp_path / "table.csv").write_text(f"{header}\n007,1,1\n008,NA,x\n")
+    types = dict(read_feature_table(spark, str(tmp_path / "table.csv")).dtypes)
+    assert (types["order_id"], types["visits"], types["code"]) == ("string", "double", "string")
+    predictions = model_feature_table(spark, str(tmp_path / "table.csv")).collect()
+    assert_same_rows(predictions, [("007", None, None), ("008", None, None)])
+
+
+def test_unreviewed_orders_are_ranked_by_a_model_of_the_reviewed(spark, medium_dir, empty_dir, tmp_path):
+    learner = BoostedClassifier(n_estimators=8, learning_rate=0.5)
+    result = rank_unreviewed_orders(spark, medium_dir, str(tmp_path), learner=learner)
+    labels = f"SELECT order_id, (review_score >= 4)::INTEGER AS satisfied FROM ({CLEANED_ORDER_FEATURES})"
+    assert_matches_sql(result.select("order_id", "satisfied"), labels, medium_dir)
+    orders = result.toPandas()
+    test, ranked = orders[orders.role == "test"], orders[orders.role == "open"]
+    assert len(test) == math.ceil(orders.satisfied.count() / 5) and len(ranked) == orders.satisfied.isna().sum()
+    ranked = ranked.sort_values(["risk", "order_id"], ascending=[False, True])
+    assert ranked.risk_rank.tolist() == list(range(1, orders.risk_rank.count() + 1))
+    assert published(tmp_path / "ranked_orders.csv").order_id.tolist() == ranked.order_id.tolist()
+    reported = published(tmp_path / "held_out_scores.csv").roc_auc[0]
+    assert 0.68 < reported == pytest.approx(pairwise_auc(1 - test.satisfied, test.risk))
+    assert rank_unreviewed_orders(spark, empty_dir, str(tmp_path)).isEmpty()
+    assert published(tmp_path / "ranked_orders.csv").empty
