@@ -11,7 +11,7 @@ from cartlens.llm.quality_rules import keep_good_documents
 from cartlens.llm.queries import piece_checksums, read_table
 from cartlens.llm.secret_scan import redact_secrets
 from cartlens.llm.simhash import drop_near_duplicates
-from cartlens.sources.storage import Workspace
+from cartlens.sources.storage import Workspace, releasing_intermediates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +53,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with Workspace() as workspace:
         for _, stage in STAGES:
-            consumed, docs = docs, workspace.store(stage(spark, docs, sf_dir))
+            with releasing_intermediates():
+                consumed, docs = docs, workspace.store(stage(spark, docs, sf_dir))
             workspace.release(consumed)
         return workspace.keep(docs)
