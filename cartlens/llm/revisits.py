@@ -90,7 +90,8 @@ def _outcome() -> Column:
     modified, stored_modified = (header(F.col(side), "last-modified") for side in ("headers", "origin.headers"))
     # A weak tag confirms the strong tag with its value, but a strong tag does not confirm a weak one.
     same_tag = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
-    agrees = F.coalesce(F.col("payload_digest") == F.col("origin.payload_digest"), same_tag, modified == stored_modified)
+    same_payload = F.col("payload_digest") == F.col("origin.payload_digest")
+    agrees = F.coalesce(same_payload, same_tag, modified == stored_modified)
     verdicts = F.create_map(F.lit(True), F.lit("resolved"), F.lit(False), F.lit("validator_mismatch"))
     return F.when(F.col("origin").isNull(), "no_origin").otherwise(F.coalesce(verdicts[agrees], F.lit("unverified")))
 

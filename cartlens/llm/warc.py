@@ -16,6 +16,7 @@ _END_OF_HEAD = "\r\n\r\n"
 _BATCH_BYTES = 8 << 20
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
+_DEFAULT_PORT = r"^(http:.*):80$|^(https:.*):443$"
 # Query parameters that only track where a visitor came from.
 _TRACKING = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 
@@ -85,7 +86,7 @@ def canonical_url(url: Column) -> Column:
 
     def rebuilt(text: Column) -> Column:
         scheme, host, path, query = (F.regexp_extract(text, _URL, group) for group in range(1, 5))
-        site = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), r"^(http:.*):80$|^(https:.*):443$", "$1$2")
+        site = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), _DEFAULT_PORT, "$1$2")
         parameters = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
         resource = F.concat(site, F.regexp_replace(path, "^$", "/"))
         whole = F.concat_ws("?", resource, F.array_join(F.sort_array(parameters), "&"))

@@ -55,7 +55,7 @@ def smallest_reachable(ids, linked):
                 found = set(linked[frontier.pop()].nonzero()[0].tolist()) - group
                 group |= found
                 frontier += found
-            names |= dict.fromkeys(group, min((ids[member] for member in group if ids[member] is not None), default=None))
+            names |= dict.fromkeys(group, min({ids[member] for member in group} - {None}, default=None))
     return [names[position] for position in range(len(ids))]
 
 

@@ -65,7 +65,8 @@ def test_groups_equal_those_of_all_pairs(spark, cell_size):
 
     linked = (points @ points.T >= 0.98) & (labels[:, None] == labels)
     names = smallest_reachable(ids, linked)
-    expected = [(own, int(n) - 1, name, own is not None and own == name) for own, n, name in zip(ids, linked.sum(1), names)]
+    links = (linked.sum(axis=1) - 1).tolist()
+    expected = [(own, count, name, own is not None and own == name) for own, count, name in zip(ids, links, names)]
     expected += [(own, 0, own, True) for own, _, _ in odd]
     assert_same_rows(embedding_groups(documents(spark, rows, COLUMNS), cell_size=cell_size).collect(), expected)
 

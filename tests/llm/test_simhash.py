@@ -57,8 +57,8 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     rows = rows_with_near_copies()
-    staying = {row for row, name in zip(rows, expected_groups(rows)[1]) if row[0] == name}
-    assert_same_rows(drop_near_duplicates(documents(spark, rows)).collect(), [(*row, *CLASHING_NAMES) for row in staying])
+    staying = {(*row, *CLASHING_NAMES) for row, name in zip(rows, expected_groups(rows)[1]) if row[0] == name}
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)).collect(), staying)
 
 
 def test_no_documents_give_no_rows(spark):
