@@ -72,8 +72,9 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
     the document's ``doc_tokens``; ``sequence_id`` and ``offset``; and its ``ids`` as little-endian 32-bit integers.
     Sequence ids rise with the order of the documents, but are not consecutive from one shard to the next.
 
-    A null or empty text is just the separator, and a long one fills many sequences. Rows that share an id are all
-    packed, in the order of their texts, and null ids come first. Other columns are ignored; no rows give no rows.
+    A null or empty text is just the separator, and a long one fills many sequences. Null ids come first. Rows that
+    share an id are all packed and numbered in the order of their texts; a shard's second occurrences follow all its
+    first ones, so that copies rarely meet in a sequence. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     packer = _Packer(ByteBpe(tokenizer_path), packing)
@@ -151,7 +152,8 @@ class _Packer:
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = 0
         for block in self._blocks(batches):
-            pieces = self._pieces(block, max(next_sequence, block["shard"][0].as_py() * _SEQUENCES_PER_SHARD))
+            next_sequence = max(next_sequence, block["shard"][0].as_py() * _SEQUENCES_PER_SHARD)
+            pieces = self._pieces(block.sort_by("occurrence"), next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 

@@ -50,7 +50,9 @@ def test_pieces_give_back_all_rows_in_order_however_they_are_partitioned(spark,
         assert piece.start == len(restored[piece.doc_id, piece.occurrence, piece.doc_tokens])
         restored[piece.doc_id, piece.occurrence, piece.doc_tokens] += ids_of(piece)
     in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
-    assert [(key[0], ids) for key, ids in restored.items()] == [(i, library_ids(text) + [0]) for i, text in in_order]
+    keys = sorted(restored, key=lambda key: (key[0] is not None, *key))
+    assert [(key[0], restored[key]) for key in keys] == [(doc_id, library_ids(text) + [0]) for doc_id, text in in_order]
+    assert [key for key in restored if key[1] == 0] == [key for key in keys if key[1] == 0] and list(restored) != keys
     assert all(key[2] == len(ids) for key, ids in restored.items())
 
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
