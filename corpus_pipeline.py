@@ -3,10 +3,12 @@
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.llm.mixing import mix_documents
-from cartlens.llm.packing import pack_documents
+from cartlens.llm.packing import assemble_sequences, pack_documents
 from cartlens.llm.quality_rules import keep_good_documents
 from cartlens.llm.queries import piece_checksums, read_table
 from cartlens.llm.secret_scan import redact_secrets
@@ -57,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 consumed, docs = docs, workspace.store(stage(spark, docs, sf_dir))
             workspace.release(consumed)
         return workspace.keep(docs)
+
+
+def main() -> None:
+    """Write the padded training sequences of a corpus folder."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
