@@ -6,44 +6,33 @@ also reveals a quote that is never closed, for which Spark would silently take t
 """
 
 from dataclasses import dataclass
-from itertools import groupby
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.csv_text import ends_inside_quotes
-from cartlens.sources.local import local_table
-from cartlens.sources.storage import write_intermediate
+from cartlens.operators.ranking import number_rows
+from cartlens.sources.storage import materialize, write_intermediate
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its low 33 bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
-_SPLIT_DDL = "file string, start bigint, part int, carried_until bigint, carried_to int"
 _WHOLE_SPLIT = (1 << 63) - 1
 
 
-class _Split(NamedTuple):
-    """A stretch of a file. Its lines up to the place ``carried_until`` end a record of the part ``carried_to``."""
-
-    file: str
-    start: int
-    part: int
-    carried_until: int | None
-    carried_to: int | None
-
-
 @dataclass(frozen=True)
 class CsvLayout:
     """The lines and the splits of a file or a folder of files.
 
     Attributes:
+        splits: one row per split, whose lines up to the place ``carried_until`` end a record that began before it.
         has_line_breaks: whether any field holds a line break.
         needs_cutting: whether Spark would then read a large file in one task, or change the CRLF inside its fields
             to LF, as it does in a file whose records end in CRLF.
     """
 
     lines: DataFrame
-    splits: list[_Split]
+    splits: DataFrame
     has_line_breaks: bool
     needs_cutting: bool
 
@@ -63,23 +52,22 @@ class CsvLayout:
             (has_quote & ends_inside_quotes(line)).alias("opens"),
             (~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
         )
-        summaries, splits = sorted(_summarize_splits(lines).collect(), key=lambda row: (row.file, row.start)), []
-        for file, of_file in groupby(summaries, lambda row: row.file):
-            inside, owner = False, None
-            for row in of_file:
-                until = (_WHOLE_SPLIT if row.first_close is None else row.first_close) if inside else None
-                splits.append(_Split(file, row.start, len(splits), until, owner))
-                owner = owner if until == _WHOLE_SPLIT else splits[-1].part
-                inside = (inside if row.settled_inside is None else row.settled_inside) != row.flips
-            if inside:
-                raise ValueError(f"{file} ends inside quotes")
-        has_line_breaks = any(row.has_line_breaks for row in summaries)
-        needs_cutting = has_line_breaks and any(row.start > 0 or row.begins_with_crlf for row in summaries)
-        return cls(lines, splits, has_line_breaks, needs_cutting)
+        splits = materialize(_chained(_summarize_splits(lines)))
+        unclosed, has_line_breaks, is_awkward = splits.agg(
+            F.min(F.when(F.col("never_closed"), F.col("file"))),
+            F.bool_or("has_line_breaks"),
+            F.bool_or((F.col("start") > 0) | F.col("begins_with_crlf")),
+        ).first()
+        if unclosed:
+            raise ValueError(f"{unclosed} ends inside quotes")
+        return cls(lines, splits, bool(has_line_breaks), bool(has_line_breaks and is_awkward))
 
     def cut_into_parts(self, header: str) -> str:
         """Copy the records into one file per split, each with a header and LF line ends, and return their folder."""
-        splits = local_table(self.lines.sparkSession, self.splits, _SPLIT_DDL)
+        numbered = number_rows(self.splits.withColumn("all", F.lit(0)), "all", ["file", "start"], "part")
+        earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        begins_a_record = ~F.col("carried_until").eqNullSafe(_WHOLE_SPLIT)
+        splits = numbered.withColumn("carried_to", F.max(F.when(begins_a_record, F.col("part"))).over(earlier))
         line, opens = F.col("value"), F.col("opens").cast("int")
         part = F.when(F.col("place") <= F.col("carried_until"), F.col("carried_to")).otherwise(F.col("part"))
         headers = splits.where("start > 0").select("part", *map(F.lit, (-1, header, False, False)))
@@ -87,7 +75,8 @@ class CsvLayout:
             self.lines.join(splits, ["file", "start"])
             .select(part.alias("part"), "place", line, "opens", "stays_open")
             .union(headers)
-            .repartitionById(len(self.splits), "part")
+            .withColumn("part", F.col("part").cast("int"))
+            .repartitionById(self.splits.count(), "part")
         )
         # Every part begins outside quotes, so the state after a line follows from the lines before it in its part.
         so_far = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
@@ -105,6 +94,21 @@ def place_in_file() -> Column:
     return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
 
 
+def _chained(summaries: DataFrame) -> DataFrame:
+    """Add up to where each split's lines are ``carried_until``, and whether it ends its file ``never_closed``."""
+    in_file = Window.partitionBy("file").orderBy("start")
+    flips, flipped = F.col("flips").cast("int"), F.col("flipped")
+    # Only the flips since the last settling count, so those before it are added once more to cancel them.
+    settled = F.last(F.col("settled_inside").cast("int") + flipped - flips, ignorenulls=True).over(in_file)
+    until = F.coalesce("first_close", F.lit(_WHOLE_SPLIT))
+    return (
+        summaries.withColumn("flipped", F.sum(flips).over(in_file))
+        .withColumn("ends_inside", (F.zeroifnull(settled) + flipped) % 2 == 1)
+        .withColumn("never_closed", F.col("ends_inside") & F.lead("start").over(in_file).isNull())
+        .withColumn("carried_until", F.when(F.lag("ends_inside").over(in_file), until))
+    )
+
+
 def _summarize_splits(lines: DataFrame) -> DataFrame:
     """What each split does to the state of being inside quotes.
 
