@@ -134,6 +134,7 @@ def test_profiles_are_the_same_from_stored_counts(spark, request, tables):
 @pytest.mark.parametrize("query", JOINING_QUERIES)
 def test_result_is_the_same_with_shuffled_and_salted_joins(spark, messy_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "_MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 1.0)
     large_tables = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
