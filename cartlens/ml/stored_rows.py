@@ -1,6 +1,10 @@
-"""One stored copy of the rows of a cross-validation, which tasks turn into each fold's training rows."""
+"""Training rows stored before their preparation, which tasks apply block by block.
+
+One copy so serves all folds of a search, and a text column takes one number per row however many categories it has.
+"""
 
 from collections import ChainMap
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -11,28 +15,28 @@ from pyspark.sql import functions as F
 from cartlens.functions.names import named
 from cartlens.ml.blocks import Block, Blocks, PickledOnce
 from cartlens.ml.preparation import CategoryEncoder, Encoding, Filling, Scaling
-from cartlens.ml.training import Problem
 from cartlens.operators.columns import columns_of
 
 
-class FoldedRows:
+class StoredRows:
     """Blocks of unprepared rows: their numbers, the positions of their categories, and their fold. NaN is missing."""
 
-    def __init__(self, df: DataFrame, problem: Problem, fold_column: str) -> None:
-        self._numeric = [name for name in problem.features if name in columns_of(df, "numeric")]
-        text = [name for name in problem.features if name in columns_of(df, "text")]
+    def __init__(self, df: DataFrame, key: str, label: str, features: Sequence[str], fold: str | None = None) -> None:
+        self._numeric = [name for name in features if name in columns_of(df, "numeric")]
+        text = [name for name in features if name in columns_of(df, "text")]
         encoding = CategoryEncoder(text).fit(df) if text else Encoding(widths={})
         self._categories = _categories(encoding)
-        stored = [*self._numeric, *(f"{name}_position" for name in text), fold_column]
+        stored = [named(name) for name in (*self._numeric, *(f"{name}_position" for name in text))]
+        stored.append(F.lit(None) if fold is None else named(fold))
         rows = encoding.transform(df).select(
-            named(problem.key).alias("key"),
-            F.array(*(F.coalesce(named(name).cast("double"), F.lit(np.nan)) for name in stored)).alias("features"),
-            named(problem.label).cast("double").alias("label"),
+            named(key).alias("key"),
+            F.array(*(F.coalesce(value.cast("double"), F.lit(np.nan)) for value in stored)).alias("features"),
+            named(label).cast("double").alias("label"),
         )
         self._blocks = Blocks.of(rows, df.count(), len(self._numeric) + sum(map(len, self._categories.values())))
 
-    def without(self, fold: int, preparation: PipelineModel) -> Blocks:
-        """The rows of all other folds, with the features that a preparation learned from those gives them."""
+    def prepared(self, preparation: PipelineModel, left_out: int | None = None) -> Blocks:
+        """The rows outside a left-out fold, with the features that a preparation learned from them gives them."""
         stages = preparation.stages
         fills = ChainMap(*(stage.learned["fills"] for stage in stages if isinstance(stage, Filling)))
         scales = next((stage.learned["scales"] for stage in stages if isinstance(stage, Scaling)), {})
@@ -45,8 +49,8 @@ class FoldedRows:
         ]
 
         @PickledOnce
-        def prepared(block: Block) -> Block:
-            kept = block.features[:, -1] != fold
+        def prepare(block: Block) -> Block:
+            kept = block.features[:, -1] != (np.nan if left_out is None else left_out)
             raw = block.features[kept]
             numbers = raw[:, : len(medians)]
             scaled = (np.where(np.isnan(numbers), medians, numbers) - means) / deviations
@@ -54,7 +58,7 @@ class FoldedRows:
             features = np.hstack([scaled, *indicators])
             return Block(number=block.number, places=block.places[kept], features=features, labels=block.labels[kept])
 
-        return replace(self._blocks, view=prepared)
+        return replace(self._blocks, view=prepare)
 
     def release(self) -> None:
         """Drop the stored copy."""

@@ -14,6 +14,7 @@ from cartlens.concurrency import run_concurrently
 from cartlens.functions.names import named
 from cartlens.ml.blocks import Blocks
 from cartlens.ml.preparation import FeaturePreparation, feature_names
+from cartlens.ml.stored_rows import StoredRows
 
 log = logging.getLogger(__name__)
 
@@ -54,22 +55,27 @@ class TrainingSet:
 
     @classmethod
     def prepare(
-        cls, df: DataFrame, problem: Problem, blocks_for: Callable[[PipelineModel], Blocks] | None = None
+        cls,
+        df: DataFrame,
+        problem: Problem,
+        store: Callable[[], StoredRows] | None = None,
+        left_out: int | None = None,
     ) -> Self:
         """Learn the feature preparation from ``df``, which is read several times, and apply it.
 
         Args:
-            blocks_for: gives the prepared blocks if the rows are stored already; by default they are stored here.
+            store: gives stored rows of which ``df`` is all but the fold ``left_out``. By default ``df`` is stored.
         """
         label = named(problem.label).cast("double")
-        preparation, (row_count, mean, low, high) = run_concurrently(
+        stored, preparation, (row_count, mean, low, high) = run_concurrently(
             df.sparkSession,
+            store or (lambda: StoredRows(df, problem.key, problem.label, problem.features)),
             lambda: FeaturePreparation(problem.features).fit(df),
             df.agg(F.count("*"), F.avg(label), F.min(label), F.max(label)).first,
         )
         rows = preparation.transform(df).select(named(problem.key).alias("key"), "features", label.alias("label"))
         width = len(feature_names(preparation))
-        blocks = blocks_for(preparation) if blocks_for else Blocks.of(rows, row_count, width)
+        blocks = stored.prepared(preparation, left_out)
         return cls(preparation, rows, blocks, width, row_count, mean or 0.0, low == high)
 
     def __enter__(self) -> Self:

@@ -1,17 +1,15 @@
 """Cross-validation and grid search against refitting every fold in NumPy."""
 
-from functools import partial
-
 import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from cartlens.ml.folded_rows import FoldedRows
 from cartlens.ml.leaderboard import Family, compare_models, train_contenders, with_grids
 from cartlens.ml.linear import LinearRegressor
 from cartlens.ml.selection import Validation, best_of, cross_validate, grid_search
 from cartlens.ml.splits import assign_folds, holdout_split, train_and_test
+from cartlens.ml.stored_rows import StoredRows
 from cartlens.ml.training import Problem, TrainingSet
 from cartlens.ml.trees import TreeRegressor
 from cartlens.sources.local import local_table
@@ -85,9 +83,9 @@ def test_one_stored_copy_gives_each_fold_the_features_of_its_own_preparation(spa
     table = local_table(spark, rows, "key int, x int, colour string, fold int, y int")
     table = table.withColumn("blank", F.lit(None).cast("string"))
     problem = Problem("key", "y", ("colour", "blank", "x"), is_classification=False)
-    stored = FoldedRows(table, problem, "fold")
+    stored = StoredRows(table, "key", "y", problem.features, "fold")
     for fold in (1, 2):
-        train = TrainingSet.prepare(table.where(F.col("fold") != fold), problem, partial(stored.without, fold))
+        train = TrainingSet.prepare(table.where(F.col("fold") != fold), problem, lambda: stored, fold)
         seen = train.blocks.reduce(lambda block: np.c_[block.labels, block.features], np.concatenate)
         assert sorted(seen.tolist()) == sorted([row.label, *row.features] for row in train.rows.collect())
     stored.release()
