@@ -97,7 +97,8 @@ def test_delivery_tree_search(spark, medium_dir, tmp_path):
     assert len(scores) == 27 and scores.mean_mae.tolist() == pytest.approx(means.tolist())
     best = scores[scores.is_best]
     assert len(best) == 3 and (best.mean_mae == scores.mean_mae.min()).all()
-    assert PipelineModel.load(f"{tmp_path}/model").stages[-1].trees[0]["depth"].max() == int(best.max_depth.iloc[0])
+    paths = PipelineModel.load(f"{tmp_path}/model").stages[-1].splits["node"].to_pylist()
+    assert max(paths).bit_length() == int(best.max_depth.iloc[0])
 
 
 @FOLDERS
