@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
 
     return (
         texts.select(shard_of("doc_id").alias("shard"), "doc_id", F.make_valid_utf8("text").alias("text"))
-        .repartition("shard")
+        .repartitionById(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "doc_id", "text")
         .mapInArrow(packer.pack, _PIECE_SCHEMA)
     )
