@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.names import named, quoted
 from cartlens.functions.numbers import double_literal
 from cartlens.operators.order_statistics import QUARTILES, OrderStatistics
+from cartlens.operators.running import with_totals_before
 from cartlens.operators.stacking import weight_of
 from cartlens.sources.storage import materialize
 
@@ -163,34 +164,32 @@ def _curve_shapes(counts: DataFrame) -> DataFrame:
 
 
 def box_stats(df: DataFrame, group: str, column: str, weight: Column | None = None) -> DataFrame:
-    """Per non-null group: the exact quartiles, the whiskers and the number of outliers of a discrete measure.
+    """Per non-null group: the exact quartiles, the whiskers and the number of outliers of a measure.
 
-    The rows are first reduced to one per group and distinct value, and only those meet in a task. That suits measures
-    with a limited range, such as whole days, whatever the number and size of the groups. For quantiles of continuous
-    columns use :class:`~cartlens.operators.order_statistics.OrderStatistics`.
+    The rows are reduced to one per group and distinct value, and these are ranked by a running sum over ranges. So
+    the measure may be continuous, and groups may be of any number and size.
 
     Args:
         weight: how many times each row counts.
     """
     value, rows, q1, q3 = F.col("value"), F.col("weight"), F.col("q1"), F.col("q3")
-    whole_group = Window.partitionBy(quoted(group))
-    counts = _count_by_value(df.where(named(group).isNotNull()), [quoted(group)], column, weight)
-    ranked = counts.withColumns(
-        {"rows_so_far": F.sum(rows).over(whole_group.orderBy(value)), "value_count": F.sum(rows).over(whole_group)}
-    )
+    counted = _count_by_value(df.where(named(group).isNotNull()), [quoted(group)], column, weight)
+    counts = materialize(counted.toDF("group", "value", "weight"))
+    ranked = with_totals_before(counts, ["group", "value"], rows_before=rows)
+    extents = ranked.groupBy("group").agg(F.min("rows_before").alias("first_row"), F.sum(rows).alias("value_count"))
+    rows_so_far = F.col("rows_before") - F.col("first_row") + rows
 
-    def quantile(probability: float) -> Column:
+    def quantile(probability: float, name: str) -> Column:
         position = probability * (F.col("value_count") - 1)
-        below, above = (
-            F.min(F.when(F.col("rows_so_far") > rank, value)).over(whole_group)
-            for rank in (F.floor(position), F.ceil(position))
-        )
-        return below + (above - below) * (position % 1)
+        below, above = (F.min(F.when(rows_so_far > rank, value)) for rank in (F.floor(position), F.ceil(position)))
+        return (below + (above - below) * (position % 1)).alias(name)
 
+    by_group = ranked.join(extents, "group").groupBy("group", "value_count")
+    boxes = by_group.agg(*map(quantile, QUARTILES, ("q1", "median", "q3")))
     inside = value.between(q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1))
     return (
-        ranked.withColumns(dict(zip(("q1", "median", "q3"), map(quantile, QUARTILES))))
-        .groupBy(quoted(group), "value_count", "q1", "median", "q3")
+        counts.join(boxes, "group")
+        .groupBy(F.col("group").alias(group), "value_count", "q1", "median", "q3")
         .agg(
             F.least(q1, F.min(F.when(inside, value))).alias("whisker_low"),
             F.greatest(q3, F.max(F.when(inside, value))).alias("whisker_high"),

@@ -97,6 +97,20 @@ def test_box_whiskers_never_retreat_into_the_box(spark):
     assert_same_rows(found, [("a", 4, 0.0, 0.0, 25.0, 0.0, 25.0, 1), ("b", 1, 7.0, 7.0, 7.0, 7.0, 7.0, 0)])
 
 
+def test_boxes_of_a_continuous_measure_agree_with_numpy_across_ranges(spark):
+    rng = np.random.default_rng(8)
+    frame = pd.DataFrame({"x": rng.standard_t(2, 3000) + 1e6, "copies": rng.integers(0, 4, 3000)})
+    frame["name"] = rng.choice(["a", "hot", "z"], 3000, p=[0.1, 0.8, 0.1])
+    expected = []
+    for name, rows in frame.groupby("name"):
+        sample = np.repeat(rows.x, rows.copies)
+        q1, median, q3 = np.quantile(sample, [0.25, 0.5, 0.75])
+        inside = sample[sample.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+        expected.append((name, len(sample), q1, median, q3, inside.min(), inside.max(), len(sample) - len(inside)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(box_stats(spark.createDataFrame(frame), "name", "x", F.col("copies")).collect(), expected)
+
+
 def test_weighted_correlations_agree_with_pandas_far_from_zero(spark):
     rng = np.random.default_rng(6)
     frame = pd.DataFrame({"a": rng.normal(size=200), "copies": rng.integers(1, 6, 200), "constant": 0.1})
