@@ -4,8 +4,8 @@ A source first contributes as many complete epochs as fit into its target. For t
 exponential key divided by its quality weight, and documents are taken in the order of their keys until the budget is
 met. Keys come from hashes of the documents, so reruns and retried tasks agree.
 
-The running sum over a source is spread over ranges of keys, so a source of any size is handled by many tasks. Sources
-stay in a table throughout, and may be as many as hosts.
+The running sum over a source is spread over ranges of keys, so a source or a group of repeated rows of any size is
+handled by many tasks. Sources stay in a table throughout, and may be as many as hosts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.documents import document_key, keyed_rows, let, whole_text, words
-from cartlens.llm.running import with_totals_before
+from cartlens.operators.running import with_totals_before
 from cartlens.sources.storage import Workspace, materialize
 
 _UNIFORM_BITS = 52
@@ -55,22 +55,34 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and ``source``.
 
     Documents are taken whole, so a source's taken words miss its target by at most half of one document. Null is a
-    source of its own. A null or blank text has size 0 and is not taken. Rows with the same id, text and source are
-    drawn together, as one document would be; ids may be null. Other columns are ignored; no rows give no rows.
+    source of its own. A null or blank text has size 0 and is not taken. Rows with the same id, text and source share
+    their random number, and as many of them are taken as the budget holds; ids may be null. Other columns are ignored;
+    no rows give no rows.
     """
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    each_row = _drawn(docs, mix).withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-    return each_row.select("key.doc_id", "size", "source_size", "target", taken, "copies", "source")
+    return _drawn(docs, mix).select("key.doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mix itself: each document with all its columns, as many times as :func:`plan_mix` takes it."""
-    taken = _drawn(docs, mix).where(F.col("copies") > 0).select("key", F.col("copies").cast("int"))
-    return keyed_rows(docs, "source").join(taken, "key").select(F.inline(F.array_repeat("row", F.col("copies"))))
+    """The mix itself: each document with all its columns, as many times as :func:`plan_mix` takes it.
+
+    Rows with the same id, text and source share their copies as evenly as whole numbers allow.
+    """
+    totals = _drawn(docs, mix).groupBy("key").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
+    taken, keyed = materialize(totals.where(F.col("copies") > 0)), keyed_rows(docs, "source")
+    spare = F.col("copies") % F.col("rows")
+    chosen = keyed.join(taken.where(spare == 0), "key").withColumn("number", F.lit(0))
+    if not (uneven := taken.where(spare > 0)).isEmpty():
+        repeats = materialize(keyed.join(uneven, "key").withColumn("tie", F.monotonically_increasing_id()))
+        numbered = with_totals_before(repeats, ["key", F.xxhash64(F.to_json("row")), "tie"], number=F.lit(1))
+        chosen = chosen.unionByName(numbered.drop("tie"))
+    # A key's rows have consecutive numbers, so each remainder occurs once among them.
+    copies = F.floor(F.col("copies") / F.col("rows")) + (F.col("number") % F.col("rows") < spare).cast("long")
+    return chosen.select(F.inline(F.array_repeat("row", copies.cast("int"))))
 
 
 def _drawn(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The number of ``copies`` of each distinct document."""
+    """The number of ``copies`` of each row."""
 
     def measures(found: Column) -> Column:
         return F.struct(F.size(found).cast("long").alias("size"), mix.quality(found).cast("double").alias("quality"))
@@ -80,20 +92,18 @@ def _drawn(docs: DataFrame, mix: Mix) -> DataFrame:
     )
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "key"), 64 - _UNIFORM_BITS) + 0.5) / 2**_UNIFORM_BITS
     draw = F.when(F.nanvl("quality", F.lit(0.0)) > 0, -F.log(uniform) / F.col("quality"))
-    amount, by_source = F.col("size") * F.col("rows"), F.asc_nulls_last("source")
+    size, by_source = F.col("size"), F.asc_nulls_last("source")
     with Workspace() as workspace:
-        units = workspace.store(
-            measured.groupBy("key", "source", "size")
-            .agg(F.count("*").alias("rows"), F.max("quality").alias("quality"))
-            .withColumn("draw", draw)
-        )
-        sizes = workspace.store(units.groupBy("source").agg(F.sum(amount).alias("source_size")))
+        # The tie lets ranges part equal rows. It orders only rows that look alike, so no result depends on it.
+        tie = F.monotonically_increasing_id().alias("tie")
+        units = workspace.store(measured.select("key", "source", size, draw.alias("draw"), tie))
+        sizes = workspace.store(units.groupBy("source").agg(F.sum(size).alias("source_size")))
         sources = with_totals_before(sizes, [by_source], rank=F.lit(1), source_start=F.col("source_size"))
         targets = _with_targets(materialize(sources.withColumn("weight", _weight(mix))), mix)
-        placed = with_totals_before(units, [by_source, F.asc_nulls_last("draw"), "key"], start=amount)
+        placed = with_totals_before(units, [by_source, F.asc_nulls_last("draw"), "key", "tie"], start=size)
 
     epochs = F.floor(F.try_divide("target", "source_size"))
-    middle = F.col("start") - F.col("source_start") + amount / 2
+    middle = F.col("start") - F.col("source_start") + size / 2
     once_more = middle < F.col("target") - epochs * F.col("source_size")
     copies = F.when(F.col("size") > 0, epochs + once_more.cast("long")).otherwise(0)
     targets = targets.withColumnRenamed("source", "targeted")

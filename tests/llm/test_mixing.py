@@ -1,6 +1,6 @@
 """Targets, epochs and weighted draws of a mix."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +45,20 @@ def test_complete_epochs_come_first_and_quality_tilts_the_rest(spark):
     assert 1 - extra[1] / 1000 == pytest.approx((1 - extra[0] / 1000) ** 4, abs=0.08)
 
 
+def test_a_large_group_of_repeated_rows_is_spread_and_cut_at_the_budget(spark):
+    rows = [(7, "said once more", source, f"site {index}") for source in ("a", "b") for index in range(400)]
+    docs, mix = documents(spark, rows, f"{COLUMNS}, site string"), Mix({"a": 13, "b": 3})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(docs, mix).withColumn("task", F.spark_partition_id()).collect()
+        mixed = mix_documents(docs, mix).collect()
+    copies = Counter((row.source, row.copies) for row in plan)
+    assert copies == {("a", 2): 250, ("a", 1): 150, ("b", 1): 150, ("b", 0): 250}
+    assert len({row.task for row in plan}) > 2
+    assert Counter(row.source for row in mixed) == {"a": 650, "b": 150}
+    assert Counter(source for source, _ in {(row.source, row.site) for row in mixed}) == {"a": 400, "b": 150}
+    assert_same_rows(mix_documents(docs.repartition(5), mix).collect(), mixed)
+
+
 def test_the_mix_repeats_odd_rows_as_planned(spark):
     rows = [(*row, "odd") for row in odd_rows()[:-1]] + [(*odd_rows()[-1], None), (1, None, "silent")]
     docs = documents(spark, rows, COLUMNS)
