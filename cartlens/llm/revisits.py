@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.documents import let
-from cartlens.llm.running import with_greatest_before
 from cartlens.llm.warc import canonical_url, header
+from cartlens.operators.running import with_greatest_before
 from cartlens.sources.storage import materialize
 
 # The headers of a 304 that describe the resource or its freshness, and not the empty message or the connection.
