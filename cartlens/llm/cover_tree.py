@@ -51,6 +51,7 @@ class CoverTree:
             radii += chord(np.minimum.reduceat(cosines[by_centre], firsts)).tolist()
         self.starts, self.sizes, self.radii = np.array(starts), np.array(sizes), np.array(radii)
         self._points = points
+        self._balls = np.column_stack([points[self.order[starts]], self.radii, np.ones(len(radii)), self.radii**2 / 2])
         self._first_children = np.where(self.sizes == 1, np.arange(len(starts)), 1 + offsets_of(child_counts)[:-1])
         self._child_counts = np.maximum(child_counts, 1)
 
@@ -79,6 +80,10 @@ class CoverTree:
     def _descend(
         self, ours: np.ndarray, other: "CoverTree", theirs: np.ndarray, undecided: np.ndarray, threshold: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        undecided = undecided & self._in_reach(ours, other, theirs, threshold)
+        rows, columns = undecided.any(axis=1), undecided.any(axis=0)
+        ours, theirs, undecided = ours[rows], theirs[columns], undecided[rows][:, columns]
+
         cosines = self._points[self.centres(ours)] @ other._points[other.centres(theirs)].T
         excess = chord(cosines) - chord(threshold)
         slack = self.radii[ours, None] + (other.radii[theirs] + ROUNDING_MARGIN)
@@ -87,7 +92,7 @@ class CoverTree:
         rows, columns = np.nonzero(linked)
         yield ours[rows], theirs[columns]
 
-        undecided = undecided & ~linked & ~leaves & (excess <= slack)
+        undecided = undecided & ~linked & ~leaves
         children, parents = self._children(ours, undecided.any(axis=1))
         for first in range(0, len(children), _NODES_PER_STEP):
             step = slice(first, first + _NODES_PER_STEP)
@@ -95,6 +100,15 @@ class CoverTree:
             their_children, their_parents = other._children(theirs, inherited.any(axis=0))
             yield from self._descend(children[step], other, their_children, inherited[:, their_parents], threshold)
 
+    def _in_reach(self, ours: np.ndarray, other: "CoverTree", theirs: np.ndarray, threshold: float) -> np.ndarray:
+        """Which pairs of nodes have centres no further apart than their two radii and the longest link.
+
+        Squared, that is ``2 - 2 * cosine <= (reach + their radius) ** 2``, whose terms make one matrix product.
+        """
+        reach = self.radii[ours] + chord(threshold) + ROUNDING_MARGIN
+        grown = np.column_stack([self._points[self.centres(ours)], reach, reach**2 / 2, np.ones(len(ours))])
+        return grown @ other._balls[theirs].T >= 1
+
     def _children(self, nodes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The children of the wanted nodes, a leaf standing for itself, and the position of each one's parent."""
         counts = self._child_counts[nodes[wanted]]

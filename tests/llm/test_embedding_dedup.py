@@ -35,6 +35,14 @@ def test_traversal_covers_every_close_pair_exactly_once(dimensions, threshold):
     assert np.array_equal(covered, left @ right.T >= threshold)
 
 
+def test_pruning_parts_pairs_just_above_the_threshold_from_those_just_below():
+    left, aside = np.linalg.qr(np.random.default_rng(6).normal(size=(64, 64)))[0].reshape(2, 32, 64)
+    cosines = 0.98 + np.resize([1e-12, -1e-12], 32)[:, None]
+    ours, theirs = CoverTree(left), CoverTree(cosines * left + np.sqrt(1 - cosines**2) * aside)
+    found = [pair for a, b in ours.linked_nodes(theirs, 0.98) for pair in zip(ours.centres(a), theirs.centres(b))]
+    assert sorted(found) == [(index, index) for index in range(0, 32, 2)]
+
+
 def test_nodes_cover_their_points_and_radii_halve():
     points = cloud(3, 500, 6)
     tree = CoverTree(points)
