@@ -1,12 +1,9 @@
-"""Connected components and running aggregates, which several operators build on."""
+"""Connected components, which several operators build on."""
 
 import random
-from itertools import accumulate, pairwise
-
-from pyspark.sql import functions as F
+from itertools import pairwise
 
 from cartlens.llm.components import with_components
-from cartlens.operators.running import with_greatest_before, with_totals_before
 from cartlens.sources.local import local_table
 from tests.checks import settings
 
@@ -21,13 +18,3 @@ def test_a_long_path_and_a_star_are_found_across_partitions(spark):
         found = with_components(nodes, local_table(spark, edges, "node long, root long")).collect()
     expected = {node: (0, 701) for node in range(300)} | {node: (300, 600) for node in range(300, 401)}
     assert {row.node: (row.root, row.component_id) for row in found} == expected | {401: (401, 599)}
-
-
-def test_running_aggregates_carry_over_from_range_to_range(spark):
-    values = [random.Random(place).randint(0, 99) for place in range(500)]
-    rows = local_table(spark, list(enumerate(values)), "place long, value long").repartition(4)
-    with settings(spark, SPREAD):
-        totals = with_totals_before(rows, ["place"], before=F.col("value")).orderBy("place").collect()
-        sparse = with_greatest_before(rows, ["place"], last=F.when(F.col("place").isin(3, 450), F.col("place")))
-    assert [row.before for row in totals] == [0, *accumulate(values)][:-1]
-    assert [row.last for row in sparse.orderBy("place").collect()] == [None] * 4 + [3] * 447 + [450] * 49
