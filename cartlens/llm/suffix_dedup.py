@@ -5,7 +5,8 @@ exactly the repeated windows. :mod:`cartlens.llm.window_sort` defines the digits
 
 1. The pass on the leading digit is a shuffle of positions without text. Most suffixes are alone after it and drop out.
 2. The others fetch their bytes. Groups too large for a task are divided by further shuffles, on the hashes of longer
-   grams and at last of the whole window. Identical runs travel once per block.
+   grams and at last of the whole window. Identical runs travel once per block, and their copies as one place for each
+   unbroken stretch of them.
 3. Tasks finish each group with passes over the bytes themselves. Hashes therefore only decide where a window is
    sorted, never whether it is repeated.
 """
@@ -141,7 +142,7 @@ def _cut(passages: DataFrame, window: int, gram: int) -> DataFrame:
                     "bytes": binary_array(data[ranges(runs.starts, lengths)], offsets_of(lengths)),
                 }
                 places = _places(block, offsets, runs.texts, runs.starts, runs.counts)
-                yield _collapse_copies(pa.record_batch(places | content))
+                yield _join_copies(_collapse_copies(pa.record_batch(places | content)), runs.texts)
 
     return passages.select("doc_id", "digest", "start", "repeated", "bytes").mapInArrow(cut, _RUN_SCHEMA)
 
@@ -199,6 +200,14 @@ def _collapse_copies(runs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns, runs.schema)
 
 
+def _join_copies(runs: pa.RecordBatch, texts: np.ndarray) -> pa.RecordBatch:
+    """Make one row of a text's neighbouring runs that have given up their bytes, since only their place is needed."""
+    has_bytes = runs["bytes"].is_valid().to_numpy(zero_copy_only=False)
+    firsts = np.flatnonzero(has_bytes | changes(has_bytes) | changes(texts))
+    counts = np.add.reduceat(runs["count"].to_numpy(), firsts, dtype=np.int32)
+    return runs.take(firsts).set_column(runs.schema.get_field_index("count"), "count", pa.array(counts))
+
+
 def _repeats(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Whether each value occurs more than once, and whether it has occurred before."""
     codes = values.dictionary_encode(null_encoding="encode").indices.to_numpy()

@@ -10,7 +10,7 @@ import pytest
 
 from cartlens.llm.arrays import offsets_of, ranges
 from cartlens.llm.queries import read_table, repeated_passages
-from cartlens.llm.suffix_dedup import remove_repeats
+from cartlens.llm.suffix_dedup import _cut, remove_repeats
 from cartlens.llm.window_sort import equal_windows, leading_digits
 from tests.checks import assert_same_rows, settings
 from tests.llm.corpus import documents, odd_rows, prose
@@ -71,6 +71,15 @@ def test_crowded_groups_are_divided_without_changing_the_result(spark):
         assert_removes_as_counting_does(spark, rows, 24, max_group=40)
 
 
+def test_a_copied_passage_travels_as_one_row_however_long_it_is(spark):
+    text = prose("copied", 2000).encode()
+    passages = [(doc_id, 0, 0, False, text) for doc_id in range(20)]
+    table = spark.createDataFrame(passages, "doc_id long, digest long, start int, repeated boolean, bytes binary")
+    copies = _cut(table.coalesce(1), 200, 67).where("doc_id > 0").select("doc_id", "start", "count", "bytes").collect()
+    assert sum(row["count"] for row in copies) == 19 * (len(text) - 199)
+    assert len(copies) < 4 * 19 < len(text) / 67
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
