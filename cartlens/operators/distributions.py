@@ -1,6 +1,7 @@
 """The tables behind histograms, density curves and box plots."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,7 +164,9 @@ def _curve_shapes(counts: DataFrame) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, group: str, column: str, weight: Column | None = None) -> DataFrame:
+def box_stats(
+    df: DataFrame, group: str, column: str, weight: Column | None = None, *, few_values: bool = False
+) -> DataFrame:
     """Per non-null group: the exact quartiles, the whiskers and the number of outliers of a measure.
 
     The rows are reduced to one per group and distinct value, and these are ranked by a running sum over ranges. So
@@ -171,24 +174,15 @@ def box_stats(df: DataFrame, group: str, column: str, weight: Column | None = No
 
     Args:
         weight: how many times each row counts.
+        few_values: whether the measure has a limited range, such as whole days. A group's distinct values then fit
+            into one task however many rows it has, and nothing needs to be stored.
     """
     value, rows, q1, q3 = F.col("value"), F.col("weight"), F.col("q1"), F.col("q3")
     counted = _count_by_value(df.where(named(group).isNotNull()), [quoted(group)], column, weight)
-    counts = materialize(counted.toDF("group", "value", "weight"))
-    ranked = with_totals_before(counts, ["group", "value"], rows_before=rows)
-    extents = ranked.groupBy("group").agg(F.min("rows_before").alias("first_row"), F.sum(rows).alias("value_count"))
-    rows_so_far = F.col("rows_before") - F.col("first_row") + rows
-
-    def quantile(probability: float, name: str) -> Column:
-        position = probability * (F.col("value_count") - 1)
-        below, above = (F.min(F.when(rows_so_far > rank, value)) for rank in (F.floor(position), F.ceil(position)))
-        return (below + (above - below) * (position % 1)).alias(name)
-
-    by_group = ranked.join(extents, "group").groupBy("group", "value_count")
-    boxes = by_group.agg(*map(quantile, QUARTILES, ("q1", "median", "q3")))
+    with_quartiles = _quartiles_by_window if few_values else _quartiles_by_ranges
     inside = value.between(q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1))
     return (
-        counts.join(boxes, "group")
+        with_quartiles(counted.toDF("group", "value", "weight"))
         .groupBy(F.col("group").alias(group), "value_count", "q1", "median", "q3")
         .agg(
             F.least(q1, F.min(F.when(inside, value))).alias("whisker_low"),
@@ -198,6 +192,32 @@ def box_stats(df: DataFrame, group: str, column: str, weight: Column | None = No
     )
 
 
+def _quartiles_by_ranges(counts: DataFrame) -> DataFrame:
+    counts, rows = materialize(counts), F.col("weight")
+    ranked = with_totals_before(counts, ["group", "value"], rows_before=rows)
+    extents = ranked.groupBy("group").agg(F.min("rows_before").alias("first_row"), F.sum(rows).alias("value_count"))
+    quartiles = _quartiles(F.col("rows_before") - F.col("first_row") + rows, F.min)
+    return counts.join(ranked.join(extents, "group").groupBy("group", "value_count").agg(*quartiles), "group")
+
+
+def _quartiles_by_window(counts: DataFrame) -> DataFrame:
+    group, rows = Window.partitionBy("group"), F.sum("weight")
+    ranked = counts.withColumns({"rows_so_far": rows.over(group.orderBy("value")), "value_count": rows.over(group)})
+    return ranked.select("*", *_quartiles(F.col("rows_so_far"), lambda values: F.min(values).over(group)))
+
+
+def _quartiles(rows_so_far: Column, least: Callable[[Column], Column]) -> list[Column]:
+    """A group's quartiles, from the number of its rows up to each ``value`` and a way to take its least."""
+
+    def quantile(probability: float, name: str) -> Column:
+        position = probability * (F.col("value_count") - 1)
+        ranks = F.floor(position), F.ceil(position)
+        below, above = (least(F.when(rows_so_far > rank, F.col("value"))) for rank in ranks)
+        return (below + (above - below) * (position % 1)).alias(name)
+
+    return list(map(quantile, QUARTILES, ("q1", "median", "q3")))
+
+
 def _count_by_value(df: DataFrame, groups: list[str], column: str, weight: Column | None) -> DataFrame:
     """One row per group and non-null ``value``, with its total ``weight``."""
     value = named(column).cast("double")

@@ -42,7 +42,7 @@ def orders_with_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 def review_lag_by_score(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Box statistics of the days from purchase to review, per score."""
     lags = _scored_reviews(reviews, per_order(orders, PURCHASED), REVIEWED).select("*", days_to_review())
-    return box_stats(lags, "review_score", "days_to_review", weight=F.col(COPIES))
+    return box_stats(lags, "review_score", "days_to_review", weight=F.col(COPIES), few_values=True)
 
 
 def order_satisfaction(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
